@@ -8,10 +8,10 @@ call.
 
 from __future__ import annotations
 
-INTEGER_PATTERN = r"^[+-]?\d+\z"
-NUMBER_PATTERN = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-ISO_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
-US_TIME_PATTERN = r"^(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d:\d\d)\z"
+INTEGER_PATTERN = r"[+-]?\d+"
+NUMBER_PATTERN = r"[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+ISO_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+US_TIME_PATTERN = r"(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d:\d\d)"
 
 
 def sql_string(value: str) -> str:
@@ -20,8 +20,20 @@ def sql_string(value: str) -> str:
 
 
 def spelled_as(text: str, pattern: str) -> str:
-    """Whether a text expression matches a regular expression."""
-    return f"({text} RLIKE {sql_string(pattern)})"
+    """Whether the whole of a text matches a regular expression."""
+    return f"({text} RLIKE {_whole(pattern)})"
+
+
+def captured(text: str, pattern: str) -> str:
+    """The first group of a regular expression that matches the whole text, else the empty text.
+
+    Unlike a test followed by a use, this evaluates a costly text only once.
+    """
+    return f"regexp_extract({text}, {_whole(pattern)}, 1)"
+
+
+def _whole(pattern: str) -> str:
+    return sql_string(rf"^{pattern}\z")
 
 
 def text_as_integer(text: str) -> str:
@@ -34,14 +46,8 @@ def text_as_number(text: str) -> str:
     return f"CASE WHEN {spelled_as(text, NUMBER_PATTERN)} THEN try_cast({text} AS DOUBLE) END"
 
 
-def text_as_iso_time(text: str) -> str:
-    """A real ``yyyy-MM-dd HH:mm:ss`` time, with a blank or ``T``, up to six decimals, no zone."""
-    is_iso = spelled_as(text, ISO_TIME_PATTERN)
-    return f"CASE WHEN {is_iso} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
-
-
 def text_as_time(text: str) -> str:
-    """An ISO time, or one spelled ``MM/dd/yyyy HH:mm:ss``."""
+    """A real time without a zone: ISO, with up to six decimals, or ``MM/dd/yyyy HH:mm:ss``."""
     reordered = f"regexp_replace({text}, {sql_string(US_TIME_PATTERN)}, '$3-$1-$2 $4')"
     return f"""try_cast(
         CASE WHEN {spelled_as(text, ISO_TIME_PATTERN)} THEN {text}

@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stagelake.functions.casts import NUMBER_PATTERN, spelled_as, sql_string, text_as_iso_time
+from stagelake.functions.casts import (
+    INTEGER_PATTERN,
+    ISO_TIME_PATTERN,
+    NUMBER_PATTERN,
+    captured,
+    spelled_as,
+    sql_string,
+)
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
 FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND = -62_135_596_800, 253_402_300_799
@@ -34,7 +41,7 @@ class Json:
 
     def number(self, path: str = "") -> Column:
         """A number, or a string that spells one."""
-        return F.expr(self._numeric(path, "double"))
+        return F.expr(self._from_spelling(path, NUMBER_PATTERN, "DOUBLE"))
 
     def integer(self, path: str = "") -> Column:
         """A number with its fraction cut off, or a string that spells a whole number."""
@@ -42,17 +49,20 @@ class Json:
 
     def integer_sql(self, path: str = "") -> str:
         """:meth:`integer` as SQL text, for use inside a lambda."""
-        return self._numeric(path, "bigint")
+        whole = self._from_spelling(path, INTEGER_PATTERN, "BIGINT")
+        is_number = spelled_as(self._spelling(path), NUMBER_PATTERN)
+        return f"coalesce({whole}, CASE WHEN {is_number} THEN {self._get(path, 'bigint')} END)"
 
     def time(self, path: str = "") -> Column:
         """A whole number of epoch seconds or a string of ISO text, within the years 1 to 9999."""
-        seconds = self._get(path, "bigint")
+        kind = f"schema_of_variant({self._get(path, 'variant')})"
+        iso_text = captured(self._get(path, "string"), f"({ISO_TIME_PATTERN})")
+        seconds = f"try_cast({self._spelling(path)} AS DOUBLE)"
+        nearest_fit = f"least(greatest(rint({seconds}), {FIRST_EPOCH_SECOND}), {LAST_EPOCH_SECOND})"
         return F.expr(f"""
-            CASE WHEN schema_of_variant({self._get(path, "variant")}) IN ('STRING', 'BOOLEAN')
-                 THEN {text_as_iso_time(self._get(path, "string"))}
-                 WHEN least(greatest({seconds}, {FIRST_EPOCH_SECOND}), {LAST_EPOCH_SECOND})
-                      = {self._get(path, "double")}
-                 THEN TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '1' SECOND * {seconds}
+            CASE WHEN {kind} = 'STRING' THEN try_cast({iso_text} AS TIMESTAMP_NTZ)
+                 WHEN {seconds} = {nearest_fit}
+                 THEN TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '1' SECOND * bigint({seconds})
             END""")
 
     def elements(self, path: str = "", element_type: str = "variant") -> Column:
@@ -75,9 +85,13 @@ class Json:
         full_path = self.root + ("." if path and not path.startswith("[") else "") + path
         return f"try_variant_get({self.source}, {sql_string(full_path)}, {sql_string(type_name)})"
 
-    def _numeric(self, path: str, type_name: str) -> str:
-        is_number = spelled_as(self._get(path, "string"), NUMBER_PATTERN)
-        return f"CASE WHEN {is_number} THEN {self._get(path, type_name)} END"
+    def _spelling(self, path: str) -> str:
+        return f"to_json({self._get(path, 'variant')})"
+
+    def _from_spelling(self, path: str, pattern: str, type_name: str) -> str:
+        """Cast by way of the JSON text, because Spark's own cast takes ``true`` and ``" 1"`` too."""
+        unquoted = captured(self._spelling(path), f'"?({pattern})"?')
+        return f"try_cast(nullif({unquoted}, '') AS {type_name})"
 
 
 SEALED_ROOT = "$[0]"

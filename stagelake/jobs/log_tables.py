@@ -68,7 +68,7 @@ def merge_new_log_loads(records: DataFrame, sessions: Table) -> DataFrame:
         records = records.where(F.col("dts_json") > F.lit(merged_until).cast("timestamp_ntz"))
     newest = records.agg(F.max("dts_json").cast("string")).first()[0]
     if newest or not old:
-        merged = SESSIONS.merge(sessions.read() if merged_until else None, logs.jobs(records))
+        merged = SESSIONS.merge(sessions.read() if merged_until else None, logs.query_counts(records))
         state = replace(TableState.empty(merged.schema), progress={"merged_until": newest})
         new = state.with_folders([sessions.store(merged)])
         sessions.commit(f"merge into {sessions.name}", old, new)

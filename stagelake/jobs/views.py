@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stagelake.functions.sql import register_sql_functions
 from stagelake.plans import logs, sharing, trip_weather, trips, weather
 from stagelake.sources.stage import Stage
 from stagelake.tables.database import Database
@@ -48,3 +49,19 @@ def publish_secure_trips_weather(database: Database, account: str) -> DataFrame:
 def publish_staged_logs(stage: Stage, name: str = "staged_logs") -> DataFrame:
     """A table of header columns over the log files that the stage holds now, left in place."""
     return publish(logs.line_headers(stage.lines(suffix=LOG_TABLE_SUFFIX)), name)
+
+
+def run_sql(database: Database, statement: str) -> DataFrame:
+    """Run a Spark SQL query over a database's tables, the standard views and the SQL functions."""
+    register_sql_functions(database.spark)
+    for name in database.tables():
+        publish(database.read(name), name)
+    standard_views = {
+        "trips_enriched": publish_enriched_trips,
+        "weather_observations": publish_observations,
+        "trips_weather": publish_trips_weather,
+    }
+    for name, publish_view in standard_views.items():
+        if name in statement.lower() and name not in database.tables():
+            publish(publish_view(database), name)
+    return database.spark.sql(statement)

@@ -1,14 +1,13 @@
-"""What the predictive models share: features, a store for fitted models, and a test on later data."""
+"""What the predictive models share: a store for fitted models, and a test on later data."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +32,6 @@ def split_by_year(rows: DataFrame, time: str, test_year: int) -> tuple[DataFrame
     return rows.where(is_earlier), rows.where(~is_earlier)
 
 
-def one_hot(level: str, levels: int) -> list[str]:
-    """SQL indicators for an expression that takes whole values from 0; null sets none of them."""
-    return [f"{level} = {value}" for value in range(levels)]
-
-
-def feature_vector(terms: Sequence[str]) -> Column:
-    """The column ``features`` from numeric or Boolean SQL terms. A missing value counts as 0."""
-    values = ", ".join(f"coalesce(nanvl(double({term}), NULL), 0D)" for term in terms)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
-
-
 def store_model(database: Database, name: str, model: Model) -> None:
     """Save a fitted model as the newest one of that name."""
     _releases(database, name).publish(model.save)

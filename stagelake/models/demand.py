@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stagelake.functions.times import hour_start
 from stagelake.functions.units import kelvin_to_celsius
 from stagelake.models import backtests
+from stagelake.models.features import Features
 from stagelake.operators.execution import cached
 from stagelake.plans.trips import hourly_counts
 from stagelake.plans.weather import local_readings
@@ -19,15 +20,17 @@ MODEL_NAME = "hourly_demand"
 WET_CONDITIONS = ("Drizzle", "Rain", "Snow", "Thunderstorm")
 
 # Every term is bounded, so that a wild measurement cannot make a prediction overflow.
-FEATURES = (
-    *backtests.one_hot("hour_kind", 48),
-    "sin(season)",
-    "cos(season)",
-    "warmth",
-    "warmth * warmth",
-    "warmth IS NULL",
-    "tanh(wind_speed / 15)",
-    *WET_CONDITIONS,
+FEATURES = Features(
+    terms=(
+        "sin(season)",
+        "cos(season)",
+        "warmth",
+        "warmth * warmth",
+        "warmth IS NULL",
+        "tanh(wind_speed / 15)",
+        *WET_CONDITIONS,
+    ),
+    levels={"hour_kind": 48},
 )
 
 
@@ -49,7 +52,7 @@ def demand_examples(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 def fit_demand(examples: DataFrame, database: Database) -> None:
     """Learn from examples, if there are any, and store the model."""
-    with cached(_with_features(examples).select("features", "num_trips")) as training:
+    with cached(_with_calendar(examples).select(FEATURES.vector(), "num_trips")) as training:
         if not training.isEmpty():
             poisson = GeneralizedLinearRegression(
                 family="poisson", labelCol="num_trips", regParam=1e-3, tol=1e-3
@@ -62,8 +65,8 @@ def predict_demand(examples: DataFrame, database: Database) -> DataFrame:
     model = backtests.stored_model(database, MODEL_NAME, GeneralizedLinearRegressionModel)
     if model is None:
         return examples.withColumn("predicted_trips", F.lit(None).cast("double"))
-    predicted = model.transform(_with_features(examples))
-    return predicted.select(*examples.columns, F.col("prediction").alias("predicted_trips"))
+    predicted = F.exp(FEATURES.linear_score(model)).alias("predicted_trips")
+    return _with_calendar(examples).select(*examples.columns, predicted)
 
 
 def backtest_demand(
@@ -82,10 +85,9 @@ def backtest_demand(
     )
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    calendar = examples.selectExpr(
+def _with_calendar(examples: DataFrame) -> DataFrame:
+    return examples.selectExpr(
         "*",
         "hour(start_hour) + if(weekday(start_hour) >= 5, 24, 0) AS hour_kind",
         "dayofyear(start_hour) * 2 * pi() / 365 AS season",
     )
-    return calendar.select("*", backtests.feature_vector(FEATURES))

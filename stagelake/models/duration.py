@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.models import backtests
+from stagelake.models.features import Features
 from stagelake.plans.trips import ride_distance_km
 from stagelake.tables.database import Database
 
@@ -21,20 +22,22 @@ SHORTEST_SECONDS, LONGEST_SECONDS = 60, 10_800
 # No bike covers more in the longest ride; beyond it, a coordinate is wrong.
 FARTHEST_KM = 60
 
-FEATURES = (
-    "log_km",
-    "log_km * log_km",
-    "is_round_trip",
-    "usertype = 'Customer'",
-    "usertype = 'Subscriber'",
-    "is_round_trip AND usertype = 'Customer'",
-    "gender = 1",
-    "gender = 2",
-    "age / 50",
-    "age IS NULL",
-    "weekday(starttime) >= 5",
-    "weekday(starttime) < 5 AND hour(starttime) IN (7, 8, 9, 16, 17, 18)",
-    "hour(starttime) < 6",
+FEATURES = Features(
+    terms=(
+        "log_km",
+        "log_km * log_km",
+        "is_round_trip",
+        "usertype = 'Customer'",
+        "usertype = 'Subscriber'",
+        "is_round_trip AND usertype = 'Customer'",
+        "gender = 1",
+        "gender = 2",
+        "age / 50",
+        "age IS NULL",
+        "weekday(starttime) >= 5",
+        "weekday(starttime) < 5 AND hour(starttime) IN (7, 8, 9, 16, 17, 18)",
+        "hour(starttime) < 6",
+    )
 )
 
 
@@ -51,7 +54,8 @@ def duration_examples(flat_trips: DataFrame) -> DataFrame:
 def fit_duration(examples: DataFrame, database: Database) -> None:
     """Learn from examples, if there are any, and store the model."""
     if not examples.isEmpty():
-        training = _with_features(examples).select("features", F.log("tripduration").alias("label"))
+        label = F.log("tripduration").alias("label")
+        training = _described(examples).select(FEATURES.vector(), label)
         model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
         backtests.store_model(database, MODEL_NAME, model)
 
@@ -62,8 +66,8 @@ def predict_duration(flat_trips: DataFrame, database: Database) -> DataFrame:
     if model is None:
         return flat_trips.withColumn("predicted_seconds", F.lit(None).cast("double"))
     low, high = (F.lit(math.log(limit)) for limit in (SHORTEST_SECONDS, LONGEST_SECONDS))
-    seconds = F.exp(F.least(F.greatest("prediction", low), high)).alias("predicted_seconds")
-    return model.transform(_with_features(flat_trips)).select(*flat_trips.columns, seconds)
+    seconds = F.exp(F.least(F.greatest(FEATURES.linear_score(model), low), high))
+    return _described(flat_trips).select(*flat_trips.columns, seconds.alias("predicted_seconds"))
 
 
 def backtest_duration(
@@ -82,12 +86,11 @@ def backtest_duration(
     )
 
 
-def _with_features(flat_trips: DataFrame) -> DataFrame:
+def _described(flat_trips: DataFrame) -> DataFrame:
     age = "year(starttime) - double(birth_year)"
-    described = flat_trips.withColumn("km", ride_distance_km()).selectExpr(
+    return flat_trips.withColumn("km", ride_distance_km()).selectExpr(
         "*",
         "km = 0 AS is_round_trip",
         f"CASE WHEN km > 0 AND km < {FARTHEST_KM} THEN ln(km + 0.1) END AS log_km",
         f"CASE WHEN {age} BETWEEN 10 AND 100 THEN {age} END AS age",
     )
-    return described.select("*", backtests.feature_vector(FEATURES))

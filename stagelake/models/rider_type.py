@@ -7,11 +7,11 @@ iterations of the fit run over those counts, whose number does not grow with the
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagelake.models import backtests
+from stagelake.models.features import Features
 from stagelake.sources.scratch import materialize
 from stagelake.tables.database import Database
 
@@ -23,13 +23,13 @@ CURVE_DECIMALS = 5
 # Each trait's SQL and its number of levels. The program is left out: it gives the answer away.
 TRAITS = {
     "time_kind": ("hour(starttime) div 2 + if(weekday(starttime) >= 5, 12, 0)", 24),
-    "length_kind": ("if(tripduration BETWEEN 60 AND 15000, floor(2 * log2(tripduration / 60)), 16)", 17),
+    "length_kind": ("width_bucket(log2(tripduration / 60), 0, 7, 14)", 16),
     "birth_kind": ("if(birth_year BETWEEN 1940 AND 2019, (birth_year - 1940) div 5, NULL)", 16),
     "birth_unknown": ("int(birth_year IS NULL)", 2),
     "gender_kind": ("if(gender BETWEEN 0 AND 2, gender, NULL)", 3),
     "round_trip": ("int(start_station_id = end_station_id)", 2),
 }
-FEATURES = [term for name, (_, n) in TRAITS.items() for term in backtests.one_hot(name, n)]
+FEATURES = Features(levels={name: count for name, (_, count) in TRAITS.items()})
 
 
 def fit_rider_type(trips: DataFrame, database: Database) -> None:
@@ -42,7 +42,7 @@ def fit_rider_type(trips: DataFrame, database: Database) -> None:
     )
     if cells.select("label").distinct().count() == 2:
         logistic = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-        training = cells.select("label", "count", backtests.feature_vector(FEATURES))
+        training = cells.select("label", "count", FEATURES.vector())
         backtests.store_model(database, MODEL_NAME, logistic.fit(training))
 
 
@@ -51,9 +51,8 @@ def predict_rider_type(trips: DataFrame, database: Database) -> DataFrame:
     model = backtests.stored_model(database, MODEL_NAME, LogisticRegressionModel)
     if model is None:
         return trips.withColumn("customer_probability", F.lit(None).cast("double"))
-    scored = model.transform(_with_traits(trips).select("*", backtests.feature_vector(FEATURES)))
-    casual = vector_to_array(F.col("probability"))[1].alias("customer_probability")
-    return scored.select(*trips.columns, casual)
+    probability = 1 / (1 + F.exp(-FEATURES.linear_score(model)))
+    return _with_traits(trips).select(*trips.columns, probability.alias("customer_probability"))
 
 
 def area_under_curve(scored: DataFrame) -> DataFrame:

@@ -7,17 +7,20 @@ own pace and the spread its usual noise. Quartiles are hardly moved by the very
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.models import backtests
+from stagelake.models.features import Features
 from stagelake.plans import logs
 from stagelake.sources.scratch import materialize
 from stagelake.tables.database import Database
 
 MODEL_NAME = "job_time"
-FEATURES = ("ln(num_queries)", "ln(1 + num_misses)", "num_misses > 0", "num_misses / num_queries")
+FEATURES = Features(
+    terms=("ln(num_queries)", "ln(1 + num_misses)", "num_misses > 0", "num_misses / num_queries")
+)
 
 # The log's resolution; adding it keeps the logarithm of an instant job finite.
 CLOCK_TICK_SECONDS = 0.001
@@ -70,11 +73,10 @@ def find_slow_jobs(records: DataFrame, database: Database, threshold: float = 3.
 
 
 def _with_residual(jobs: DataFrame, database: Database) -> DataFrame:
-    label = F.log(F.col("job_elapsed") + CLOCK_TICK_SECONDS).alias("label")
-    examples = jobs.select("*", label, backtests.feature_vector(FEATURES))
-    if jobs.isEmpty():
-        return examples.withColumns({"prediction": F.lit(0.0), "residual": F.lit(0.0)})
-    fitted = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-    backtests.store_model(database, MODEL_NAME, fitted)
-    model = backtests.stored_model(database, MODEL_NAME, LinearRegressionModel)
-    return model.transform(examples).withColumn("residual", F.col("label") - F.col("prediction"))
+    label, prediction = F.log(F.col("job_elapsed") + CLOCK_TICK_SECONDS), F.lit(0.0)
+    if not jobs.isEmpty():
+        examples = jobs.select(label.alias("label"), FEATURES.vector())
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+        backtests.store_model(database, MODEL_NAME, model)
+        prediction = FEATURES.linear_score(model)
+    return jobs.withColumns({"prediction": prediction, "residual": label - prediction})

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+
+from stagelake.operators.documents import holds_variants
 
 COPIES_PER_ROW = 100_000
 
@@ -15,7 +16,7 @@ def count_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     One aggregation replaces a join, so a row with very many copies is reduced before the shuffle.
     Variants cannot be grouped and are compared by their JSON text, which has its keys sorted.
     """
-    variants = [field.name for field in before.schema if isinstance(field.dataType, VariantType)]
+    variants = [name for name in before.columns if holds_variants(before, name)]
     both = before.withColumn("_is_after", F.lit(False)).unionByName(
         after.withColumn("_is_after", F.lit(True))
     )
@@ -51,7 +52,7 @@ def missing_rows(before: DataFrame, after: DataFrame, keep_copies: bool = False)
     return (
         counted.where(lost > 0)
         .withColumn("_portion", F.explode(F.sequence(F.lit(0), lost - 1, F.lit(COPIES_PER_ROW))))
-        .repartition(*[F.xxhash64(F.to_json(F.struct(*before.columns))), "_portion"])
+        .repartition(F.to_json(F.struct(*before.columns)), "_portion")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), portion_size)))
         .select(*before.columns)
     )

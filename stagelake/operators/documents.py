@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -18,30 +17,35 @@ def parse_text(frame: DataFrame, column: str) -> tuple[DataFrame, Json, Column]:
     """Parse a column of JSON text once. Return the rows, their value, and whether it is valid."""
     text, parsed = f"`{column}`", f"_parsed_{column}"
     return (
-        compute_once(frame, parsed, F.expr(sealed_json(text))),
+        compute_once(frame, **{parsed: F.expr(sealed_json(text))}),
         Json(f"`{parsed}`", SEALED_ROOT),
         F.expr(seal_holds(f"`{parsed}`", text)),
     )
 
 
-def open_documents(
-    frame: DataFrame, column: str, mentioning: Iterable[str | int] = ()
-) -> tuple[DataFrame, Json]:
-    """Return the rows that hold a valid document, and a handle on that document.
-
-    The column holds variants or JSON text. A caller that will keep only documents with certain
-    values can name them in ``mentioning``; text that cannot spell any of them is then left out
-    before it is parsed. The caller still has to apply its own filter.
-    """
-    if isinstance(frame.schema[column].dataType, VariantType):
+def open_documents(frame: DataFrame, column: str) -> tuple[DataFrame, Json]:
+    """The rows with a valid document in a column of variants or JSON text, and a handle on it."""
+    if holds_variants(frame, column):
         return frame.where(F.isnotnull(column)), Json(f"`{column}`")
-    candidates = [_may_spell(F.col(column), value) for value in mentioning]
-    if candidates:
-        frame = frame.where(reduce(or_, candidates))
     parsed, document, is_valid = parse_text(frame, column)
     return parsed.where(is_valid), document
 
 
+def holds_variants(frame: DataFrame, column: str) -> bool:
+    """Whether a column holds parsed documents."""
+    return isinstance(frame.schema[column].dataType, VariantType)
+
+
+def mentioning(frame: DataFrame, column: str, *values: str | int) -> DataFrame:
+    """Leave out JSON text that cannot hold any of the values, to save the cost of parsing it.
+
+    Some other documents may stay, so the caller still has to filter on the path that it means.
+    """
+    if holds_variants(frame, column):
+        return frame
+    return frame.where(reduce(or_, (_may_spell(F.col(column), value) for value in values)))
+
+
 def strip_outer_arrays(frame: DataFrame, column: str) -> DataFrame:
     """Replace each JSON text that is an array by one row per element; an invalid one gives none.
 
@@ -58,15 +62,21 @@ def flatten(frame: DataFrame, array: Column, name: str) -> DataFrame:
     Null and empty arrays give no row. Flatten again to reach arrays inside the elements.
     """
     position = f"{name}_no"
-    exploded = frame.select("*", F.posexplode(array).alias(position, name))
-    return exploded.withColumn(position, F.col(position).cast("bigint"))
+    # For a plain posexplode the optimizer adds a filter that computes the array twice more.
+    exploded = frame.select("*", F.posexplode_outer(array).alias(position, name))
+    return exploded.where(F.isnotnull(position)).withColumn(position, F.col(position).cast("bigint"))
 
 
 def _may_spell(text: Column, value: str | int) -> Column:
     """False only where JSON text certainly holds nothing that reads as the value."""
     if isinstance(value, int):
-        has_exponent = text.rlike(r"\d[eE][-+]?\d")
-        return text.contains(str(abs(value))) | text.contains("\\u") | has_exponent
+        # A spelling with an exponent may drop final zeros and put a point into one of the halves.
+        digits = str(abs(value)).rstrip("0")
+        middle = len(digits) // 2
+        halves = text.contains(digits[: middle + 1]) | text.contains(digits[middle:])
+        return halves | text.contains("\\u")
     # Other texts have short escapes, or could be the spelling of a number, an array or an object.
-    is_plain = value[:1].isalpha() and value.isprintable() and not set(value) & set('"\\/')
-    return text.contains(value) | text.contains("\\u") if is_plain else F.lit(True)
+    is_word = value[:1].isalpha() and value.isprintable() and not set(value) & set('"\\/')
+    if is_word or value.isdecimal():
+        return text.contains(value) | text.contains("\\u")
+    return F.lit(True)

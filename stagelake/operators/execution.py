@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def compute_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, however many filters come to use it.
+def compute_once(frame: DataFrame, **costly: Column) -> DataFrame:
+    """Add columns that are evaluated once per row, however many filters come to use them.
 
     The optimizer pushes a filter below a projection by copying the projected expression into it,
     which would parse a document once per condition. It cannot do so with a generator's output.
     """
-    return frame.select("*", F.explode(F.array(costly)).alias(name))
+    for name, value in costly.items():
+        frame = frame.withColumn(name, F.explode(F.array(value)))
+    return frame
 
 
 def spread(scan: DataFrame) -> DataFrame:

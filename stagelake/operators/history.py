@@ -17,7 +17,7 @@ def find_statements(
     tested after that cut. Where none of them matches, the statement's columns are null.
     """
     newest_first = [F.desc("start_time"), F.desc("query_id")]
-    recent = top_per_group(history, [scope], newest_first, among_last, F.col("query_id"))
+    recent = top_per_group(history, [scope], newest_first, among_last)
     match = F.when(
         F.col("query_text").startswith(starting_with),
         F.struct("start_time", "query_id", "query_text"),

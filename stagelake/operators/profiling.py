@@ -9,9 +9,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from stagelake.operators.documents import open_documents
+from stagelake.operators.documents import holds_variants, open_documents
 
 PROFILE_SCHEMA = "json_path string, value_kind string, num_values bigint, num_records bigint"
 
@@ -60,9 +59,8 @@ def profile_paths(frame: DataFrame, column: str) -> DataFrame:
                 )
 
     documents, _ = open_documents(frame, column)
-    is_text = isinstance(frame.schema[column].dataType, StringType)
     return (
-        documents.select(F.col(column) if is_text else F.to_json(column))
+        documents.select(F.to_json(column) if holds_variants(frame, column) else column)
         .mapInArrow(count_paths, PROFILE_SCHEMA)
         .groupBy("json_path", "value_kind")
         .agg(F.sum("num_values").alias("num_values"), F.sum("num_records").alias("num_records"))

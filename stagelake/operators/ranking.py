@@ -17,20 +17,21 @@ def top_rows(frame: DataFrame, order: Sequence[Column], limit: int) -> DataFrame
 
 
 def top_per_group(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, spread_by: Column
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:
     """The first rows of each group, with their ``position`` from 1.
 
-    A group is first dealt out by a hash of ``spread_by``, a value that varies within groups, and
-    each share is cut to the limit. However large a group is, the task that finally ranks it sees
-    at most ``SALTS * limit`` of its rows.
+    A group is first cut to the limit within shares of the input's partitions, so however large it
+    is, the task that finally ranks it sees at most ``SALTS * limit`` of its rows. For small limits
+    Spark also makes that cut in every map task, before anything is shuffled.
     """
-    share = Window.partitionBy(*keys, F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).orderBy(*order)
+    frame = frame.withColumn("_salt", F.spark_partition_id() % SALTS)
+    share = Window.partitionBy(*keys, "_salt").orderBy(*order)
     group = Window.partitionBy(*keys).orderBy(*order)
     for window in (share, group):
         frame = frame.withColumn("position", F.row_number().over(window))
         frame = frame.where(F.col("position") <= limit)
-    return frame.withColumn("position", F.col("position").cast("bigint"))
+    return frame.withColumn("position", F.col("position").cast("bigint")).drop("_salt")
 
 
 def lower_median(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.functions.times import seconds_between
-from stagelake.operators.documents import open_documents
+from stagelake.operators.documents import mentioning, open_documents
 from stagelake.operators.ranking import top_per_group
 from stagelake.operators.timelines import peak_overlap
 from stagelake.plans import logs
@@ -15,7 +15,7 @@ SESSION_KEY = ("user_name", "sess")
 
 
 def session_totals(rows: DataFrame) -> DataFrame:
-    """Start, end and number of queries per logged session, from jobs or from query facts."""
+    """Start, end and number of queries per logged session, from query counts or query facts."""
     queries = F.sum("num_queries") if "num_queries" in rows.columns else F.count("*")
     return rows.groupBy(*SESSION_KEY).agg(
         F.min("ts").alias("start_time"), F.max("ts").alias("end_time"), queries.alias("queries")
@@ -38,7 +38,7 @@ def process_queries(records: DataFrame, pid: str) -> DataFrame:
     """Every query that one server process ran, with its request, session and dashboard."""
     place = ("id", "job_no", "query_no")
     request = ("ts", "tid", "req", "sess", "user_name")
-    facts = logs.query_facts(records).where(F.col("pid") == pid)
+    facts = logs.query_facts(mentioning(records, "log_json", pid)).where(F.col("pid") == pid)
     return facts.select(*place, *request, "dashboard", "sheet", "cache_hit", "query_text")
 
 
@@ -72,7 +72,7 @@ def most_missed_texts(records: DataFrame, limit: int = 10) -> DataFrame:
         .where(F.col("misses") > 0)
     )
     order = [F.desc("misses"), F.asc("query_text")]
-    return top_per_group(texts, ["site"], order, limit, F.col("query_text")).select(
+    return top_per_group(texts, ["site"], order, limit).select(
         "site", "position", "query_text", "runs", "misses", "num_sessions"
     )
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from stagelake.functions.json_values import Json
 from stagelake.functions.text import occurrences
 from stagelake.functions.times import time_of_day
-from stagelake.operators.documents import flatten, open_documents, parse_text, strip_outer_arrays
+from stagelake.operators.documents import (
+    flatten,
+    mentioning,
+    open_documents,
+    parse_text,
+    strip_outer_arrays,
+)
+from stagelake.operators.execution import compute_once
 
 BATCH_KIND = "qp-batch-summary"
 # The server logs this in place of a user or a session that it does not know.
@@ -58,7 +65,7 @@ def staged_records(lines: DataFrame) -> DataFrame:
 
 def batch_records(records: DataFrame) -> tuple[DataFrame, Json]:
     """The valid batch records with their header columns, and the handle to read more paths."""
-    opened, record = open_documents(records, "log_json", mentioning=[BATCH_KIND])
+    opened, record = open_documents(mentioning(records, "log_json", BATCH_KIND), "log_json")
     return with_header(opened.where(record.text("k") == BATCH_KIND), record), record
 
 
@@ -118,11 +125,11 @@ def jobs(records: DataFrame) -> DataFrame:
             "elapsed": record.number("v.elapsed"),
             "elapsed_sum": record.number("v.elapsed-sum"),
             "job_count": record.integer("v.job-count"),
-            "_job_ids": record.elements("v.jobs", "struct<`query-id`: variant, queries: array<struct<>>>"),
+            "_jobs": record.elements("v.jobs", JOB_TYPE),
         }
     ).transform(_with_queries_before)
     return (
-        flatten(described, record.elements("v.jobs", JOB_TYPE), "job")
+        flatten(described, F.col("_jobs"), "job")
         .withColumns(
             {
                 "query_id": Json("job.`query-id`").integer(),
@@ -179,31 +186,40 @@ def miscounted_jobs(records: DataFrame) -> DataFrame:
     return counted.where("num_queries > 0 AND num_queries != text_count")
 
 
+def query_counts(records: DataFrame) -> DataFrame:
+    """One row per batch record that has queries, with its header columns and ``num_queries``."""
+    batches, record = batch_records(records)
+    return compute_once(batches, num_queries=_query_count(record)).where(F.col("num_queries") > 0)
+
+
 def activity(records: DataFrame) -> DataFrame:
-    """``user_name``, ``ts`` and the number of ``queries`` of every record with a user and a time."""
+    """``user_name``, ``ts`` and the number of ``queries`` of each record with a user and a time."""
     opened, record = open_documents(records, "log_json")
-    job_list = record.elements("v.jobs", "struct<queries: array<struct<>>>")
-    queries = F.array_size(F.flatten(F.array_compact(job_list["queries"])))
-    counted = F.coalesce(F.when(F.col("record_kind") == BATCH_KIND, queries), F.lit(0))
+    queries = F.when(F.col("record_kind") == BATCH_KIND, _query_count(record))
     return (
         with_header(opened, record)
         .where((F.col("user_name") != ANONYMOUS) & F.isnotnull("ts"))
-        .select("user_name", "ts", counted.cast("bigint").alias("queries"))
+        .select("user_name", "ts", F.coalesce(queries, F.lit(0)).alias("queries"))
     )
 
 
+def _query_count(record: Json) -> Column:
+    job_list = record.elements("v.jobs", "struct<queries: array<struct<>>>")
+    return F.array_size(F.flatten(F.array_compact(job_list["queries"]))).cast("bigint")
+
+
 def _with_queries_before(batches: DataFrame) -> DataFrame:
     """For each job, count the queries of the record's earlier jobs that have the same query id.
 
     Only the rare records that repeat an id need this; for the others the array is null.
     """
     query_id = Json("job.`query-id`").integer_sql()
-    with_ids = batches.withColumn("_ids", F.expr(f"transform(_job_ids, job -> {query_id})"))
+    with_ids = batches.withColumn("_ids", F.expr(f"transform(_jobs, job -> {query_id})"))
     return with_ids.withColumn(
         "_queries_before",
         F.expr("""
             CASE WHEN array_size(array_distinct(_ids)) < array_size(_ids) THEN
                 transform(_ids, (id, n) -> aggregate(sequence(0, n), 0, (total, m) -> total +
-                    if(m < n AND _ids[m] <=> id, coalesce(array_size(_job_ids[m].queries), 0), 0)))
+                    if(m < n AND _ids[m] <=> id, coalesce(array_size(_jobs[m].queries), 0), 0)))
             END"""),
     )

@@ -53,7 +53,7 @@ def top_routes_by_month(trips: DataFrame, limit: int = 10) -> DataFrame:
     order = [F.desc("num_trips"), *map(F.asc, ROUTE)]
     share = (F.col("num_trips") / F.col("month_trips")).alias("trip_share")
     return (
-        top_per_group(routes, ["start_month"], order, limit, F.col("end_station_id"))
+        top_per_group(routes, ["start_month"], order, limit)
         .join(months, "start_month")
         .select("start_month", "position", *ROUTE, "num_trips", share, "avg_duration_mins")
     )

@@ -7,6 +7,8 @@ drops a trip and a repeated lookup id multiplies it.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,28 +127,30 @@ def monthly_program_totals(trips: DataFrame) -> DataFrame:
 def rider_cube(enriched_trips: DataFrame) -> DataFrame:
     """Rides, distinct bikes and mean minutes for every subset of year, program, user type, gender.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for leaving out these dimensions. Trips are first reduced to
-    one row per cell and bike, so that the cube multiplies those rows by sixteen and not the trips.
+    ``rolled_up`` adds 8, 4, 2 and 1 for leaving out these dimensions. Bikes are counted exactly, as
+    bits in words that each cover 64 ids. Trips are first reduced to one row per cell and word, so
+    the cube multiplies those rows by sixteen and not the trips or the bikes.
     """
     dimensions = ["trip_year", "program_name", "usertype", "gender"]
-    per_bike = (
+    totals = [F.sum(name).alias(name) for name in ("num_trips", "timed_trips", "seconds")]
+    cells = (
         enriched_trips.withColumn("trip_year", F.year("starttime").cast("bigint"))
-        .groupBy(*dimensions, "bikeid")
+        .groupBy(*dimensions, F.shiftright("bikeid", 6).alias("word"))
         .agg(
+            F.expr("bit_or(shiftleft(1L, int(bikeid & 63))) AS bikes"),
             F.count("*").alias("num_trips"),
             F.count("tripduration").alias("timed_trips"),
             F.sum(F.col("tripduration").cast("double")).alias("seconds"),
         )
     )
-    return (
-        per_bike.cube(*dimensions)
-        .agg(
-            F.grouping_id().alias("rolled_up"),
-            F.sum("num_trips").alias("num_trips"),
-            F.count_distinct("bikeid").alias("num_bikes"),
-            (F.try_divide(F.sum("seconds"), F.sum("timed_trips")) / 60).alias("avg_duration_mins"),
-        )
-        .select("rolled_up", *dimensions, "num_trips", "num_bikes", "avg_duration_mins")
+    subsets = [[*kept, "word"] for size in range(5) for kept in combinations(dimensions, size)]
+    words = cells.groupingSets(subsets, *dimensions, "word").agg(
+        F.shiftright(F.grouping_id(), 1).alias("rolled_up"), F.bit_or("bikes").alias("bikes"), *totals
+    )
+    return words.groupBy("rolled_up", *dimensions).agg(
+        F.sum("num_trips").alias("num_trips"),
+        F.coalesce(F.sum(F.bit_count("bikes")), F.lit(0)).alias("num_bikes"),
+        (F.try_divide(F.sum("seconds"), F.sum("timed_trips")) / 60).alias("avg_duration_mins"),
     )
 
 

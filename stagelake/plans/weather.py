@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from stagelake.functions.json_values import Json
 from stagelake.functions.times import hour_start, in_year, seconds_between, utc_to_local
 from stagelake.functions.units import kelvin_to_celsius, kelvin_to_fahrenheit
-from stagelake.operators.documents import flatten, open_documents, parse_text
+from stagelake.operators.documents import flatten, mentioning, open_documents, parse_text
+from stagelake.operators.execution import compute_once
 
 # The weather feed's id for New York, where the rides take place.
 RIDE_CITY_ID = 5128638
@@ -37,15 +38,15 @@ def local_time(document: Json) -> Column:
 
 def of_city(documents: DataFrame, city_id: int = RIDE_CITY_ID) -> tuple[DataFrame, Json]:
     """One city's documents, and the handle to read their paths."""
-    opened, document = open_documents(documents, "v", mentioning=[city_id])
+    opened, document = open_documents(mentioning(documents, "v", city_id), "v")
     return opened.where(document.integer("city.id") == city_id), document
 
 
 def observations(documents: DataFrame, city_id: int = RIDE_CITY_ID) -> DataFrame:
     """One city's documents as typed columns: UTC time, Celsius, and the first condition only."""
     rows, document = of_city(documents, city_id)
-    return rows.select(
-        document.time("time").alias("observation_time"),
+    return compute_once(rows, observation_time=document.time("time")).select(
+        "observation_time",
         F.lit(city_id).cast("bigint").alias("city_id"),
         document.text("city.name").alias("city_name"),
         document.text("city.country").alias("country"),
@@ -66,8 +67,9 @@ def observations(documents: DataFrame, city_id: int = RIDE_CITY_ID) -> DataFrame
 def local_readings(documents: DataFrame, city_id: int = RIDE_CITY_ID) -> DataFrame:
     """One city's measurements in Kelvin at local time ``t``, beside the table's other columns."""
     rows, document = of_city(documents, city_id)
+    if "t" not in documents.columns:
+        rows = compute_once(rows, t=local_time(document))
     measurements = {
-        "t": F.col("t") if "t" in documents.columns else local_time(document),
         "conditions": document.text("weather[0].main"),
         "temp": document.number("main.temp"),
         "temp_min": document.number("main.temp_min"),
@@ -76,7 +78,7 @@ def local_readings(documents: DataFrame, city_id: int = RIDE_CITY_ID) -> DataFra
         "wind_speed": document.number("wind.speed"),
     }
     others = [name for name in documents.columns if name not in ("v", "t")]
-    return rows.withColumns(measurements).select(*others, *measurements)
+    return rows.withColumns(measurements).select(*others, "t", *measurements)
 
 
 def hourly(documents: DataFrame, city_id: int = RIDE_CITY_ID) -> DataFrame:
@@ -94,7 +96,7 @@ def hourly(documents: DataFrame, city_id: int = RIDE_CITY_ID) -> DataFrame:
 
 def with_first_condition(documents: DataFrame, city: str, condition: str) -> DataFrame:
     """The documents of a named city whose first condition is the given one, with local time."""
-    opened, document = open_documents(documents, "v", mentioning=[condition])
+    opened, document = open_documents(mentioning(documents, "v", condition), "v")
     found = opened.select(
         "v",
         local_time(document).alias("t"),
@@ -108,10 +110,9 @@ def condition_frequency(
     documents: DataFrame, year: int, cities: Mapping[str, str] = COMPARED_CITIES
 ) -> DataFrame:
     """How often each condition was listed in a local year, with one column per named city."""
-    opened, document = open_documents(documents, "v", mentioning=cities.values())
-    chosen = opened.withColumn("city", document.text("city.name")).where(
-        F.col("city").isin(*cities.values()) & in_year(local_time(document), year)
-    )
+    opened, document = open_documents(mentioning(documents, "v", *cities.values()), "v")
+    named = compute_once(opened, city=document.text("city.name"), _local=local_time(document))
+    chosen = named.where(F.col("city").isin(*cities.values()) & in_year(F.col("_local"), year))
     listed = flatten(chosen, document.elements("weather", "struct<main: string>"), "condition")
     counts = [F.count_if(F.col("city") == city).alias(name) for name, city in cities.items()]
     return listed.groupBy(F.col("condition.main").alias("conditions")).agg(*counts)
@@ -123,10 +124,9 @@ def coverage_gaps(documents: DataFrame) -> DataFrame:
     Documents are reduced to distinct hours first, so a city's window is as long as the calendar.
     """
     opened, document = open_documents(documents, "v")
-    stamped = opened.select(
-        document.integer("city.id").alias("city_id"), document.time("time").alias("time")
-    )
-    hours = stamped.dropna().select("city_id", hour_start(F.col("time")).alias("hour")).distinct()
+    stamped = compute_once(opened, city_id=document.integer("city.id"), time=document.time("time"))
+    hour = hour_start(F.col("time")).alias("hour")
+    hours = stamped.dropna(subset=["city_id", "time"]).select("city_id", hour).distinct()
     missing = (seconds_between(F.col("hour"), F.col("next_hour")) / 3600).cast("bigint") - 1
     longest_first = F.when(F.col("missing") > 0, F.struct(-F.col("missing"), "hour"))
     return (

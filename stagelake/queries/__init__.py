@@ -1,5 +1,5 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Beside each module
+Every query takes ``(spark, data_dir)`` and returns a DataFrame. Beside each module
 lies a ``*_sql`` module that states the same results in DuckDB SQL; the tests compare the two.
 """

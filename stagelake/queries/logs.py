@@ -28,8 +28,8 @@ def log_process_queries(spark: SparkSession, data_dir: str, pid: str = "13276")
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, length and number of queries per logged session, busiest first."""
-    jobs = logs.jobs(read_log_records(spark, data_dir))
-    return log_reports.busiest_sessions(log_reports.session_totals(jobs))
+    counts = logs.query_counts(read_log_records(spark, data_dir))
+    return log_reports.busiest_sessions(log_reports.session_totals(counts))
 
 
 def stored_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

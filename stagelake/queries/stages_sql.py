@@ -11,6 +11,11 @@ def _unwrapped(document: str, path: str) -> str:
     return elements(f"TRY_CAST({text(document, path)} AS JSON)", "")
 
 
+def _exported(table: str, *texts: str) -> str:
+    one_line = (rf"nullif(regexp_replace({t}, '[\r\n]', ' ', 'g'), '') AS {t}" for t in texts)
+    return f"SELECT * REPLACE ({', '.join(one_line)}) FROM {table}"
+
+
 STAGE_LIST = " UNION ALL ".join(
     f"""SELECT '{name}' AS stage_name, file_path, count(*) AS num_lines,
                sum(strlen(line_text) + 1)::BIGINT AS text_bytes, file_path LIKE '%.gz' AS compressed
@@ -66,15 +71,12 @@ SELECT file_path, if(bool_or(is_bad), 'skip', 'load') AS status, count(*) AS num
        coalesce(sum(len(records)), 0)::BIGINT AS num_records
 FROM {LOG_LINES} GROUP BY file_path"""
 
-TRIPS_EXPORT = "SELECT * REPLACE (nullif(usertype, '') AS usertype) FROM trips"
+TRIPS_EXPORT = _exported("trips", "usertype")
 
-_ONE_LINE_TEXTS = ", ".join(
-    rf"nullif(regexp_replace({name}, '[\r\n]', ' ', 'g'), '') AS {name}"
-    for name in ("start_station_name", "end_station_name", "membership_type", "usertype")
+FLAT_TRIPS_EXPORT = _exported(
+    "trips_flat", "start_station_name", "end_station_name", "membership_type", "usertype"
 )
 
-FLAT_TRIPS_EXPORT = f"SELECT * REPLACE ({_ONE_LINE_TEXTS}) FROM trips_flat"
-
 LOG_EXPORT = f"""
 SELECT id_json, dts_json, log_json, {text("doc", "k")} AS record_kind,
        len({elements("doc", "v.jobs")}) AS num_jobs

@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from stagelake.functions.casts import spelled_as, sql_string, text_as
 from stagelake.operators.documents import parse_text
-from stagelake.operators.execution import compute_once
 
 ROW, BAD, EMPTY = "row", "bad", "empty"
 ERROR_COLUMNS = ("reason", "column_name", "field_text")
@@ -66,8 +65,8 @@ class CsvFormat:
 
     def __post_init__(self) -> None:
         marks = (self.delimiter, self.quote, self.escape)
-        if any(len(mark) != 1 for mark in marks) or len(set(marks)) != 3:
-            raise ValueError("delimiter, quote and escape must be three different characters")
+        if any(len(mark) != 1 or mark.isalnum() for mark in marks) or len(set(marks)) != 3:
+            raise ValueError("delimiter, quote and escape must be three different symbols")
 
     @property
     def record_columns(self) -> list[str]:
@@ -76,16 +75,12 @@ class CsvFormat:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Split each line into fields, cast them, and name the first thing that is wrong."""
-        split = compute_once(lines, "_fields", F.expr(self._fields_sql()))
-        texts = [f"_text{i}" for i in range(len(self.schema))]
-        values = [
-            f"{text_as(text, field.dataType.simpleString())} AS `{field.name}`"
-            for text, field in zip(texts, self.schema)
-        ]
-        first_unfit = " ".join(
-            f"WHEN `{name}` IS NULL AND {text} IS NOT NULL THEN array({sql_string(name)}, {text})"
-            for text, name in zip(texts, self.record_columns)
-        )
+        texts = [self._text_sql(str(place)) for place in range(len(self.schema))]
+        values, unfit_cases = [], []
+        for place, (text, field) in enumerate(zip(texts, self.schema)):
+            type_name, is_given = field.dataType.simpleString(), self._is_given_sql(text)
+            values.append(f"if({is_given}, {text_as(text, type_name)}, NULL) AS `{field.name}`")
+            unfit_cases.append(f"WHEN `{field.name}` IS NULL AND {is_given} THEN {place}")
         miscounted = f"{self.exact_field_count} AND array_size(_fields) != {len(texts)}"
         reason = f"""CASE WHEN line_text = '' THEN NULL
                           WHEN _fields IS NULL THEN 'malformed'
@@ -93,17 +88,21 @@ class CsvFormat:
                           WHEN _unfit IS NOT NULL THEN 'unfit_value' END"""
         outcome = f"""CASE WHEN line_text = '' THEN '{EMPTY}'
                            WHEN reason IS NULL THEN '{ROW}' ELSE '{BAD}' END"""
+        names = ", ".join(map(sql_string, self.record_columns))
+        # Inside a generator the casts run once, whatever filters follow. In a projection they would
+        # also make a generated method that is too long for the JVM to compile.
+        record = f"struct(_fields AS _fields, {', '.join(values)})"
+        typed = f"inline(transform(array({self._fields_sql()}), _fields -> {record}))"
         return (
-            split.selectExpr("*", *(f"{self._text_sql(i)} AS {t}" for i, t in enumerate(texts)))
-            .selectExpr("*", *values)
-            .selectExpr("*", f"CASE {first_unfit} END AS _unfit")
+            lines.selectExpr("*", typed)
+            .selectExpr("*", f"CASE {' '.join(unfit_cases)} END AS _unfit")
             .selectExpr("*", f"{reason} AS reason")
             .selectExpr(
                 *(f"`{name}`" for name in (*lines.columns, *self.record_columns)),
                 f"{outcome} AS outcome",
                 "reason",
-                "_unfit[0] AS column_name",
-                "_unfit[1] AS field_text",
+                f"get(array({names}), _unfit) AS column_name",
+                f"{self._text_sql('_unfit')} AS field_text",
             )
         )
 
@@ -129,33 +128,36 @@ class CsvFormat:
         )
 
     def _fields_sql(self) -> str:
-        """The line's fields with quoting and escapes resolved; null if it is malformed."""
+        """The line's fields with quoting and escapes resolved; null if it is malformed.
+
+        One pass both splits and checks: a field ``end`` is appended, and a malformed field swallows
+        the rest of the line, so ``end`` comes out last only if the whole line is well formed.
+        """
         d, q, e = (re.escape(mark) for mark in (self.delimiter, self.quote, self.escape))
         field = f"{q}(?:[^{q}]++|{q}{q})*+{q}|(?!{q})(?:[^{d}{e}]++|{e}.)*+"
-        quote, escape = sql_string(self.quote), sql_string(self.escape)
-        # With a delimiter in front of the line, every field follows one, also an empty first field.
-        line = f"concat({sql_string(self.delimiter)}, line_text)"
-        well_formed = spelled_as(line, rf"(?s)^(?:{d}(?:{field}))++\z")
+        field_or_rest = sql_string(rf"(?s){d}(?:({field})(?={d}|\z)|.*)")
+        delimiter, quote, escape = map(sql_string, (self.delimiter, self.quote, self.escape))
+        framed = f"concat({delimiter}, line_text, {delimiter}, 'end')"
         resolved = f"""
             CASE WHEN startswith(f, {quote})
                  THEN replace(substr(f, 2, length(f) - 2), {quote} || {quote}, {quote})
                  WHEN contains(f, {escape})
                  THEN regexp_replace(f, {sql_string(f"(?s){e}(.)")}, '$1')
                  ELSE f END"""
-        raw_fields = f"regexp_extract_all({line}, {sql_string(f'(?s){d}({field})')}, 1)"
         return f"""
-            CASE WHEN NOT contains(line_text, {quote}) AND NOT contains(line_text, {escape})
-                 THEN split(line_text, {sql_string(d)})
-                 WHEN {well_formed} THEN transform({raw_fields}, f -> {resolved}) END"""
-
-    def _text_sql(self, position: int) -> str:
-        text = f"get(_fields, {position})"
-        if self.trim_space:
-            text = f"trim({text})"
-        if not self.null_if:
-            return text
-        markers = ", ".join(map(sql_string, self.null_if))
-        return f"CASE WHEN {text} NOT IN ({markers}) THEN {text} END"
+            CASE WHEN contains(line_text, {quote}) OR contains(line_text, {escape})
+                 THEN transform(
+                     array(regexp_extract_all({framed}, {field_or_rest}, 1)),
+                     raw -> CASE WHEN element_at(raw, -1) = 'end'
+                         THEN transform(slice(raw, 1, array_size(raw) - 1), f -> {resolved}) END)[0]
+                 ELSE split(line_text, {sql_string(d)}) END"""
+
+    def _text_sql(self, place: str) -> str:
+        return f"trim(get(_fields, {place}))" if self.trim_space else f"get(_fields, {place})"
+
+    def _is_given_sql(self, text: str) -> str:
+        differs = " AND ".join(f"{text} != {sql_string(marker)}" for marker in self.null_if)
+        return differs or f"{text} IS NOT NULL"
 
 
 @dataclass(frozen=True)

@@ -224,7 +224,11 @@ class Table:
     def update(self, assignments: Mapping[str, Column], where: Column | None = None) -> str:
         """Assign columns on all rows, or on those where a condition is true."""
         condition = F.lit(True) if where is None else where
-        values = {n: F.when(condition, v).otherwise(F.col(n)) for n, v in assignments.items()}
+        schema = self.state().schema
+        values = {
+            name: F.when(condition, value.cast(schema[name].dataType)).otherwise(F.col(name))
+            for name, value in assignments.items()
+        }
         text = f"update {self.name} set {', '.join(assignments)}"
         return self.rewrite(text, lambda rows: rows.withColumns(values))
 

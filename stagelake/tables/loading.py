@@ -206,6 +206,8 @@ def _new_lines(stage: Stage, prefix: str, state: TableState) -> DataFrame | None
     if not sizes:
         return None
     large = {p for p, size in sizes.items() if p.endswith(GZIP_SUFFIX) and size > LARGE_GZIP_BYTES}
+    if not state.loads and not large:
+        return with_positions(stage.lines(prefix))
     lines = with_positions(stage.lines_of(sorted(sizes.keys() - large)))
     if not large:
         return lines

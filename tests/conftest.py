@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from stagelake.session import build_session
 from stagelake.tables.database import Database
+from tests.odd_data import write_odd_data
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
@@ -30,3 +31,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     return Database(spark, str(tmp_path / "data base"))
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_odd_data(tmp_path_factory.mktemp("odd"))

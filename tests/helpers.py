@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import gzip
-import inspect
 import json
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -73,14 +71,6 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
-def queries_of(module: ModuleType) -> list[Callable]:
-    return [
-        function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def run_sql(sql: str, folder: str) -> tuple[dict[str, str], list[tuple]]:
     """The column types and the rows that DuckDB finds over a data folder."""
     with duckdb.connect() as connection:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 
 import pytest
 
-from tests.helpers import assert_matches_sql, data_dir, queries_of
-
-MODULES = "trips rides network weather cities logs history stages loads changes sharing".split()
+from stagelake.queries.catalog import all_queries
+from tests.helpers import assert_matches_sql, data_dir
 
 # Clock times, arbitrary ids and compressed sizes; other tests check what can be said of them.
 OPEN_COLUMNS = {
@@ -22,15 +21,23 @@ OPEN_COLUMNS = {
 
 def stated_queries() -> list:
     cases = []
-    for name in MODULES:
-        statements = vars(importlib.import_module(f"stagelake.queries.{name}_sql"))
-        for query in queries_of(importlib.import_module(f"stagelake.queries.{name}")):
-            if sql := statements.get(query.__name__.upper()):
-                cases.append(pytest.param(query, sql, id=query.__name__))
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        if importlib.util.find_spec(module):
+            if sql := getattr(importlib.import_module(module), name.upper(), None):
+                cases.append(pytest.param(query, sql, OPEN_COLUMNS.get(name, ()), id=name))
     return cases
 
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(spark, query, sql):
+each_query = pytest.mark.parametrize(("query", "sql", "open_columns"), stated_queries())
+
+
+@each_query
+def test_query_matches_its_sql(spark, query, sql, open_columns):
     folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), sql, folder, OPEN_COLUMNS.get(query.__name__, ()))
+    assert_matches_sql(query(spark, folder), sql, folder, open_columns)
+
+
+@each_query
+def test_query_matches_its_sql_on_odd_rows(spark, odd_data, query, sql, open_columns):
+    assert_matches_sql(query(spark, odd_data), sql, odd_data, open_columns)
