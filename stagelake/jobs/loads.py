@@ -79,7 +79,8 @@ def load_trips_by_folder(stage: Stage, database: Database) -> DataFrame:
     The folders share one pass over the stage but succeed or fail on their own. The files of a
     failed folder stay new, so the next run tries them again.
     """
-    files = load_trips(stage, database, on_error=OnError.FAIL_FOLDER).files()
+    load = load_trips(stage, database, on_error=OnError.FAIL_FOLDER)
+    files = _with_stored_trips(load.files(), load.rows())
     return files.groupBy(top_folder(F.col("file_path")).alias("folder"), "status").agg(
         F.count("*").alias("num_files"),
         F.count_if(F.col("bad_lines") > 0).alias("bad_files"),
@@ -91,19 +92,8 @@ def load_trips_by_folder(stage: Stage, database: Database) -> DataFrame:
 def account_for_trip_files(database: Database) -> DataFrame:
     """Per file on record, the rows that ``trips`` really holds of it, and its other lines."""
     table = trip_table(database)
-    stored = table.read().groupBy("file_path").agg(
-        F.count("*").alias("rows_loaded"),
-        F.min("starttime").alias("first_start"),
-        F.max("starttime").alias("last_start"),
-    )
-    return (
-        loaded_files(table)
-        .where(F.col("status") != "failed")
-        .drop("rows_loaded")
-        .join(stored, "file_path", "left")
-        .fillna(0, ["rows_loaded"])
-        .select("file_path", "rows_loaded", "bad_lines", "empty_lines", "first_start", "last_start")
-    )
+    files = _with_stored_trips(loaded_files(table).where(F.col("status") != "failed"), table.read())
+    return files.select("file_path", "rows_loaded", "bad_lines", "empty_lines", "first_start", "last_start")
 
 
 def validate_trip_stages(trips_stage: Stage, flat_trips_stage: Stage, report: str) -> DataFrame:
@@ -128,3 +118,13 @@ def validate_log_files(stage: Stage, prefix: str = "") -> DataFrame:
     return validate(stage, LOG_FILES, prefix).files.select(
         "file_path", status, "num_lines", "bad_lines", "first_bad_line", "num_records"
     )
+
+
+def _with_stored_trips(files: DataFrame, trips: DataFrame) -> DataFrame:
+    """Count each file's rows in the table itself, rather than trusting the record of the load."""
+    stored = trips.groupBy("file_path").agg(
+        F.count("*").alias("rows_loaded"),
+        F.min("starttime").alias("first_start"),
+        F.max("starttime").alias("last_start"),
+    )
+    return files.drop("rows_loaded").join(stored, "file_path", "left").fillna(0, ["rows_loaded"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagelake.plans.network import latest_sightings, merge_sightings
+from stagelake.plans.stations import latest_sightings, merge_sightings
 from stagelake.plans.trips import monthly_program_totals, unnamed_programs
 from stagelake.sources.scratch import materialize
 from stagelake.tables.database import Table

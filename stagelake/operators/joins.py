@@ -15,10 +15,19 @@ from stagelake.sources.scratch import materialize
 PATTERN_KEY_LENGTH = 8
 
 
+def with_keys(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in that table's columns; null equals null."""
+    return _filter_by_keys(frame, keys, "left_semi")
+
+
 def without_keys(frame: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``keys`` in that table's columns; null equals null."""
-    same = [F.col(f"kept.`{name}`").eqNullSafe(F.col(f"gone.`{name}`")) for name in keys.columns]
-    return frame.alias("kept").join(keys.alias("gone"), same, "left_anti")
+    """The rows that :func:`with_keys` leaves out."""
+    return _filter_by_keys(frame, keys, "left_anti")
+
+
+def _filter_by_keys(frame: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.col(f"rows.`{name}`").eqNullSafe(F.col(f"keys.`{name}`")) for name in keys.columns]
+    return frame.alias("rows").join(keys.alias("keys"), same, how)
 
 
 def pattern_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stagelake.sources.scratch import materialize
+
 
 def with_positions(lines: DataFrame) -> DataFrame:
     """Add ``position`` to lines straight from a file scan: consecutive within each split.
@@ -61,12 +63,13 @@ def with_sequence(
         F.min("_stored_index").alias("_first"), F.count("*").alias("_rows")
     )
     shift = _sum_before(F.col("_rows"), Window.orderBy(*keys)) - F.col("_first")
+    offsets = materialize(runs.select(*keys, shift.alias("_shift")), "offsets")
     return (
-        placed.join(runs.select(*keys, shift.alias("_shift")), keys)
+        placed.join(offsets, keys)
         .withColumn(name, (F.col("_stored_index") + F.col("_shift")) * step + start)
         .drop("_stored_file", "_stored_index", "_shift")
     )
 
 
-def _sum_before(size: Column, window) -> Column:
+def _sum_before(size: Column, window: WindowSpec) -> Column:
     return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size

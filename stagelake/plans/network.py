@@ -13,10 +13,10 @@ from stagelake.functions.times import month_start
 from stagelake.operators import graphs
 from stagelake.operators.ranking import lower_median, top_per_group
 from stagelake.operators.timelines import with_previous
-from stagelake.schemas import STATIONS
 from stagelake.sources.scratch import materialize
 
 ROUTE = ["start_station_id", "end_station_id"]
+RIDE_ORDER = ["starttime", "stoptime", *ROUTE]
 
 
 def daily_flow(trips: DataFrame) -> DataFrame:
@@ -71,10 +71,8 @@ def frequent_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Moves of bikes between rides, from where one ride ended to where the next one started."""
-    order = ["starttime", "stoptime", *ROUTE]
-    rides = trips.select("bikeid", *order).dropna(subset=["bikeid", "starttime"]).distinct()
     return (
-        with_previous(rides, ["bikeid"], order, "end_station_id", "from_station_id")
+        with_previous(_bike_rides(trips), ["bikeid"], RIDE_ORDER, "end_station_id", "from_station_id")
         .where(F.col("from_station_id") != F.col("start_station_id"))
         .groupBy("from_station_id", F.col("start_station_id").alias("to_station_id"))
         .agg(
@@ -85,6 +83,12 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_rides(trips: DataFrame) -> DataFrame:
+    """Rides that start before their bike's previous ride has stopped, so that one of the two is wrong."""
+    rides = with_previous(_bike_rides(trips), ["bikeid"], RIDE_ORDER, "stoptime", "previous_stop")
+    return rides.where(F.col("starttime") < F.col("previous_stop"))
+
+
 def station_rank(trips: DataFrame) -> DataFrame:
     """Each station's PageRank in the network whose edges weigh their number of rides."""
     edges = _legs(trips).groupBy("source", "target").agg(F.count("*").alias("weight"))
@@ -125,29 +129,8 @@ def ride_times(trips: DataFrame) -> DataFrame:
     )
 
 
-def latest_sightings(flat_trips: DataFrame) -> DataFrame:
-    """Each station's name and place as the latest ride from or to it spells them."""
-    details = STATIONS.fieldNames()
-    start, end = (", ".join(f"{role}_{name}" for name in details) for role in ("start", "end"))
-    sightings = flat_trips.selectExpr(
-        f"stack(2, {start}, starttime, {end}, stoptime) AS ({', '.join(details)}, seen)"
-    )
-    spellings = (
-        sightings.dropna()
-        .where("station_latitude != 0 AND station_longitude != 0")
-        .groupBy(*details)
-        .agg(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - max(seen) AS age"))
-    )
-    latest = spellings.groupBy("station_id").agg(F.min(F.struct("age", *details)).alias("latest"))
-    return latest.select(*(f"latest.{name}" for name in details))
-
-
-def merge_sightings(stations: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The lookup with one row for each sighted id; ``merge_action`` tells how each row got there."""
-    listed = stations.select("station_id", F.lit("replaced").alias("merge_action")).distinct()
-    sighted = sightings.join(listed, "station_id", "left").fillna("inserted", ["merge_action"])
-    kept = stations.select(*STATIONS.fieldNames()).join(sightings, "station_id", "left_anti")
-    return kept.withColumn("merge_action", F.lit("kept")).unionByName(sighted)
+def _bike_rides(trips: DataFrame) -> DataFrame:
+    return trips.select("bikeid", *RIDE_ORDER).dropna(subset=["bikeid", "starttime"]).distinct()
 
 
 def _legs(trips: DataFrame) -> DataFrame:

@@ -76,6 +76,25 @@ def visible_trips(enriched_trips: DataFrame, granted: DataFrame) -> DataFrame:
     )
 
 
+def exposure(shared_trips: DataFrame, crowd: int = 5) -> DataFrame:
+    """Per account, how many of its rows stand alone, or in less than a ``crowd`` of like rows.
+
+    Rows are alike if they agree in program, hour and both station labels. A row that stands alone
+    gives one ride away to anyone who knows when and where it began.
+    """
+    size = F.col("count")
+    return (
+        shared_trips.groupBy("acct", "program_name", "starttime_hr", *MASKED_COLUMNS)
+        .count()
+        .groupBy("acct")
+        .agg(
+            F.sum(size).alias("num_rows"),
+            F.count_if(size == 1).alias("lone_rows"),
+            F.sum(F.when(size < crowd, size).otherwise(0)).alias("uncrowded_rows"),
+        )
+    )
+
+
 def audit(entitlements: DataFrame, programs: DataFrame, trips: DataFrame) -> DataFrame:
     """Per rule: the programs and trips that it covers, and the trips its account gets repeatedly."""
     rule = ["account", "program_filter", "copies"]

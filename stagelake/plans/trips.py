@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagelake.functions.geo import haversine_km
 from stagelake.functions.times import hour_start, month_start
 from stagelake.operators.ranking import top_rows
+from stagelake.schemas import TRIPS
 
 # The hourly star report covers the start stations whose id is below this.
 REPORT_STATION_LIMIT = 200
@@ -185,3 +186,20 @@ def quality_report(trips: DataFrame, stations: DataFrame, programs: DataFrame) -
             *counts,
         )
     )
+
+
+def resent_files(loaded_trips: DataFrame) -> DataFrame:
+    """Per file, its rows and how many of them a file with a lesser path holds too.
+
+    Loads tell files apart by path, so a file that is sent again under a new name doubles its rides.
+    Copies are counted first, which leaves a ride at most one row per file.
+    """
+    ride = TRIPS.fieldNames()
+    is_resent = F.col("file_path") > F.min("file_path").over(Window.partitionBy(*ride))
+    return (
+        loaded_trips.groupBy("file_path", *ride)
+        .count()
+        .withColumn("resent", F.when(is_resent, F.col("count")).otherwise(0))
+        .groupBy("file_path")
+        .agg(F.sum("count").alias("num_rows"), F.sum("resent").alias("resent_rows"))
+    )

@@ -147,6 +147,29 @@ def coverage_gaps(documents: DataFrame) -> DataFrame:
     )
 
 
+def repeated_reports(documents: DataFrame) -> DataFrame:
+    """Per city, the instants that the feed reported more than once: resent alike, or corrected.
+
+    A correction changes the temperature, the wind speed or the first condition. Both kinds count
+    again in the hourly means, so this shows how much weight they carry there.
+    """
+    opened, document = open_documents(documents, "v")
+    stamped = compute_once(opened, city_id=document.integer("city.id"), time=document.time("time"))
+    measured = document.number("main.temp"), document.number("wind.speed"), document.text("weather[0].main")
+    instants = (
+        stamped.dropna(subset=["city_id", "time"])
+        .select("city_id", "time", F.struct(*measured).alias("version"))
+        .groupBy("city_id", "time")
+        .agg(F.count("*").alias("reports"), F.count_distinct("version").alias("versions"))
+    )
+    return instants.groupBy("city_id").agg(
+        F.count("*").alias("num_instants"),
+        F.count_if(F.col("reports") > F.col("versions")).alias("resent_instants"),
+        F.count_if(F.col("versions") > 1).alias("corrected_instants"),
+        F.sum(F.col("reports") - 1).alias("surplus_documents"),
+    )
+
+
 def file_contents(lines: DataFrame) -> DataFrame:
     """Per staged file: its documents, bad lines, distinct cities and first and last UTC time."""
     parsed, document, is_valid = parse_text(lines, "line_text")

@@ -12,13 +12,13 @@ from stagelake.jobs.log_tables import summarize_staged_logs
 from stagelake.jobs.promotion import promote_weather
 from stagelake.operators.stacking import labelled, stacked
 from stagelake.plans import logs, weather
-from stagelake.plans.trips import ride_distance_km
+from stagelake.plans.trips import resent_files, ride_distance_km
 from stagelake.queries.trips import STAR_TABLES
 from stagelake.queries.workspace import scratch_database, working_copy
 from stagelake.schemas import BIGINT, DOUBLE, WALL_CLOCK, columns
 from stagelake.sources.datasets import open_stage, open_stages, read_tables
 from stagelake.tables.database import Table
-from stagelake.tables.loading import OnError, copy_into, loaded_files
+from stagelake.tables.loading import OnError, copy_into, loaded_files, quarantine
 
 # The folder of the latest year, which is wanted before the rest of the history.
 LATEST_YEAR = "2019/"
@@ -30,6 +30,17 @@ def trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.table.read().drop("load_no")
 
 
+def resent_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After that load, which files repeated rides of other files."""
+    return resent_files(trips_load(spark, data_dir))
+
+
+def trip_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the trip load quarantined, each with its place and the reason."""
+    load = loads.load_trips(open_stage(spark, data_dir, "stage_trips"), scratch_database(spark))
+    return quarantine(load.table).drop("load_no")
+
+
 def flat_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged flat trips into their typed table and return it."""
     stage = open_stage(spark, data_dir, "stage_trips_flat")

@@ -15,6 +15,16 @@ _LOAD_NO = "if(starts_with(file_path, '2019/'), 1, 2)::BIGINT"
 
 TRIPS_LOAD = f"SELECT * FROM {STAGED_TRIPS}"
 
+RESENT_TRIP_FILES = f"""
+SELECT file_path, count(*) AS num_rows, count(*) FILTER (place > 1) AS resent_rows
+FROM (SELECT file_path, rank() OVER (PARTITION BY {TRIP_COLUMNS} ORDER BY file_path) AS place
+      FROM {STAGED_TRIPS})
+GROUP BY file_path"""
+
+TRIP_LOAD_QUARANTINE = f"""
+SELECT file_path, line_no, reason, column_name, field_text, line_text
+FROM {TRIP_LINES} WHERE reason IS NOT NULL"""
+
 FLAT_TRIPS_LOAD = f"SELECT * EXCLUDE (file_path) FROM {STAGED_FLAT_TRIPS}"
 
 RIDE_DISTANCES_LOAD = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagelake.plans import network
+from stagelake.plans import network, stations
 from stagelake.sources.datasets import read_table
 
 
@@ -42,3 +42,13 @@ def station_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_ride_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest typical riding time from the busiest station to every other."""
     return network.ride_times(read_table(spark, data_dir, "trips"))
+
+
+def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that start while their bike is still on its previous ride."""
+    return network.overlapping_rides(read_table(spark, data_dir, "trips"))
+
+
+def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and places that each station has had, and when each was in use."""
+    return stations.station_versions(read_table(spark, data_dir, "trips_flat"))

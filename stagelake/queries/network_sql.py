@@ -54,3 +54,18 @@ reach AS (
 SELECT station_id, b AS main_destination, min(other) AS neighbourhood_id,
        count(*) AS neighbourhood_size
 FROM reach LEFT JOIN links ON a = station_id GROUP BY ALL"""
+
+OVERLAPPING_RIDES = """
+SELECT *, lag(stoptime) OVER (
+    PARTITION BY bikeid ORDER BY starttime, stoptime, start_station_id, end_station_id) AS previous_stop
+FROM (SELECT DISTINCT bikeid, starttime, stoptime, start_station_id, end_station_id
+      FROM trips WHERE bikeid IS NOT NULL)
+QUALIFY starttime < previous_stop"""
+
+STATION_VERSIONS = """
+WITH sightings (station_id, station_name, station_latitude, station_longitude, seen) AS (
+    SELECT COLUMNS('^start_station'), starttime FROM trips_flat
+    UNION ALL SELECT COLUMNS('^end_station'), stoptime FROM trips_flat)
+SELECT * EXCLUDE (seen), count(*) AS sightings, min(seen) AS first_seen, max(seen) AS last_seen
+FROM sightings WHERE COLUMNS(*) IS NOT NULL AND station_latitude != 0 AND station_longitude != 0
+GROUP BY ALL"""

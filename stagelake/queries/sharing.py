@@ -40,6 +40,11 @@ def departures_as_accounts_see_them(spark: SparkSession, data_dir: str) -> DataF
     return visible.groupBy("acct", "start_station_name").agg(F.count("*").alias("num_trips"))
 
 
+def share_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how many shared rows still single out a ride despite the masking."""
+    return sharing.exposure(sharing.restrict(trips_enriched(spark, data_dir), _grants(spark, data_dir)))
+
+
 def trips_by_program_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rides of each program every account can see."""
     return sharing.visible_trips(trips_enriched(spark, data_dir), _grants(spark, data_dir))

@@ -15,6 +15,12 @@ DEPARTURES_AS_ACCOUNTS_SEE_THEM = f"""
 SELECT acct, start_station_name, count(*) AS num_trips
 FROM ({restricted(ENRICHED_TRIPS)}) GROUP BY ALL"""
 
+SHARE_EXPOSURE = f"""
+SELECT acct, count(*) AS num_rows, count(*) FILTER (alike = 1) AS lone_rows,
+       count(*) FILTER (alike < 5) AS uncrowded_rows
+FROM (SELECT acct, count(*) OVER (PARTITION BY shared) AS alike FROM ({restricted(ENRICHED_TRIPS)}) shared)
+GROUP BY acct"""
+
 TRIPS_BY_PROGRAM_ACCOUNT = f"""
 SELECT program_name, acct, count(*) AS num_trips FROM ({restricted(ENRICHED_TRIPS)}) GROUP BY ALL"""
 

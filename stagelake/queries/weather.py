@@ -49,6 +49,11 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.coverage_gaps(read_weather(spark, data_dir))
 
 
+def weather_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, how many observations the feed sent again or corrected later."""
+    return weather.repeated_reports(read_weather(spark, data_dir))
+
+
 def trips_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of every enriched trip with the weather of its start hour."""
     rows = trip_weather.trips_weather(trips_enriched(spark, data_dir), read_weather(spark, data_dir))

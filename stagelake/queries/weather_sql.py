@@ -74,6 +74,17 @@ SELECT city_id, min(seen) AS first_hour, max(seen) AS last_hour, count(*) AS obs
        first(gap_start ORDER BY missing DESC, seen) FILTER (missing > 0) AS longest_gap_start
 FROM gaps GROUP BY city_id"""
 
+WEATHER_CORRECTIONS = f"""
+WITH versions AS (
+    SELECT city_id, time, kelvin, wind_speed, conditions, count(*) AS copies
+    FROM {READINGS} WHERE city_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL),
+compared AS (SELECT *, count(*) OVER (PARTITION BY city_id, time) AS rivals FROM versions)
+SELECT city_id, count(DISTINCT time) AS num_instants,
+       count(DISTINCT time) FILTER (copies > 1) AS resent_instants,
+       count(DISTINCT time) FILTER (rivals > 1) AS corrected_instants,
+       (sum(copies) - num_instants)::BIGINT AS surplus_documents
+FROM compared GROUP BY city_id"""
+
 TRIPS_BY_CONDITION = conditions_report("trips_flat")
 
 HOURLY_CONDITIONS_AND_TRIPS = f"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagelake.functions.casts import spelled_as, sql_string, text_as
+from stagelake.functions.casts import sql_string, text_as
 from stagelake.operators.documents import parse_text
 
 ROW, BAD, EMPTY = "row", "bad", "empty"

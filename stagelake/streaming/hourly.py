@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stagelake.functions.times import hour_start
 from stagelake.functions.units import kelvin_to_celsius
-from stagelake.operators.execution import cached
+from stagelake.operators.execution import cached, setting
 from stagelake.plans.trips import hourly_stats, with_stations
 from stagelake.plans.weather import local_readings
 from stagelake.schemas import TRIPS
@@ -17,6 +17,10 @@ from stagelake.streaming.runner import stream_folder, stream_into
 from stagelake.tables.database import Table, TableState
 from stagelake.tables.partitions import Partitions
 
+# A stream keeps the shuffle width that it first started with, and saves a state file per partition
+# and batch. A few thousand hours need nothing like the width that a cluster uses for trips.
+STATE_PARTITIONS = 4
+
 
 def stream_hourly_stats(
     trips_folder: str, stations: DataFrame, table: Table, interval: str | None = None
@@ -61,4 +65,5 @@ def _upsert_hours(
         with cached(changed):
             return years.upsert(state, changed.where(is_shown), ["start_hour"])
 
-    return stream_into(table.declare(hours.schema), hours, upsert, interval, output_mode="update")
+    with setting(table.database.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return stream_into(table.declare(hours.schema), hours, upsert, interval, output_mode="update")

@@ -10,7 +10,7 @@ from stagelake.functions.json_values import Json
 from stagelake.functions.units import kelvin_to_celsius
 from stagelake.jobs.loads import TRIP_FILES, WEATHER_FILES
 from stagelake.jobs.views import LOG_TABLE_SUFFIX
-from stagelake.operators.joins import without_keys
+from stagelake.operators.joins import with_keys, without_keys
 from stagelake.operators.numbering import with_line_numbers, with_positions
 from stagelake.plans.logs import line_headers
 from stagelake.plans.weather import local_time
@@ -56,7 +56,9 @@ def stream_distinct_trips(stage: Stage, table: Table, interval: str | None = Non
     def append_new(state: TableState, lines: DataFrame) -> TableState:
         landing = land(table, state, with_positions(lines), TRIP_FILES, OnError.CONTINUE)
         rides = landing.records().select(*TRIPS.fieldNames())
-        known = months.read(state, months.keys_of(rides))
+        # The start times of a small batch are broadcast, so the stored months need no shuffle.
+        start_times = rides.select("starttime").distinct()
+        known = with_keys(months.read(state, months.keys_of(rides)), start_times)
         return months.append(landing.noted_in(state), without_keys(rides.distinct(), known))
 
     return stream_into(table.declare(TRIPS), stage.stream_lines(), append_new, interval)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from stagelake.operators.timelines import activity_spans, merge_spans
 from stagelake.plans.logs import activity
 from stagelake.schemas import BIGINT, LOG_RECORDS, STRING, WALL_CLOCK, columns
 from stagelake.sources.scratch import materialize
-from stagelake.sources.storage import read_parquet
 from stagelake.streaming.runner import stream_folder, stream_into
 from stagelake.tables.database import Table, TableState
 from stagelake.tables.partitions import Partitions
@@ -40,15 +40,25 @@ def stream_activity_sessions(
     def merge(state: TableState, records: DataFrame) -> TableState:
         events = activity(spread(records)).withColumn("num_records", F.lit(1))
         spans = materialize(activity_spans(events, USER, "ts", pause, COUNTS), "spans")
-        reach = spans.groupBy(F.col("user_name").alias("active_user")).agg(
-            (F.min("start_time") - F.lit(pause)).alias("since"),
-            (F.max("end_time") + F.lit(pause)).alias("until"),
-        )
-        in_reach = F.expr("user_name = active_user AND end_time >= since AND start_time <= until")
-        nearby = read_parquet(spark, state.schema, state.folders).join(reach, in_reach, "left_semi")
-        touched = weeks.keys_of(spans.unionByName(nearby))
+        touched = _touched_weeks(weeks, state, spans, pause)
         sessions = merge_spans(weeks.read(state, touched).unionByName(spans), USER, pause, COUNTS)
         return weeks.replace(state, touched, sessions)
 
     stream = stream_folder(spark, records_folder, LOG_RECORDS)
     return stream_into(table.declare(ACTIVITY_SESSIONS), stream, merge, interval)
+
+
+def _touched_weeks(weeks: Partitions, state: TableState, spans: DataFrame, pause: timedelta) -> set[int]:
+    """The weeks of new spans, and those in which a session ends that one of them may join."""
+    own = weeks.keys_of(spans)
+    if not own:
+        return own
+    in_question = range(min(own) - pause // timedelta(weeks=1) - 1, sys.maxsize)
+    if weeks.folders(state, in_question) == weeks.folders(state, own):
+        return own
+    reach = spans.groupBy(F.col("user_name").alias("active_user")).agg(
+        (F.min("start_time") - F.lit(pause)).alias("since"),
+        (F.max("end_time") + F.lit(pause)).alias("until"),
+    )
+    in_reach = F.expr("user_name = active_user AND end_time >= since AND start_time <= until")
+    return own | weeks.keys_of(weeks.read(state, in_question).join(reach, in_reach, "left_semi"))

@@ -9,6 +9,7 @@ and clone, swap, drop, undrop and restore cost the same at any table size.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
@@ -55,6 +56,14 @@ class TableState:
         """The table's columns."""
         return StructType.fromJson(self.columns)
 
+    def folders_by_partition(self) -> dict[str, list[str]]:
+        """The folders by their partition label, such as ``month=201909``; it is empty for the others."""
+        groups = defaultdict(list)
+        for folder in self.folders:
+            name = folder.rpartition("/")[2]
+            groups[name if "=" in name else ""].append(folder)
+        return groups
+
     def with_folders(self, added: Sequence[str], without: Sequence[str] = ()) -> TableState:
         """This state with more folders, and possibly without some that it had."""
         gone = set(without)
@@ -250,8 +259,14 @@ class Table:
         )
 
     def compact(self) -> str:
-        """Rewrite the many small folders of frequent appends as one with files of even size."""
-        return self.rewrite(f"compact table {self.name}", lambda rows: rows.hint("rebalance"))
+        """Rewrite the many small folders of frequent appends as one, or as one per partition."""
+        old = new = self.state()
+        for label, folders in old.folders_by_partition().items():
+            if len(folders) > 1:
+                merged = f"{self.new_folder()}/{label}".rstrip("/")
+                read_parquet(self.database.spark, old.schema, folders).hint("rebalance").write.parquet(merged)
+                new = new.with_folders([merged], without=folders)
+        return self.commit(f"compact table {self.name}", old, new)
 
     def truncate(self) -> str:
         """Remove all rows and forget which files were loaded; the columns stay."""

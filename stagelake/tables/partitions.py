@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,16 +30,16 @@ class Partitions:
         """The partitions that rows belong to."""
         return {key for (key,) in rows.select(self._key()).distinct().collect()}
 
-    def folders(self, state: TableState, keys: Collection[int]) -> list[str]:
+    def folders(self, state: TableState, keys: Container[int]) -> list[str]:
         """The folders that may hold rows of these partitions."""
-        labels = [folder.rpartition("/")[2].partition("=") for folder in state.folders]
-        return [
-            folder
-            for folder, (name, _, value) in zip(state.folders, labels)
-            if name != self.name or int(value) in keys
-        ]
-
-    def read(self, state: TableState, keys: Collection[int]) -> DataFrame:
+        found = []
+        for label, folders in state.folders_by_partition().items():
+            name, _, value = label.partition("=")
+            if name != self.name or int(value) in keys:
+                found += folders
+        return found
+
+    def read(self, state: TableState, keys: Container[int]) -> DataFrame:
         """At least the rows of these partitions."""
         return read_parquet(self.table.database.spark, state.schema, self.folders(state, keys))
 
@@ -47,7 +47,7 @@ class Partitions:
         """The state after adding rows."""
         return state.with_folders(self._store(conform(rows, state.schema)))
 
-    def replace(self, state: TableState, keys: Collection[int], rows: DataFrame) -> TableState:
+    def replace(self, state: TableState, keys: Container[int], rows: DataFrame) -> TableState:
         """The state after putting rows in the place of all that :meth:`read` gives for the keys."""
         written = self._store(conform(rows, state.schema))
         return state.with_folders(written, without=self.folders(state, keys))

@@ -7,8 +7,7 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
@@ -61,16 +60,6 @@ def write_stage(spark: SparkSession, root: Path, files: Mapping[str, list[str] |
     return Stage(spark, str(root))
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
-
-
 def run_sql(sql: str, folder: str) -> tuple[dict[str, str], list[tuple]]:
     """The column types and the rows that DuckDB finds over a data folder."""
     with duckdb.connect() as connection:

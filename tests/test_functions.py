@@ -13,7 +13,8 @@ from stagelake.functions.geo import haversine_km
 from stagelake.functions.sql import register_sql_functions
 from stagelake.functions.text import occurrences, redacted
 from stagelake.operators.documents import mentioning, open_documents
-from tests.helpers import at, bag, frame, setting
+from stagelake.operators.execution import setting
+from tests.helpers import at, bag, frame
 
 
 def evaluate(spark, schema, rows, *columns):

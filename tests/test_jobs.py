@@ -132,7 +132,9 @@ def test_each_extract_holds_only_what_its_account_may_see(spark, tmp_path, star)
         return publish_extracts(star.table("trips"), *lookups, weather, entitlements, share)
 
     report = publish(ENTITLEMENTS)
-    assert bag(report) == bag([("Annual", "PUB", 2), ("Day", "PUB", 1), ("Annual", "A1", 2), ("Day", "B1", 1)])
+    assert bag(report) == bag(
+        [("Annual", "PUB", 2), ("Day", "PUB", 1), ("Annual", "A1", 2), ("Day", "B1", 1)]
+    )
     release = Path(current_extracts(spark, share).location.removeprefix("file:"))
     for account in ("PUB", "A1", "B1"):
         rows = ds.dataset(release / f"account={account}").to_table().to_pylist()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from stagelake.operators.execution import setting
 from stagelake.schemas import BIGINT, STRING, columns, with_lineage
 from stagelake.sources.formats import CsvFormat, JsonFormat
 from stagelake.sources.journal import ConcurrentWriteError
 from stagelake.tables import loading, recovery
 from stagelake.tables.database import Database
 from stagelake.tables.loading import LoadError, OnError, copy_into, loaded_files, quarantine
-from tests.helpers import bag, setting, write_stage
+from tests.helpers import bag, write_stage
 
 NUMBERS = CsvFormat(columns(n=BIGINT))
 FILES = {"a/1 x.csv": ["1", "", "1"], "b/2.csv.gz": ["2"], "b/3.csv": ["3", "", "three"]}

@@ -14,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagelake.operators import differences, graphs, joins, ranking, timelines
+from stagelake.operators.execution import setting
 from stagelake.operators.numbering import with_sequence, with_storage_place
 from stagelake.operators.profiling import profile_paths
 from stagelake.sources.scratch import materialize
-from tests.helpers import at, bag, frame, setting
+from tests.helpers import at, bag, frame
 
 START, MINUTE = at("2019-03-09 22:00"), timedelta(minutes=1)
 KEYS = ["hot"] * 4 + ["a", "b", None]

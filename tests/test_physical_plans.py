@@ -8,10 +8,11 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from stagelake.operators.execution import setting
 from stagelake.plans import logs as log_plans
 from stagelake.queries import history, logs, network, rides, sharing, trips, weather
 from stagelake.sources.datasets import read_table
-from tests.helpers import assert_same_rows, data_dir, setting
+from tests.helpers import assert_same_rows, data_dir
 
 
 def plan_of(result) -> str:

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from stagelake.jobs import exports
+from stagelake.operators.execution import setting
 from stagelake.schemas import BIGINT, FLAT_TRIPS, LOG_RECORDS, PACKED_STAGE, columns
 from stagelake.sources.exports import set_aside_rows
 from stagelake.sources.formats import CsvFormat
@@ -18,7 +19,7 @@ from stagelake.sources.packed import unpack_stage
 from stagelake.sources.scratch import shared_folder
 from stagelake.sources.stage import Stage
 from stagelake.sources.validation import validate
-from tests.helpers import at, bag, frame, setting, write_stage
+from tests.helpers import at, bag, frame, write_stage
 
 NUMBERS = CsvFormat(columns(n=BIGINT))
 FILES = {"2019/a b+%20.csv": ["1"], "2019/x=1/{c}.csv.gz": ["2", ""], "2019_resent/é*.txt": ["3"]}

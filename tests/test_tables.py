@@ -146,6 +146,15 @@ def test_a_partitioned_upsert_rewrites_only_what_it_touches(spark, table):
     assert kept.endswith("parity=1")
 
 
+def test_compaction_keeps_partitions_apart(spark, table):
+    parity, rows = Partitions(table, "parity", F.col("k") % 2), frame(spark, SCHEMA, ROWS)
+    table.truncate()
+    table.commit("insert", table.state(), parity.append(parity.append(table.state(), rows), rows))
+    table.compact()
+    assert len(table.state().folders) == 3
+    assert bag(parity.read(table.state(), {0})) == {(2, "b"): 2}
+
+
 def test_a_summary_merges_appends_and_is_rebuilt_after_a_delete(spark, table):
     summarized = []
 
