@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from stagelake.jobs import exports, loads, log_tables, promotion, reporting, sharing, upkeep, views
 from stagelake.models import demand, duration, rider_type, slow_jobs, station_usage
 from stagelake.models.backtests import Backtest
-from stagelake.queries.catalog import run_query
+from stagelake.queries.catalog import UnknownQueryError, run_query
 from stagelake.session import build_session
+from stagelake.sources.journal import ConcurrentWriteError
 from stagelake.sources.packed import unpack_stage
 from stagelake.sources.stage import Stage
 from stagelake.streaming import feeds, hourly, sessions
 from stagelake.streaming import loads as streaming_loads
 from stagelake.tables import loading, recovery
-from stagelake.tables.database import Database, Table
+from stagelake.tables.database import Database, Table, UnknownStatementError, UnknownTableError
 
 COMMANDS: dict[str, Callable[..., Any]] = {
     "query": run_query,
@@ -75,6 +76,15 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "find-slow-jobs": slow_jobs.find_slow_jobs,
 }
 
+EXPECTED_ERRORS = (
+    ConcurrentWriteError,
+    FileNotFoundError,
+    loading.LoadError,
+    UnknownQueryError,
+    UnknownStatementError,
+    UnknownTableError,
+)
+
 ARGUMENT_HELP = {
     Stage: "folder of staged files",
     Database: "folder of a database",
@@ -91,8 +101,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stagelake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"stagelake {options.command}")
     job = COMMANDS[options.command]
-    values = [_open(spark, kind, getattr(options, p.name)) for p, kind in _parameters(job)]
-    _deliver(job(*values), options)
+    try:
+        values = [_open(spark, kind, getattr(options, p.name)) for p, kind in _parameters(job)]
+        _deliver(job(*values), options)
+    except EXPECTED_ERRORS as error:
+        raise SystemExit(f"stagelake {options.command}: {error}") from None
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -7,6 +7,7 @@ result is proved, never for a fixed number of steps.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,38 +36,50 @@ def page_rank(
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share", "out_weight AS own")
     links = materialize(shares.unionByName(loops, allowMissingColumns=True), "links")
 
-    state = links.where(F.isnotnull("own")).selectExpr("source AS node", "1D AS mass")
-    scale = 1 / (1 - damping)
+    state = links.where(F.isnotnull("own")).selectExpr("source AS node", f"{1 / (1 - damping)}D AS mass0")
     while True:
-        state = state.withColumn("mass", F.col("mass") * scale)
-        for _ in range(steps_per_write):
-            state = _pass_mass(state, links)
-        state = materialize(state, "ranks")
-        count, total, passed_on, moved = state.agg(
-            F.count("*"),
-            F.sum("mass"),
-            F.sum(F.when(F.col("out_weight") > 0, F.col("mass") * damping)),
-            F.max(F.abs(F.col("mass") - F.col("previous"))),
-        ).first()
-        if count == 0 or moved <= tolerance / (2 + tolerance):
-            return state.select("node", (F.col("mass") / total).alias("score"), "out_weight")
-        # At the solution, all mass that is not passed on adds up to the number of nodes.
-        scale = count / (total - passed_on)
-
-
-def _pass_mass(state: DataFrame, links: DataFrame) -> DataFrame:
+        for step in range(steps_per_write):
+            state = _pass_mass(state, links, step)
+        state, total, moved = _extrapolate(materialize(state, "ranks"), steps_per_write)
+        if moved <= tolerance / (2 + tolerance):
+            return state.select("node", (F.col("mass0") / total).alias("score"), "out_weight")
+        state = state.drop("out_weight")
+
+
+def _pass_mass(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """Add the next mass to a state that has ``mass0`` to ``mass<step>``."""
+    earlier = [F.expr(f"max(mass{n}) FILTER (WHERE own IS NOT NULL) AS mass{n}") for n in range(step + 1)]
+    passed_in = F.expr(f"1 + sum(mass{step} * share) AS mass{step + 1}")
     return (
-        state.selectExpr("node AS source", "mass")
+        state.withColumnRenamed("node", "source")
         .join(links, "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.expr("1 + sum(mass * share) AS mass"),
-            F.expr("max(mass) FILTER (WHERE own IS NOT NULL) AS previous"),
-            F.expr("max(own) AS out_weight"),
-        )
+        .groupBy(F.expr("target AS node"))
+        .agg(*earlier, passed_in, F.expr("max(own) AS out_weight"))
     )
 
 
+def _extrapolate(masses: DataFrame, steps: int) -> tuple[DataFrame, float, float]:
+    """Blend successive masses into a better ``mass0``; also return its total and its largest move.
+
+    The blend is the one whose moves cancel best (reduced rank extrapolation), which saves about half
+    of the steps. It is used only if it moves less than the last step did, so it cannot diverge.
+    """
+    moves = [f"(mass{n + 1} - mass{n})" for n in range(steps)]
+    products = masses.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a in moves for b in moves)).first()
+    gram = np.reshape(products, (steps, steps))
+    blend = np.linalg.solve(gram + np.diag(np.diag(gram) * 1e-12 + 1e-24), np.ones(steps))
+
+    candidates, measures = [], []
+    for weights in (np.eye(steps)[-1], blend / blend.sum()):
+        mass = " + ".join(f"{weight}D * mass{n + 1}" for n, weight in enumerate(weights))
+        move = " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, moves))
+        candidates.append(masses.selectExpr("node", f"{mass} AS mass0", "out_weight"))
+        measures.append(f"array(sum(abs({move})), sum({mass}), max(abs({move})))")
+    measured = masses.selectExpr(*measures).first()
+    (_, total, moved), best = min(zip(measured, candidates), key=lambda pair: pair[0][0] or 0)
+    return best, total or 1.0, moved or 0.0
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_write: int = 5) -> DataFrame:
     """The least ``cost`` from any of the ``origins`` to each ``node`` that can be reached.
 

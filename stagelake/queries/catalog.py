@@ -23,9 +23,11 @@ from stagelake.queries import (
     weather,
 )
 
-MODULES = (
-    changes, cities, history, loads, logs, models, network, rides, sharing, stages, trips, weather
-)
+MODULES = (changes, cities, history, loads, logs, models, network, rides, sharing, stages, trips, weather)
+
+
+class UnknownQueryError(LookupError):
+    """No ready-made query has this name."""
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -43,5 +45,5 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     known = all_queries()
     if name not in known:
         similar = difflib.get_close_matches(name, known) or sorted(known)
-        raise LookupError(f"there is no query {name}; there are: {', '.join(similar)}")
+        raise UnknownQueryError(f"there is no query {name}; there are: {', '.join(similar)}")
     return known[name](spark, data_dir)

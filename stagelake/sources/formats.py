@@ -25,6 +25,8 @@ from stagelake.operators.documents import parse_text
 
 ROW, BAD, EMPTY = "row", "bad", "empty"
 ERROR_COLUMNS = ("reason", "column_name", "field_text")
+# Parsing and loading keep these beside a record's own columns.
+RESERVED_COLUMNS = {"file_path", "split_start", "position", "line_text", "load_no", "outcome", *ERROR_COLUMNS}
 
 
 class FileFormat(Protocol):
@@ -67,6 +69,8 @@ class CsvFormat:
         marks = (self.delimiter, self.quote, self.escape)
         if any(len(mark) != 1 or mark.isalnum() for mark in marks) or len(set(marks)) != 3:
             raise ValueError("delimiter, quote and escape must be three different symbols")
+        if taken := RESERVED_COLUMNS.intersection(self.record_columns):
+            raise ValueError(f"these column names are reserved: {', '.join(sorted(taken))}")
 
     @property
     def record_columns(self) -> list[str]:
@@ -83,6 +87,7 @@ class CsvFormat:
             unfit_cases.append(f"WHEN `{field.name}` IS NULL AND {is_given} THEN {place}")
         miscounted = f"{self.exact_field_count} AND array_size(_fields) != {len(texts)}"
         reason = f"""CASE WHEN line_text = '' THEN NULL
+                          WHEN NOT is_valid_utf8(line_text) THEN 'invalid_utf8'
                           WHEN _fields IS NULL THEN 'malformed'
                           WHEN {miscounted} THEN 'field_count'
                           WHEN _unfit IS NOT NULL THEN 'unfit_value' END"""

@@ -8,6 +8,7 @@ and clone, swap, drop, undrop and restore cost the same at any table size.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -19,11 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagelake.operators.joins import without_keys
+from stagelake.operators.joins import with_keys, without_keys
 from stagelake.schemas import STATEMENT_HISTORY
 from stagelake.sources.journal import ConcurrentWriteError, Journal
 from stagelake.sources.storage import Folder, empty_frame, literal_glob, read_parquet
 
+RowsToRows = Callable[[DataFrame], DataFrame]
+
+# A data folder's path from its random name on, which is spelled alike in paths and in URIs.
+FOLDER_ENDING = r"^.*/([0-9a-f]{32}(?:/[^/]+)*)"
+
 
 class UnknownTableError(LookupError):
     """The table does not exist, or did not exist at the time asked for."""
@@ -239,22 +245,29 @@ class Table:
             for name, value in assignments.items()
         }
         text = f"update {self.name} set {', '.join(assignments)}"
-        return self.rewrite(text, lambda rows: rows.withColumns(values))
+        return self._rewrite(text, lambda rows: rows.where(condition), lambda rows: rows.withColumns(values))
 
     def delete(self, where: Column) -> str:
         """Remove the rows where a condition is true; where it is null they stay."""
-        stays = ~where.eqNullSafe(True)
-        return self.rewrite(f"delete from {self.name}", lambda rows: rows.where(stays))
+        return self._rewrite(
+            f"delete from {self.name}",
+            lambda rows: rows.where(where),
+            lambda rows: rows.where(~where.eqNullSafe(True)),
+        )
 
     def delete_matching(self, keys: DataFrame) -> str:
         """Remove the rows whose key occurs in ``keys``. As with SQL's ``IN``, null keys stay."""
-        text = f"delete from {self.name} by {', '.join(keys.columns)}"
-        return self.rewrite(text, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+        return self._rewrite(
+            f"delete from {self.name} by {', '.join(keys.columns)}",
+            lambda rows: rows.join(keys, keys.columns, "left_semi"),
+            lambda rows: rows.join(keys, keys.columns, "left_anti"),
+        )
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> str:
         """Put rows in the place of all stored rows with the same keys, and add the others."""
-        return self.rewrite(
+        return self._rewrite(
             f"merge into {self.name}",
+            lambda stored: with_keys(stored, rows.select(*keys)),
             lambda stored: without_keys(stored, rows.select(*keys)).unionByName(rows),
         )
 
@@ -302,13 +315,6 @@ class Table:
             based_on={self.name: mine, other_name: theirs},
         )
 
-    def rewrite(self, text: str, change: Callable[[DataFrame], DataFrame]) -> str:
-        """Log a statement that replaces the rows by a function of them."""
-        old = self.state()
-        rows = change(read_parquet(self.database.spark, old.schema, old.folders))
-        folder = self.store(conform(rows, old.schema))
-        return self.commit(text, old, old.with_folders([folder], without=old.folders))
-
     def store(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which no reader sees until a state that lists it is logged."""
         folder = self.new_folder()
@@ -323,6 +329,23 @@ class Table:
         """Log a statement that takes the table from one state to the next."""
         return self.database.commit(text, {self.name: new}, based_on={self.name: old})
 
+    def _rewrite(self, text: str, affected: RowsToRows, change: RowsToRows) -> str:
+        """Log a statement that applies a change to those folders that hold affected rows."""
+        old = self.state()
+        folders = self._folders_with(old, affected)
+        rows = change(read_parquet(self.database.spark, old.schema, folders))
+        written = self.store(conform(rows, old.schema))
+        return self.commit(text, old, old.with_folders([written], without=folders))
+
+    def _folders_with(self, state: TableState, affected: RowsToRows) -> list[str]:
+        """Find them in a scan of only the columns that the condition needs."""
+        if len(state.folders) < 2:
+            return state.folders
+        rows = read_parquet(self.database.spark, state.schema, state.folders)
+        ending = F.regexp_extract("_metadata.file_path", f"{FOLDER_ENDING}/[^/]+$", 1).alias("_ending")
+        found = {row[0] for row in affected(rows.select("*", ending)).select("_ending").distinct().collect()}
+        return [folder for folder in state.folders if re.match(FOLDER_ENDING, folder)[1] in found]
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick a schema's columns by name and cast those that have another type."""

@@ -30,5 +30,5 @@ def test_load_truncate_restore_and_query(spark, tmp_path, capsys):
 def test_queries_are_found_by_name(spark, odd_data, capsys):
     main(["query", "trips_by_weekday", odd_data])
     assert "Sun" in capsys.readouterr().out
-    with pytest.raises(LookupError, match="trips_by_weekday"):
+    with pytest.raises(SystemExit, match="trips_by_weekday"):
         main(["query", "trips_by_weekdy", odd_data])

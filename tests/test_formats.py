@@ -78,6 +78,8 @@ def test_other_dialects(spark):
     )
     with pytest.raises(ValueError):
         CsvFormat(MIXED, delimiter='"')
+    with pytest.raises(ValueError, match="position"):
+        CsvFormat(columns(position=BIGINT))
 
 
 ROWS = st.tuples(
@@ -116,7 +118,8 @@ def test_an_outer_array_gives_one_record_per_element(spark):
     )
 
 
-def test_invalid_utf8_makes_a_json_line_bad(spark, tmp_path):
-    stage = write_stage(spark, tmp_path, {"a.json": b'{"a":"\xff"}\n{"a":"\xc3\xa9"}\n'})
-    parsed = JsonFormat().parse(stage.lines())
+@pytest.mark.parametrize("file_format", [JsonFormat(), CsvFormat(THREE_TEXTS)])
+def test_invalid_utf8_makes_a_line_bad(spark, tmp_path, file_format):
+    stage = write_stage(spark, tmp_path, {"a.txt": b'"\xff"\n"\xc3\xa9"\n'})
+    parsed = file_format.parse(stage.lines())
     assert bag(parsed, "outcome", "reason") == bag([("bad", "invalid_utf8"), ("row", None)])

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from pathlib import Path
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import functions as F
 
 from stagelake import schemas
+from stagelake.functions.json_values import Json
 from stagelake.jobs import loads, log_tables, reporting, upkeep, views
 from stagelake.jobs.promotion import promote_weather
 from stagelake.jobs.sharing import current_extracts, publish_extracts
+from stagelake.operators.documents import open_documents
+from stagelake.plans import logs
+from stagelake.sources.datasets import read_table
 from stagelake.tables.database import Database
 from stagelake.tables.derived import Summary
 from stagelake.tables.loading import quarantine
@@ -60,6 +66,32 @@ def test_the_conditions_report_loads_no_file_twice(spark, tmp_path, database):
     assert quarantine(climate.table("weather")).count() == 1
 
 
+@pytest.mark.parametrize(
+    "documents",
+    [
+        ['{"id":1,"ID":2,"Id":{"a":1,"A":null}}', '{"id":1,"ID":3}'],
+        ['{"id":1,"":0,"a.b":{},"a b,;{}()=":[],"value":1,"typed_value":2,"metadata":null}'],
+        ['{"id":1,"n":1.5}', '{"id":1,"n":12345678901234567890123456789012345678}', '{"id":1,"n":1e-7}'],
+        ['{"id":1,"x":[1,"a",{"b":[null]}]}', '{"id":"1","x":{"b":true}}', '{"id":1.9,"x":"\\u0000"}'],
+    ],
+)
+def test_loaded_documents_are_kept_whole_and_can_be_queried_by_path(spark, tmp_path, database, documents):
+    stage = write_stage(spark, tmp_path / "stage", {"a.json": documents * 20})
+    stored = loads.load_weather(stage, database).table.read()
+    assert [json.loads(row[0]) for row in stored.select(F.to_json("v")).collect()] == [
+        json.loads(document) for document in documents * 20
+    ]
+    assert bag(stored.select(Json("v").integer("id"))) == {(1,): 20 * len(documents)}
+
+
+@pytest.mark.parametrize("plan", [logs.query_facts, logs.activity, logs.miscounted_jobs])
+def test_logs_read_alike_as_text_and_as_stored_variants(spark, odd_data, database, plan):
+    texts = read_table(spark, odd_data, "log_records")
+    valid, document = open_documents(texts, "log_json")
+    database.table("parsed").replace(valid.select("id_json", document.variant().alias("log_json")))
+    assert bag(plan(database.read("parsed"))) == bag(plan(texts))
+
+
 def test_promotion_adds_only_new_weather_and_leaves_production_complete(spark, tmp_path, star):
     for name, kelvin in (("a.json", 283.15), ("b.json", 293.15)):
         lines = [observation("2019-06-01 16:30:00", temp=kelvin), "{"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagelake.operators.execution import setting
 from stagelake.schemas import BIGINT, STRING, columns, with_lineage
@@ -38,6 +39,14 @@ def test_overlapping_loads_take_each_file_once(spark, tmp_path, stage, table):
     assert bag(quarantine(table)) == {(2, "b/3.csv", 3, "unfit_value", "n", "three", "three"): 1}
 
 
+def test_deleted_rows_are_not_loaded_again(stage, table):
+    for prefix in ("a/", "b/2"):
+        copy_into(table, stage, NUMBERS, prefix=prefix)
+    table.delete(F.col("n") == 1)
+    copy_into(table, stage, NUMBERS, on_error=OnError.CONTINUE)
+    assert bag(table.read(), "n") == bag([(2,), (3,)])
+
+
 def test_a_strict_load_fails_as_a_whole_and_says_where(stage, table):
     with pytest.raises(LoadError, match="b/3.csv, line 3: unfit_value in column n"):
         copy_into(table, stage, NUMBERS)

@@ -51,6 +51,17 @@ def test_a_delete_keeps_rows_whose_condition_is_null(table):
     assert bag(table.read()) == bag(ROWS[3:])
 
 
+def test_statements_leave_folders_without_affected_rows_alone(spark, table):
+    (untouched,) = table.state().folders
+    table.insert(frame(spark, SCHEMA, [(7, "x"), (8, "y"), (9, "z")]))
+    table.delete(F.col("k") == 7)
+    table.delete_matching(frame(spark, "k bigint", [(8,), (None,)]))
+    table.update({"text": F.lit("changed")}, where=F.col("k") == 9)
+    table.upsert(frame(spark, SCHEMA, [(10, "new")]), ["k"])
+    assert bag(table.read()) == bag([*ROWS, (9, "changed"), (10, "new")])
+    assert untouched in table.state().folders
+
+
 def test_an_upsert_replaces_all_rows_of_a_key_also_the_null_key(spark, table):
     table.upsert(frame(spark, SCHEMA, [(1, "x"), (None, "y"), (4, "z")]), ["k"])
     assert bag(table.read()) == bag([(1, "x"), (2, "b"), (None, "y"), (3, None), (4, "z")])
