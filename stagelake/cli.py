@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stagelake.jobs import exports, loads, log_tables, promotion, reporting, sharing, upkeep, views
 from stagelake.models import demand, duration, rider_type, slow_jobs, station_usage
 from stagelake.models.backtests import Backtest
-from stagelake.queries.catalog import UnknownQueryError, run_query
+from stagelake.queries.catalog import UnknownQueryError, describe_queries, run_query
 from stagelake.session import build_session
 from stagelake.sources.journal import ConcurrentWriteError
 from stagelake.sources.packed import unpack_stage
@@ -26,6 +26,7 @@ from stagelake.tables import loading, recovery
 from stagelake.tables.database import Database, Table, UnknownStatementError, UnknownTableError
 
 COMMANDS: dict[str, Callable[..., Any]] = {
+    "list-queries": describe_queries,
     "query": run_query,
     "sql": views.run_sql,
     "unpack-stage": unpack_stage,
@@ -99,10 +100,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stagelake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"stagelake {options.command}")
     job = COMMANDS[options.command]
     try:
-        values = [_open(spark, kind, getattr(options, p.name)) for p, kind in _parameters(job)]
+        values = [_open(kind, getattr(options, p.name)) for p, kind in _parameters(job)]
         _deliver(job(*values), options)
     except EXPECTED_ERRORS as error:
         raise SystemExit(f"stagelake {options.command}: {error}") from None
@@ -128,7 +128,7 @@ def _parameters(job: Callable[..., Any]) -> list[tuple[inspect.Parameter, Any]]:
     """A job's parameters with their types. A method's ``self`` goes by the name of its class."""
     kinds = typing.get_type_hints(job)
     parameters = list(inspect.signature(job).parameters.values())
-    if parameters[0].name == "self":
+    if parameters and parameters[0].name == "self":
         owner = job.__globals__[job.__qualname__.partition(".")[0]]
         parameters[0] = parameters[0].replace(name=owner.__name__.lower())
         kinds[parameters[0].name] = owner
@@ -148,7 +148,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def _open(spark: SparkSession, kind: Any, value: Any) -> Any:
+def _open(kind: Any, value: Any) -> Any:
+    spark = SparkSession.getActiveSession() or build_session()
     if kind is SparkSession:
         return spark
     if kind in (Stage, Database):
@@ -159,7 +160,7 @@ def _open(spark: SparkSession, kind: Any, value: Any) -> Any:
             raise SystemExit(f"name a table as DATABASE#TABLE, not as {value}")
         return Database(spark, location).table(name)
     if kind is DataFrame:
-        return _open(spark, Table, value).read() if "#" in value else spark.read.parquet(value)
+        return _open(Table, value).read() if "#" in value else spark.read.parquet(value)
     return value
 
 

@@ -1,4 +1,4 @@
-"""First rows overall and per group, and exact medians."""
+"""Total orders, first rows overall and per group, and exact medians."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 SALTS = 256
 
 
+def sorted_evenly(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort all rows. Unlike with a plain sort, a large group of ties is spread over several tasks."""
+    return frame.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first rows of an order, behind their ``position`` from 1. Only these few are numbered."""
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")

@@ -40,6 +40,19 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def describe_queries() -> str:
+    """List the ready-made queries by subject, each with what it answers."""
+    lines = []
+    for module in MODULES:
+        lines.append(f"\n{module.__doc__}")
+        lines += [
+            f"  {name}: {inspect.getdoc(query)}"
+            for name, query in all_queries().items()
+            if query.__module__ == module.__name__
+        ]
+    return "\n".join(lines)
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     known = all_queries()

@@ -55,20 +55,20 @@ def trips_after_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_before_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After that delete, read the table as it was before the statement."""
+    """Delete the trips of unnamed programs, then read the table as it was before that statement."""
     trips, delete_id = _after_delete(spark, data_dir)
     return trips.read(before=delete_id)
 
 
 def restored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After that delete and an insert, set the table back to before both."""
+    """Delete unnamed programs' trips, insert the added trips, and set the table back to before both."""
     trips, _, _ = _after_delete_and_insert(spark, data_dir)
     recovery.restore(trips, before=recovery.last_delete(trips.database))
     return trips.read()
 
 
 def deleted_trips_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides per program in the enriched view after the delete, and after swapping it undone."""
+    """Rides per program after deleting unnamed programs' trips, and after swapping the old table in."""
     database = working_copy(spark, data_dir, *STAR_TABLES, name="restored")
     trips, view = database.table("trips"), database.sql_name("trips_enriched")
     publish_enriched_trips(database)
@@ -79,19 +79,19 @@ def deleted_trips_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deleted_trips_recover(spark: SparkSession, data_dir: str, keep_copies: bool = False) -> DataFrame:
-    """Put the deleted trips back, each distinct row once, and keep the trips inserted since."""
+    """Put deleted trips back, each distinct row once, and keep the trips inserted since."""
     trips, _, _ = _after_delete_and_insert(spark, data_dir)
     recovery.recover_rows(trips, recovery.last_delete(trips.database), keep_copies)
     return trips.read()
 
 
 def recovered_trip_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same recovery, but bringing each row back to as many copies as it had."""
+    """Put deleted trips back with as many copies as they had, and keep the trips inserted since."""
     return deleted_trips_recover(spark, data_dir, keep_copies=True)
 
 
 def snapshot_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the delete and the insert, the row count just before it beside the current one."""
+    """For a delete and an insert, the trip count just before the statement beside the current one."""
     trips, delete_id, insert_id = _after_delete_and_insert(spark, data_dir)
     statements = {"delete": delete_id, "insert": insert_id}
     return stacked(
@@ -101,13 +101,13 @@ def snapshot_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net row changes that the delete and the insert made together."""
+    """The net row changes that a delete and an insert made to the trip table."""
     trips, delete_id, _ = _after_delete_and_insert(spark, data_dir)
     return recovery.changes_since(trips, before=delete_id)
 
 
 def program_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the stored monthly totals per program right through the delete and the insert."""
+    """Keep the stored monthly totals per program right through a delete and an insert."""
     database = working_copy(spark, data_dir, "trips")
     trips, summary = database.table("trips"), database.table("program_months")
     upkeep.refresh_program_summary(trips, summary)
@@ -124,7 +124,7 @@ def stations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleanup_in_cloned_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the delete in a clone of the whole database, and compare rides per program with production."""
+    """Try a delete in a clone of the whole database, and compare rides per program with production."""
     prod, dev = working_copy(spark, data_dir, *STAR_TABLES, name="prod"), scratch_database(spark, "dev")
     dev.clone_from(prod)
     upkeep.delete_unnamed_trips(dev.table("trips"), dev.read("programs"))

@@ -31,7 +31,7 @@ def trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After that load, which files repeated rides of other files."""
+    """Load the trip stage and tell which files repeated rides of other files."""
     return resent_files(trips_load(spark, data_dir))
 
 
@@ -87,7 +87,7 @@ def trips_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_load_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of files after the same three loads: each file is on it once."""
+    """The record of files after three overlapping loads of the trip stage: each file is on it once."""
     return loaded_files(_load_incrementally(spark, data_dir))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stagelake.functions.times import hour_start, month_start, seconds_between
 from stagelake.operators.differences import missing_rows
 from stagelake.operators.numbering import with_sequence, with_storage_place
-from stagelake.operators.ranking import top_rows
+from stagelake.operators.ranking import sorted_evenly, top_rows
 from stagelake.plans.network import ROUTE
 from stagelake.plans.trips import busiest_first, ride_distance_km, unnamed_programs, with_stations
 from stagelake.queries.trips import STAR_TABLES, trips_enriched
@@ -227,7 +227,7 @@ def route_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_longest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips from the longest to the shortest, ties in the order of the other columns."""
     trips = read_table(spark, data_dir, "trips")
-    return trips.orderBy(*_longest_first(trips))
+    return sorted_evenly(trips, _longest_first(trips))
 
 
 def longest_rides(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:

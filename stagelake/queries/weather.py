@@ -21,7 +21,7 @@ def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_in_month(
     spark: SparkSession, data_dir: str, year: int = 2018, month: int = 1
 ) -> DataFrame:
-    """All of that city's observations in one UTC month."""
+    """All of New York's observations in one UTC month."""
     observations = weather_observations(spark, data_dir)
     return observations.where(in_month(F.col("observation_time"), year, month))
 
@@ -67,7 +67,7 @@ def trips_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_conditions_and_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail behind that report: per hour and condition, the observations and the rides."""
+    """Per hour that has both flat trips and observations, and per condition, the number of each."""
     flat_trips = read_table(spark, data_dir, "trips_flat")
     return trip_weather.hours_in_common(flat_trips, weather_observations(spark, data_dir))
 

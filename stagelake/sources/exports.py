@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stagelake.operators.documents import parse_text
@@ -64,5 +64,5 @@ def set_aside_rows(export: Stage) -> DataFrame:
     return Stage(export.spark, f"{export.location}/{SET_ASIDE_FOLDER}").lines().select("line_text")
 
 
-def _write_lines(writer, folder: str) -> None:
+def _write_lines(writer: DataFrameWriter, folder: str) -> None:
     writer.option("maxRecordsPerFile", LINES_PER_FILE).text(folder, compression="gzip", lineSep="\n")

@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagelake.operators.numbering import with_positions
 from stagelake.schemas import BIGINT, STRING, columns
 from stagelake.sources.formats import FileFormat, good_rows
 from stagelake.sources.journal import Releases
 from stagelake.sources.storage import Folder, empty_frame, literal_glob
 
 GZIP_SUFFIX = ".gz"
+# One task has to decompress a gzip file. Above this size, others help it to parse the lines.
+LARGE_GZIP_BYTES = 8 * 1024 * 1024
+LINES_PER_RUN = 16_384
 
 FILES = columns(file_path=STRING, stored_bytes=BIGINT)
-LINES = columns(file_path=STRING, split_start=BIGINT, line_text=STRING)
+LINES = columns(file_path=STRING, split_start=BIGINT, line_text=STRING, position=BIGINT)
 
 FILE_STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -57,7 +61,8 @@ class Stage:
     def lines(self, prefix: str = "", suffix: str = "") -> DataFrame:
         """All lines of the files whose paths start and end as given.
 
-        Large plain files are read in several splits; ``split_start`` is the split's byte offset.
+        Large plain files are read in several splits; ``split_start`` is the split's byte offset,
+        and ``position`` counts up within it.
         """
         return self._read(self._paths_under(prefix), suffix)
 
@@ -70,19 +75,25 @@ class Stage:
         reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS, **_text_options(suffix))
         return self._as_lines(reader.text(literal_glob(self.location)))
 
+    def batch_lines(self, batch: DataFrame) -> DataFrame:
+        """A micro-batch of :meth:`stream_lines` in the form of :meth:`lines`.
+
+        A batch cannot be read file by file, so it is dealt out whole if the stage has large gzip files.
+        """
+        large_files = self.files().where(_is_large_gzip(F.col("file_path"), F.col("stored_bytes")))
+        lines = with_positions(batch)
+        return lines if large_files.isEmpty() else lines.repartition("file_path", line_run())
+
     def scan(self, file_format: FileFormat, prefix: str = "", suffix: str = "") -> DataFrame:
         """Query files in place: ``file_path`` and the records of all good lines."""
         return good_rows(self.lines(prefix, suffix), file_format)
 
     def inventory(self, prefix: str = "") -> DataFrame:
         """Per file, its number of lines and its size, both uncompressed and as stored."""
-        contents = (
-            self.lines(prefix)
-            .groupBy("file_path")
-            .agg(
-                F.count("*").alias("num_lines"),
-                F.sum(F.octet_length("line_text") + 1).alias("text_bytes"),
-            )
+        paths = self._paths_under(prefix)
+        lines = self._as_lines(self._scan_text(paths)) if paths else empty_frame(self.spark, LINES)
+        contents = lines.groupBy("file_path").agg(
+            F.count("*").alias("num_lines"), F.sum(F.octet_length("line_text") + 1).alias("text_bytes")
         )
         return (
             self.files(prefix)
@@ -102,8 +113,14 @@ class Stage:
     def _read(self, paths: list[str], suffix: str = "") -> DataFrame:
         if not paths:
             return empty_frame(self.spark, LINES)
-        reader = self.spark.read.options(recursiveFileLookup=True, **_text_options(suffix))
-        return self._as_lines(reader.text(paths))
+        scan, file = self._scan_text(paths, suffix), F.col("_metadata")
+        # Conditions on file metadata choose files before any is opened, so each is read only once.
+        is_large = _is_large_gzip(file["file_name"], file["file_size"])
+        small, large = (with_positions(self._as_lines(scan.where(test))) for test in (~is_large, is_large))
+        return small.union(large.repartition("file_path", line_run()))
+
+    def _scan_text(self, paths: list[str], suffix: str = "") -> DataFrame:
+        return self.spark.read.options(recursiveFileLookup=True, **_text_options(suffix)).text(paths)
 
     def _as_lines(self, scan: DataFrame) -> DataFrame:
         return scan.select(
@@ -121,5 +138,14 @@ class Stage:
         return F.when(uri.contains("%"), decoded).otherwise(relative).alias("file_path")
 
 
+def line_run() -> Column:
+    """A stretch of a split's lines that always stays together in one task."""
+    return F.expr(f"position div {LINES_PER_RUN}")
+
+
+def _is_large_gzip(name: Column, size: Column) -> Column:
+    return name.endswith(GZIP_SUFFIX) & (size > LARGE_GZIP_BYTES)
+
+
 def _text_options(suffix: str) -> dict[str, str]:
     return {"lineSep": "\n", "pathGlobFilter": "*" + literal_glob(suffix)}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagelake.operators.numbering import with_line_numbers, with_positions
+from stagelake.operators.numbering import with_line_numbers
 from stagelake.sources.formats import BAD, ERROR_COLUMNS, ROW, FileFormat
 from stagelake.sources.scratch import materialize
 from stagelake.sources.stage import Stage
@@ -23,7 +23,7 @@ class Validation:
 
 def validate(stage: Stage, file_format: FileFormat, prefix: str = "") -> Validation:
     """Check staged files in one pass, which keeps the bad lines and only counts the others."""
-    parsed = file_format.parse(with_positions(stage.lines(prefix)))
+    parsed = file_format.parse(stage.lines(prefix))
     line_text = F.make_valid_utf8("line_text").alias("line_text")
     reject = F.when(F.col("outcome") == BAD, F.struct("position", *ERROR_COLUMNS, line_text))
     tally = materialize(

@@ -11,7 +11,7 @@ from stagelake.functions.units import kelvin_to_celsius
 from stagelake.jobs.loads import TRIP_FILES, WEATHER_FILES
 from stagelake.jobs.views import LOG_TABLE_SUFFIX
 from stagelake.operators.joins import with_keys, without_keys
-from stagelake.operators.numbering import with_line_numbers, with_positions
+from stagelake.operators.numbering import with_line_numbers
 from stagelake.plans.logs import line_headers
 from stagelake.plans.weather import local_time
 from stagelake.schemas import BIGINT, DOUBLE, STRING, TRIPS, WALL_CLOCK, columns
@@ -54,7 +54,7 @@ def stream_distinct_trips(stage: Stage, table: Table, interval: str | None = Non
     months = Partitions(table, "month", F.year("starttime") * 100 + F.month("starttime"))
 
     def append_new(state: TableState, lines: DataFrame) -> TableState:
-        landing = land(table, state, with_positions(lines), TRIP_FILES, OnError.CONTINUE)
+        landing = land(table, state, stage.batch_lines(lines), TRIP_FILES, OnError.CONTINUE)
         rides = landing.records().select(*TRIPS.fieldNames())
         # The start times of a small batch are broadcast, so the stored months need no shuffle.
         start_times = rides.select("starttime").distinct()
@@ -85,7 +85,7 @@ def stream_current_weather(
     latest = F.max(F.struct(*CURRENT_WEATHER.fieldNames())).alias("latest")
 
     def keep_latest(state: TableState, lines: DataFrame) -> TableState:
-        landing = land(table, state, with_positions(lines), WEATHER_FILES, OnError.CONTINUE, computed)
+        landing = land(table, state, stage.batch_lines(lines), WEATHER_FILES, OnError.CONTINUE, computed)
         arrived = landing.records().dropna(subset=["city_id", "observation_time"])
         touched = cities.keys_of(arrived)
         rivals = cities.read(state, touched).unionByName(

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stagelake.operators.execution import spread
+from stagelake.operators.execution import cached, spread
 from stagelake.operators.timelines import activity_spans, merge_spans
 from stagelake.plans.logs import activity
 from stagelake.schemas import BIGINT, LOG_RECORDS, STRING, WALL_CLOCK, columns
-from stagelake.sources.scratch import materialize
 from stagelake.streaming.runner import stream_folder, stream_into
 from stagelake.tables.database import Table, TableState
 from stagelake.tables.partitions import Partitions
@@ -39,10 +38,10 @@ def stream_activity_sessions(
 
     def merge(state: TableState, records: DataFrame) -> TableState:
         events = activity(spread(records)).withColumn("num_records", F.lit(1))
-        spans = materialize(activity_spans(events, USER, "ts", pause, COUNTS), "spans")
-        touched = _touched_weeks(weeks, state, spans, pause)
-        sessions = merge_spans(weeks.read(state, touched).unionByName(spans), USER, pause, COUNTS)
-        return weeks.replace(state, touched, sessions)
+        with cached(activity_spans(events, USER, "ts", pause, COUNTS)) as spans:
+            touched = _touched_weeks(weeks, state, spans, pause)
+            sessions = merge_spans(weeks.read(state, touched).unionByName(spans), USER, pause, COUNTS)
+            return weeks.replace(state, touched, sessions)
 
     stream = stream_folder(spark, records_folder, LOG_RECORDS)
     return stream_into(table.declare(ACTIVITY_SESSIONS), stream, merge, interval)

@@ -112,8 +112,8 @@ class Database:
 
     def create_view(self, name: str, build: Callable[..., DataFrame], *inputs: str) -> DataFrame:
         """Name a function of tables and other views. It follows their changes in this session."""
+        build(*map(self.read, inputs)).createOrReplaceTempView(self.sql_name(name))
         self._views[name] = (build, inputs)
-        self.read(name).createOrReplaceTempView(self.sql_name(name))
         return self.spark.table(self.sql_name(name))
 
     def sql_name(self, view: str) -> str:

@@ -16,22 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagelake.operators.numbering import (
-    with_line_numbers,
-    with_positions,
-    with_sequence,
-    with_storage_place,
-)
+from stagelake.operators.numbering import with_line_numbers, with_sequence, with_storage_place
 from stagelake.schemas import BIGINT, STRING, columns
 from stagelake.sources.formats import BAD, EMPTY, ERROR_COLUMNS, ROW, FileFormat
-from stagelake.sources.stage import GZIP_SUFFIX, Stage
+from stagelake.sources.stage import Stage, line_run
 from stagelake.sources.storage import Folder, literal_glob, read_parquet
 from stagelake.tables.database import Table, TableState, conform
 
-# One task has to decompress a gzip file. Above this size, others help it to parse the lines.
-LARGE_GZIP_BYTES = 32 * 1024 * 1024
-LINES_PER_RUN = 65_536
-
 _SPLIT_KEY = {"load_no": BIGINT, "file_path": STRING, "split_start": BIGINT}
 _SPLITS = columns(
     **_SPLIT_KEY,
@@ -201,24 +192,12 @@ def top_folder(file_path: Column) -> Column:
 
 def _new_lines(stage: Stage, prefix: str, state: TableState) -> DataFrame | None:
     """The lines of files that are not on record. Only names are collected, as a scan lists them."""
+    listed = stage.files(prefix).select("file_path")
+    if not state.loads:
+        return None if listed.isEmpty() else stage.lines(prefix)
     taken = _splits(stage.spark, state.loads).where(F.col("status") != "failed")
-    sizes = dict(stage.files(prefix).join(taken, "file_path", "left_anti").collect())
-    if not sizes:
-        return None
-    large = {p for p, size in sizes.items() if p.endswith(GZIP_SUFFIX) and size > LARGE_GZIP_BYTES}
-    if not state.loads and not large:
-        return with_positions(stage.lines(prefix))
-    lines = with_positions(stage.lines_of(sorted(sizes.keys() - large)))
-    if not large:
-        return lines
-    tasks = sum(sizes[path] for path in large) * 4 // LARGE_GZIP_BYTES
-    unsplit = with_positions(stage.lines_of(sorted(large)))
-    return lines.unionByName(unsplit.repartition(tasks, "file_path", _run()))
-
-
-def _run() -> Column:
-    """A stretch of a split's lines that is always parsed and stored by one task, in order."""
-    return F.expr(f"position div {LINES_PER_RUN}")
+    names = [file_path for (file_path,) in listed.join(taken, "file_path", "left_anti").collect()]
+    return stage.lines_of(names) if names else None
 
 
 def _next_load_no(state: TableState) -> int:
@@ -257,7 +236,7 @@ def _accepted_folders(
         stored = read_parquet(landing.spark, state.schema, state.folders)
         start = (stored.agg(F.max(sequence)).first()[0] or 0) + 1
         order = ["file_path", "split_start", "_run"]
-        rows = with_sequence(rows.withColumn("_run", _run()), sequence, start, order_by=order)
+        rows = with_sequence(rows.withColumn("_run", line_run()), sequence, start, order_by=order)
     return [table.store(conform(rows, state.schema))]
 
 

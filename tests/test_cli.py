@@ -28,6 +28,8 @@ def test_load_truncate_restore_and_query(spark, tmp_path, capsys):
 
 
 def test_queries_are_found_by_name(spark, odd_data, capsys):
+    main(["list-queries"])
+    assert "trips_by_weekday: Rides per day of the week" in capsys.readouterr().out
     main(["query", "trips_by_weekday", odd_data])
     assert "Sun" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="trips_by_weekday"):

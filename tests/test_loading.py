@@ -99,8 +99,8 @@ def test_ids_follow_file_line_and_element_however_the_input_is_split(
     table = database.table("t").declare(columns(id=BIGINT, v=STRING))
     json_format = JsonFormat(strip_outer_array=True, as_text=True)
     if in_pieces:
-        monkeypatch.setattr(loading, "LARGE_GZIP_BYTES", 1000)
-        monkeypatch.setattr(loading, "LINES_PER_RUN", 100)
+        monkeypatch.setattr("stagelake.sources.stage.LARGE_GZIP_BYTES", 1000)
+        monkeypatch.setattr("stagelake.sources.stage.LINES_PER_RUN", 100)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000" if in_pieces else "1g"):
         copy_into(table, stage, json_format, prefix="B", sequence="id")
         copy_into(table, stage, json_format, on_error=OnError.SKIP_FILE, sequence="id")

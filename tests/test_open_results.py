@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from stagelake.queries import loads, logs, network, rides, stages, trips
+from stagelake.queries import loads, logs, network, rides, sharing, stages, trips, weather
 from stagelake.queries.trips_sql import TRIPS_ENRICHED
 from tests.helpers import bag, data_dir, run_sql
 
@@ -31,6 +31,25 @@ def test_previews_are_twenty_true_rows(spark, folder):
         assert preview.total() == 20 and preview <= bag(rows_of(sql, folder))
 
 
+@pytest.mark.parametrize(
+    ("query", "column", "descending"),
+    [
+        (trips.hourly_trip_stats, "start_hour", False),
+        (trips.hourly_trip_stats_star, "avg_distance_km", True),
+        (trips.trips_by_month, "num_trips", True),
+        (trips.trips_by_program, "num_trips", True),
+        (weather.trips_by_condition, "num_trips", True),
+        (sharing.trips_by_program_account, "num_trips", True),
+        (logs.session_summary, "queries", True),
+        (rides.trips_longest_first, "tripduration", True),
+    ],
+)
+def test_reports_are_sorted_with_nulls_last(spark, odd_data, query, column, descending):
+    values = [row[column] for row in query(spark, odd_data).collect()]
+    known = sorted((value for value in values if value is not None), reverse=descending)
+    assert values == known + [None] * values.count(None)
+
+
 def test_ids_take_each_value_once(spark, folder):
     for query, name in (
         (rides.numbered_trips, "trip_id"),

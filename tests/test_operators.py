@@ -47,6 +47,14 @@ def test_top_per_group_and_lower_median(spark, rng):
     assert bag(medians) == bag((k, xs[(len(xs) - 1) // 2]) for k, xs in ordered)
 
 
+def test_a_sort_spreads_a_large_group_of_ties(spark):
+    rows = spark.range(4000, numPartitions=4).selectExpr("least(id, 100) AS x")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = ranking.sorted_evenly(rows, [F.desc("x")]).select("x", F.spark_partition_id()).collect()
+    assert [x for x, _ in placed] == [100] * 3900 + list(range(99, -1, -1))
+    assert max(Counter(task for _, task in placed).values()) < 1000
+
+
 def test_sequence_ids_have_no_gaps_and_survive_another_split(spark):
     placed = with_storage_place(materialize(spark.range(1000).repartition(7)))
     numbered = bag(with_sequence(placed, "n", start=10, step=5))

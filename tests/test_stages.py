@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagelake.jobs import exports
 from stagelake.operators.execution import setting
@@ -79,6 +80,15 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path):
     assert bag(found.files, "num_lines", "bad_lines", "first_bad_line") == {(3000, 30, 97): 2}
 
 
+def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stagelake.sources.stage.LARGE_GZIP_BYTES", 1000)
+    monkeypatch.setattr("stagelake.sources.stage.LINES_PER_RUN", 100)
+    stage = write_stage(spark, tmp_path, {"a.csv.gz": [*map(str, range(2000)), "unfit"]})
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert len(bag(stage.lines().select(F.spark_partition_id()))) > 4
+        assert bag(validate(stage, NUMBERS).files) == {("a.csv.gz", 2001, 1, 2001, 2000): 1}
+
+
 def test_exporting_again_replaces_what_the_stage_holds(spark, tmp_path):
     first = frame(spark, FLAT_TRIPS, [{"bikeid": n} for n in range(50)]).coalesce(1)
     files = exports.export_flat_trips(first, str(tmp_path)).files().collect()

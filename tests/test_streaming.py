@@ -90,11 +90,12 @@ def test_a_table_that_was_set_back_stops_its_stream_until_it_is_truncated(spark,
     assert table.read().count() == 2
 
 
-def test_an_older_observation_never_replaces_a_newer_one(spark, inbox, table):
+def test_an_older_observation_never_replaces_a_newer_one(spark, inbox, table, monkeypatch):
+    monkeypatch.setattr("stagelake.sources.stage.LARGE_GZIP_BYTES", 1)
     deliveries = {
         "b.json": [observation(100, 1, "first"), observation(100, 1, "second"), "{"],
         "a.json": [observation(100, 1, "earlier file"), observation(5, 2, "old"), observation(None, 3)],
-        "c.json": [observation(99, 1, "late"), observation(6, 2, None)],
+        "c.json.gz": [observation(99, 1, "late"), observation(6, 2, None)],
     }
     for name, lines in deliveries.items():
         loads.stream_current_weather(write_stage(spark, inbox, {name: lines}), table).awaitTermination()
