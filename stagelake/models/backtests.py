@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.times import wall_clock
 from stagelake.sources.journal import Releases
+from stagelake.sources.storage import Folder
 from stagelake.tables.database import Database
 
 log = logging.getLogger(__name__)
@@ -32,15 +33,15 @@ def split_by_year(rows: DataFrame, time: str, test_year: int) -> tuple[DataFrame
     return rows.where(is_earlier), rows.where(~is_earlier)
 
 
-def store_model(database: Database, name: str, model: Model) -> None:
-    """Save a fitted model as the newest one of that name."""
-    _releases(database, name).publish(model.save)
+def store_model(database: Database, name: str, model: Model | None) -> None:
+    """Save the newest model of a name. ``None`` says that there was nothing to learn from."""
+    _releases(database, name).publish(model.save if model else lambda folder: None)
 
 
 def stored_model(database: Database, name: str, model_type: type[Model]) -> Model | None:
-    """Load the newest model of that name, if one was ever stored."""
+    """Load the newest model of that name, if the last fit gave one."""
     folder = _releases(database, name).current()
-    return model_type.load(folder) if folder else None
+    return model_type.load(folder) if folder and Folder(database.spark, folder).exists() else None
 
 
 def record_backtest(

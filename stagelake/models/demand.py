@@ -12,12 +12,11 @@ from stagelake.models import backtests
 from stagelake.models.features import Features
 from stagelake.operators.execution import cached
 from stagelake.plans.trips import hourly_counts
-from stagelake.plans.weather import local_readings
+from stagelake.plans.weather import WET_CONDITIONS, local_readings
 from stagelake.sources.scratch import materialize
 from stagelake.tables.database import Database
 
 MODEL_NAME = "hourly_demand"
-WET_CONDITIONS = ("Drizzle", "Rain", "Snow", "Thunderstorm")
 
 # Every term is bounded, so that a wild measurement cannot make a prediction overflow.
 FEATURES = Features(
@@ -52,12 +51,9 @@ def demand_examples(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 def fit_demand(examples: DataFrame, database: Database) -> None:
     """Learn from examples, if there are any, and store the model."""
+    poisson = GeneralizedLinearRegression(family="poisson", labelCol="num_trips", regParam=1e-3, tol=1e-3)
     with cached(_with_calendar(examples).select(FEATURES.vector(), "num_trips")) as training:
-        if not training.isEmpty():
-            poisson = GeneralizedLinearRegression(
-                family="poisson", labelCol="num_trips", regParam=1e-3, tol=1e-3
-            )
-            backtests.store_model(database, MODEL_NAME, poisson.fit(training))
+        backtests.store_model(database, MODEL_NAME, None if training.isEmpty() else poisson.fit(training))
 
 
 def predict_demand(examples: DataFrame, database: Database) -> DataFrame:

@@ -53,11 +53,9 @@ def duration_examples(flat_trips: DataFrame) -> DataFrame:
 
 def fit_duration(examples: DataFrame, database: Database) -> None:
     """Learn from examples, if there are any, and store the model."""
-    if not examples.isEmpty():
-        label = F.log("tripduration").alias("label")
-        training = _described(examples).select(FEATURES.vector(), label)
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-        backtests.store_model(database, MODEL_NAME, model)
+    training = _described(examples).select(FEATURES.vector(), F.log("tripduration").alias("label"))
+    regression = LinearRegression(solver="normal", regParam=1e-4)
+    backtests.store_model(database, MODEL_NAME, None if examples.isEmpty() else regression.fit(training))
 
 
 def predict_duration(flat_trips: DataFrame, database: Database) -> DataFrame:

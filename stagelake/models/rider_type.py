@@ -40,10 +40,10 @@ def fit_rider_type(trips: DataFrame, database: Database) -> None:
         .count(),
         "rider-cells",
     )
-    if cells.select("label").distinct().count() == 2:
-        logistic = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-        training = cells.select("label", "count", FEATURES.vector())
-        backtests.store_model(database, MODEL_NAME, logistic.fit(training))
+    has_both = cells.select("label").distinct().count() == 2
+    training = cells.select("label", "count", FEATURES.vector())
+    logistic = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+    backtests.store_model(database, MODEL_NAME, logistic.fit(training) if has_both else None)
 
 
 def predict_rider_type(trips: DataFrame, database: Database) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stagelake.functions.times import month_start
 from stagelake.operators import graphs
 from stagelake.operators.ranking import lower_median, top_per_group
-from stagelake.operators.timelines import with_previous
+from stagelake.operators.timelines import peak_overlap, with_previous
 from stagelake.sources.scratch import materialize
 
 ROUTE = ["start_station_id", "end_station_id"]
@@ -89,6 +89,17 @@ def overlapping_rides(trips: DataFrame) -> DataFrame:
     return rides.where(F.col("starttime") < F.col("previous_stop"))
 
 
+def fleet_peaks(trips: DataFrame) -> DataFrame:
+    """Per month, the most of its rides that were under way at once: the bikes that it needed."""
+    spans = (
+        _bike_rides(trips)
+        .where(F.col("starttime") <= F.col("stoptime"))
+        .withColumn("start_month", month_start(F.col("starttime")))
+        .withColumnsRenamed({"starttime": "start_time", "stoptime": "end_time"})
+    )
+    return peak_overlap(spans, ["start_month"]).toDF("start_month", "num_rides", "peak_rides", "peak_time")
+
+
 def station_rank(trips: DataFrame) -> DataFrame:
     """Each station's PageRank in the network whose edges weigh their number of rides."""
     edges = _legs(trips).groupBy("source", "target").agg(F.count("*").alias("weight"))

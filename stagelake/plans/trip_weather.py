@@ -73,6 +73,33 @@ def ridership_by_temperature(trips: DataFrame, documents: DataFrame, band: int =
     )
 
 
+def wet_weather_effect(trips: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per quarter of the year, the rides in wet hours beside those that like dry hours would have had.
+
+    An hour is wet if most of its observations are. Hours are alike if they share year, quarter, hour
+    of day and being on a weekend, so that neither the season nor the rush hour passes for weather.
+    Wet hours that have no like dry hour are not compared.
+    """
+    is_wet = F.avg(F.col("conditions").isin(*weather.WET_CONDITIONS).cast("int")) > 0.5
+    hours = (
+        weather.local_readings(documents)
+        .dropna(subset=["t", "conditions"])
+        .groupBy(hour_start(F.col("t")).alias("start_hour"))
+        .agg(is_wet.alias("is_wet"))
+        .join(hourly_counts(trips), "start_hour", "left")
+        .fillna(0, ["num_trips"])
+    )
+    quarter = F.quarter("start_hour").cast("bigint").alias("quarter")
+    alike = hours.groupBy(quarter, F.year("start_hour"), F.hour("start_hour"), F.weekday("start_hour") >= 5)
+    compared = alike.agg(
+        F.count_if("is_wet").alias("wet_hours"),
+        F.expr("sum(num_trips) FILTER (WHERE is_wet) AS wet_trips"),
+        F.expr("avg(num_trips) FILTER (WHERE NOT is_wet) * count_if(is_wet) AS trips_if_dry"),
+    ).dropna(subset=["wet_trips", "trips_if_dry"])
+    totals = [F.sum(name).alias(name) for name in ("wet_hours", "wet_trips", "trips_if_dry")]
+    return compared.groupBy("quarter").agg(*totals)
+
+
 def with_latest_weather(
     trips: DataFrame, documents: DataFrame, max_age: timedelta = timedelta(hours=3)
 ) -> DataFrame:

@@ -49,6 +49,11 @@ def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.overlapping_rides(read_table(spark, data_dir, "trips"))
 
 
+def fleet_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rides under way at once in each month, for sizing the fleet."""
+    return network.fleet_peaks(read_table(spark, data_dir, "trips"))
+
+
 def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and places that each station has had, and when each was in use."""
     return stations.station_versions(read_table(spark, data_dir, "trips_flat"))

@@ -62,6 +62,20 @@ FROM (SELECT DISTINCT bikeid, starttime, stoptime, start_station_id, end_station
       FROM trips WHERE bikeid IS NOT NULL)
 QUALIFY starttime < previous_stop"""
 
+FLEET_PEAKS = """
+WITH rides AS (
+    SELECT DISTINCT bikeid, starttime, stoptime, start_station_id, end_station_id
+    FROM trips WHERE bikeid IS NOT NULL AND starttime <= stoptime),
+steps AS (
+    SELECT date_trunc('month', starttime)::DATE AS start_month,
+           unnest([starttime, stoptime]) AS instant, unnest([1, -1]) AS step
+    FROM rides),
+levels AS (
+    SELECT *, sum(step) OVER (PARTITION BY start_month ORDER BY instant, step DESC) AS level FROM steps)
+SELECT start_month, count(*) // 2 AS num_rides, max(level)::BIGINT AS peak_rides,
+       first(instant ORDER BY level DESC, instant) AS peak_time
+FROM levels GROUP BY start_month"""
+
 STATION_VERSIONS = """
 WITH sightings (station_id, station_name, station_latitude, station_longitude, seen) AS (
     SELECT COLUMNS('^start_station'), starttime FROM trips_flat

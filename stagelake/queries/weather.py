@@ -78,6 +78,12 @@ def ridership_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_weather.ridership_by_temperature(trips, read_weather(spark, data_dir))
 
 
+def wet_weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rides rain and snow cost in each quarter, measured against like dry hours."""
+    trips = read_table(spark, data_dir, "trips")
+    return trip_weather.wet_weather_effect(trips, read_weather(spark, data_dir))
+
+
 def trip_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride with the latest observation that was known when it started."""
     rides = read_table(spark, data_dir, "trips").select("starttime", "start_station_id", "bikeid")

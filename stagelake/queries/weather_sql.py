@@ -103,6 +103,21 @@ SELECT band_c, count(DISTINCT observed) AS num_hours, count(starttime) AS num_tr
        num_trips / num_hours AS trips_per_hour
 FROM hours LEFT JOIN trips ON date_trunc('hour', starttime) = observed GROUP BY band_c"""
 
+WET_WEATHER_EFFECT = f"""
+WITH observed AS (
+    SELECT date_trunc('hour', t) AS seen,
+           count(*) FILTER (conditions IN ('Drizzle', 'Rain', 'Snow', 'Thunderstorm')) * 2
+           > count(*) AS is_wet
+    FROM {CITY_READINGS} WHERE t IS NOT NULL AND conditions IS NOT NULL GROUP BY seen),
+hours AS (
+    SELECT seen, is_wet, [year(seen), quarter(seen), hour(seen), isodow(seen) // 6] AS kind,
+           count(starttime) AS rides
+    FROM observed LEFT JOIN trips ON date_trunc('hour', starttime) = seen GROUP BY ALL),
+dry AS (SELECT kind, avg(rides) AS usual FROM hours WHERE NOT is_wet GROUP BY kind)
+SELECT quarter(seen) AS quarter, count(*) AS wet_hours, sum(rides)::BIGINT AS wet_trips,
+       sum(usual) AS trips_if_dry
+FROM hours JOIN dry USING (kind) WHERE is_wet GROUP BY ALL"""
+
 TRIP_LATEST_WEATHER = f"""
 WITH chosen AS (
     SELECT t, conditions, kelvin FROM {CITY_READINGS} WHERE t IS NOT NULL

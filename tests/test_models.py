@@ -60,6 +60,13 @@ def test_rider_scores_rank_casual_riders_first_without_looking_at_the_answer(spa
     assert bag(blind, "customer_probability") == bag(result.predictions, "customer_probability")
 
 
+def test_a_fit_without_examples_does_not_fall_back_on_an_earlier_model(spark, odd_data, database):
+    flat_trips = read_table(spark, odd_data, "trips_flat")
+    backtest_duration(flat_trips, database, 2030)
+    predictions = backtest_duration(flat_trips, database, 1900).predictions
+    assert set(bag(predictions, "predicted_seconds")) == {(None,)}
+
+
 def test_without_anything_to_learn_from_predictions_are_null(spark, odd_data, database):
     trips, flat_trips = (read_table(spark, odd_data, name) for name in ("trips", "trips_flat"))
     for result in (
@@ -112,6 +119,16 @@ def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, database,
     assert bag(clustered) == bag((station, 20, n, 0.0) for station, n in enumerate(numbers))
 
 
+def test_clusters_that_k_means_leaves_empty_are_filled(spark, database, monkeypatch):
+    def one_cluster(profiles, _):
+        return profiles.withColumn("cluster", F.lit(0))
+
+    monkeypatch.setattr("stagelake.models.station_usage._k_means", one_cluster)
+    rides = [{"start_station_id": n, "starttime": at("2019-01-01").replace(hour=n // 2)} for n in range(8)]
+    clustered = cluster_stations(frame(spark, schemas.TRIPS, rides * 20), database.table("means"))
+    assert bag(clustered, "station_id", "cluster_no") == bag((n, n // 2 + 1) for n in range(8))
+
+
 def test_slow_jobs_are_slow_for_their_own_dashboard_and_cache_use(spark, database):
     rng, rows, planted = random.Random(5), [], {10, 111, 312}
     for n in range(400):
