@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +20,10 @@ SESSIONS = Summary(
 
 
 def numbered_facts(records: DataFrame, first_uid: int = 1) -> DataFrame:
-    """The 25 fact columns, ``query_uid`` counting up without gaps. The facts are never shuffled."""
-    stored = materialize(logs.query_facts(records).drop("job_no", "query_no"), "facts")
+    """The 25 fact columns, ``query_uid`` counting up without gaps."""
+    stored = materialize(logs.query_facts(records), "facts")
     numbered = with_sequence(with_storage_place(stored), "query_uid", first_uid)
-    return numbered.select(*logs.FACT_COLUMNS)
+    return logs.with_query_subids(numbered).select(*logs.FACT_COLUMNS)
 
 
 def rebuild_query_facts(records: DataFrame, facts: Table) -> DataFrame:
@@ -69,7 +67,7 @@ def merge_new_log_loads(records: DataFrame, sessions: Table) -> DataFrame:
     newest = records.agg(F.max("dts_json").cast("string")).first()[0]
     if newest or not old:
         merged = SESSIONS.merge(sessions.read() if merged_until else None, logs.query_counts(records))
-        state = replace(TableState.empty(merged.schema), progress={"merged_until": newest})
+        state = TableState.empty(merged.schema).with_progress({"merged_until": newest})
         new = state.with_folders([sessions.store(merged)])
         sessions.commit(f"merge into {sessions.name}", old, new)
     return with_duration(sessions.read())

@@ -7,7 +7,7 @@ needs no shuffle, because all rows of a record stay in the task that read it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagelake.functions.json_values import Json
@@ -127,17 +127,19 @@ def jobs(records: DataFrame) -> DataFrame:
             "job_count": record.integer("v.job-count"),
             "_jobs": record.elements("v.jobs", JOB_TYPE),
         }
-    ).transform(_with_queries_before)
+    )
+    query_id = Json("job.`query-id`")
+    distinct_ids = F.array_distinct(F.expr(f"transform(_jobs, job -> {query_id.integer_sql()})"))
+    checked = described.withColumn("repeats_query_id", F.array_size(distinct_ids) < F.array_size("_jobs"))
     return (
-        flatten(described, F.col("_jobs"), "job")
+        flatten(checked, F.col("_jobs"), "job")
         .withColumns(
             {
-                "query_id": Json("job.`query-id`").integer(),
+                "query_id": query_id.integer(),
                 "job_elapsed": Json("job.elapsed").number(),
                 **{name: F.col(f"job.`{key}`") for name, key in JOB_OWNERS.items()},
                 "queries": F.col("job.queries"),
                 "num_queries": F.expr("bigint(array_size(job.queries))"),
-                "queries_before": F.expr("coalesce(_queries_before[job_no], 0)"),
             }
         )
         .where(F.col("num_queries") > 0)
@@ -150,10 +152,9 @@ def cache_hits() -> Column:
 
 
 def query_facts(records: DataFrame) -> DataFrame:
-    """One row per query of a staging table: all fact columns but ``query_uid``, and positions.
+    """One row per query of a staging table: its positions, and the fact columns but their numbers.
 
     A job's time stands on its last query and 0 on the others, so that sums count it once.
-    ``query_subid`` numbers a record's queries that share a ``query_id``.
     """
     is_last = F.col("query_no") == F.col("num_queries") - 1
     facts = flatten(jobs(records), F.col("queries"), "query").withColumns(
@@ -161,12 +162,24 @@ def query_facts(records: DataFrame) -> DataFrame:
             "id": F.col("id_json"),
             "elapsed_query": F.when(is_last, F.col("job_elapsed")).otherwise(0.0),
             "cache_hit": F.col("query.`cache-hit`"),
-            "query_subid": F.expr("queries_before + query_no + 1"),
             "protocol_id": Json("query.`protocol-id`").integer(),
             "query_text": F.col("query.`query-compiled`"),
         }
     )
-    return facts.select(*(c for c in FACT_COLUMNS if c != "query_uid"), "job_no", "query_no")
+    unnumbered = [name for name in FACT_COLUMNS if name not in ("query_subid", "query_uid")]
+    return facts.select(*unnumbered, "job_no", "query_no", "repeats_query_id")
+
+
+def with_query_subids(stored_facts: DataFrame) -> DataFrame:
+    """Add ``query_subid``, which numbers from 1 the queries of a record that share a ``query_id``.
+
+    As a rule that is a query's place in its job. Only the facts of the few records that repeat an id
+    are shuffled to a window, at the price of scanning the facts twice.
+    """
+    same_id = Window.partitionBy("id", "query_id").orderBy("job_no", "query_no")
+    usual = stored_facts.where("NOT repeats_query_id").withColumn("query_subid", F.col("query_no") + 1)
+    rare = stored_facts.where("repeats_query_id").withColumn("query_subid", F.row_number().over(same_id))
+    return usual.union(rare)
 
 
 def miscounted_jobs(records: DataFrame) -> DataFrame:
@@ -206,20 +219,3 @@ def activity(records: DataFrame) -> DataFrame:
 def _query_count(record: Json) -> Column:
     job_list = record.elements("v.jobs", "struct<queries: array<struct<>>>")
     return F.array_size(F.flatten(F.array_compact(job_list["queries"]))).cast("bigint")
-
-
-def _with_queries_before(batches: DataFrame) -> DataFrame:
-    """For each job, count the queries of the record's earlier jobs that have the same query id.
-
-    Only the rare records that repeat an id need this; for the others the array is null.
-    """
-    query_id = Json("job.`query-id`").integer_sql()
-    with_ids = batches.withColumn("_ids", F.expr(f"transform(_jobs, job -> {query_id})"))
-    return with_ids.withColumn(
-        "_queries_before",
-        F.expr("""
-            CASE WHEN array_size(array_distinct(_ids)) < array_size(_ids) THEN
-                transform(_ids, (id, n) -> aggregate(sequence(0, n), 0, (total, m) -> total +
-                    if(m < n AND _ids[m] <=> id, coalesce(array_size(_jobs[m].queries), 0), 0)))
-            END"""),
-    )

@@ -127,6 +127,12 @@ def test_the_log_job_resumes_after_a_stop_between_tables(spark, tmp_path, databa
     assert bag(database.read("query_facts"), "id", "query_uid") == bag([(1, 1), (1, 2), (2, 3), (2, 4)])
 
 
+def test_a_record_with_very_many_jobs_under_one_id_is_numbered_through(spark, database):
+    rows = [(1, record(0, [job(None, "hit", "miss")] * 20_000), NOON)]
+    facts = log_tables.rebuild_query_facts(frame(spark, schemas.LOG_RECORDS, rows), database.table("facts"))
+    assert bag(facts, "query_subid", "elapsed_query") == bag((n + 1, n % 2 * 1.5) for n in range(40_000))
+
+
 def test_merging_a_log_load_twice_changes_nothing(spark, database):
     rows = [
         (1, record("2019-09-01 00:00:10", [job(1, "hit")]), at("2019-09-02")),
