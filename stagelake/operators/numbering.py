@@ -1,8 +1,8 @@
 """Gapless row numbers and line numbers that need no global sort and no shuffle of the rows.
 
 Rows come in runs, such as a file split, within which they already have consecutive positions. Only
-the table of runs is put in order and summed up; it has one row per split, like Spark's own list of
-tasks. Each row then adds its run's offset to its position.
+the sizes of the runs are summed up, first within each file and then over one row per file, a list
+that Spark holds for any scan. Each row then adds its run's offset to its position.
 """
 
 from __future__ import annotations
@@ -55,15 +55,15 @@ def with_sequence(
     """Number stored rows ``start, start + step, ...`` without gaps.
 
     The rows come from :func:`with_storage_place`, so a task that is run again hands out the same
-    numbers. They follow the non-null ``order_by`` columns and then the stored order. Rows that are
-    equal in ``order_by`` must lie next to each other in their file.
+    numbers. They follow the non-null ``order_by`` columns, of which the first names the file that a
+    row came from, and then the stored order. Rows that are equal in ``order_by`` must lie next to each
+    other where they are stored.
     """
     keys = [*order_by, "_stored_file"]
     runs = placed.groupBy(*keys).agg(
         F.min("_stored_index").alias("_first"), F.count("*").alias("_rows")
     )
-    shift = _sum_before(F.col("_rows"), Window.orderBy(*keys)) - F.col("_first")
-    offsets = materialize(runs.select(*keys, shift.alias("_shift")), "offsets")
+    offsets = materialize(_shifts(runs, keys), "offsets")
     return (
         placed.join(offsets, keys)
         .withColumn(name, (F.col("_stored_index") + F.col("_shift")) * step + start)
@@ -71,5 +71,16 @@ def with_sequence(
     )
 
 
+def _shifts(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each run, what turns a row's index in it into its number from 0."""
+    rows, file = F.col("_rows"), keys[0]
+    before = _sum_before(rows, Window.orderBy(file))
+    if len(keys) > 1:
+        files = runs.groupBy(file).agg(F.sum(rows).alias("_rows")).select(file, before.alias("_before"))
+        runs = runs.join(files, file)
+        before = F.col("_before") + _sum_before(rows, Window.partitionBy(file).orderBy(*keys))
+    return runs.select(*keys, (before - F.col("_first")).alias("_shift"))
+
+
 def _sum_before(size: Column, window: WindowSpec) -> Column:
     return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size

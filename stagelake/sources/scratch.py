@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     )
     if configured:
         return configured
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"
 
