@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 US_EASTERN = "America/New_York"
+EPOCH = datetime(1970, 1, 1)
 
 
 def wall_clock(value: datetime) -> Column:
@@ -23,7 +24,7 @@ def wall_clock(value: datetime) -> Column:
 def utc_now() -> Column:
     """The statement's clock time as a UTC wall-clock value, equal on all rows."""
     elapsed = F.lit(timedelta(microseconds=1)) * F.unix_micros(F.current_timestamp())
-    return wall_clock(datetime(1970, 1, 1)) + elapsed
+    return wall_clock(EPOCH) + elapsed
 
 
 def to_instant(utc: Column) -> Column:
@@ -39,9 +40,14 @@ def utc_to_local(utc: Column, zone: str = US_EASTERN) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    """Cut a time to its hour."""
-    zero = F.lit(0)
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero)
+    """Cut a time to its hour; null stays null.
+
+    A time window is plain integer arithmetic and much cheaper than calendar functions. Spark allows
+    only one in a projection, so cut a second column in a step of its own.
+    """
+    # A window drops the rows whose time is null, so it is never shown a null.
+    window = F.window(F.coalesce(ts, wall_clock(EPOCH)), "1 hour")
+    return F.when(F.isnotnull(ts), window["start"])
 
 
 def month_start(ts: Column) -> Column:

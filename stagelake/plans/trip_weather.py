@@ -23,10 +23,9 @@ def trips_weather(enriched_trips: DataFrame, documents: DataFrame) -> DataFrame:
     """
     hours = materialize(weather.hourly(documents), "hourly-weather")
     times = ("starttime", "stoptime")
-    trips = enriched_trips.select(
-        *(hour_start(F.col(name)).alias(name) for name in times),
-        *(name for name in ENRICHED_COLUMNS if name not in times),
-    )
+    trips = enriched_trips.select(*times, *(name for name in ENRICHED_COLUMNS if name not in times))
+    for name in times:
+        trips = trips.withColumn(name, hour_start(F.col(name)))
     return trips.join(hours, F.col("starttime") == F.col("observation_time"), "left")
 
 

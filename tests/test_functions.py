@@ -39,6 +39,12 @@ def test_wall_clock_functions_ignore_the_session_zone(spark, zone):
     assert abs(result[4].replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)).seconds < 600
 
 
+def test_hours_are_cut_downwards_over_the_whole_calendar(spark):
+    moments = [at("0001-01-01 00:59"), at("1969-12-31 23:59:59.5"), at("1969-12-31 23:00"), datetime.max]
+    hours = evaluate(spark, "ts timestamp_ntz", zip([*moments, None]), times.hour_start(F.col("ts")))
+    assert hours == [*((m.replace(minute=0, second=0, microsecond=0),) for m in moments), (None,)]
+
+
 def test_both_utc_hours_of_the_autumn_change_are_one_local_hour(spark):
     rows = [(at("2019-11-03 05:30"),), (at("2019-11-03 06:30"),)]
     local = evaluate(spark, "ts timestamp_ntz", rows, times.utc_to_local(F.col("ts")))
