@@ -10,25 +10,26 @@ from contextlib import suppress
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from stagelake.operators.execution import setting
 from stagelake.sources.storage import Folder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class _RunFolder(Folder):
-    """A folder that this process creates under a fresh name and removes when it ends."""
+class _OwnFolder(Folder):
+    """A folder that this process creates under a fresh name, and may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/stagelake-{uuid.uuid4().hex}")
         self.make_folder()
-        atexit.register(self._remove)
 
-    def _remove(self) -> None:
+    def remove(self) -> None:
         with suppress(Py4JError, OSError):
             self._fs.delete(self._resolve(""), True)
 
 
-_run_folders: dict[str, _RunFolder] = {}
+_run_folders: dict[str, _OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,10 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path on shared storage. What is written there lasts until the process ends."""
-    parent = shared_folder(spark)
-    if parent not in _run_folders:
-        _run_folders[parent] = _RunFolder(spark, parent)
-    return _run_folders[parent].path(f"{label}-{uuid.uuid4().hex[:12]}")
+    return _run_folder(spark).path(_fresh_name(label))
 
 
 def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
@@ -58,6 +56,49 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     size: a small aggregate of a huge input is then broadcast because it was measured to be small,
     and is shuffled like any other table if it was not.
     """
-    path = scratch_path(frame.sparkSession, label)
+    return _written(frame, scratch_path(frame.sparkSession, label))
+
+
+class Workspace:
+    """The scratch tables of a computation with many steps, which are removed when its block ends.
+
+    Each step's shuffle files are released as soon as its table is written, so the computation needs
+    room for its largest step and not for all of them.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = _OwnFolder(spark, _run_folder(spark).location)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def store(self, frame: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, for a table that is needed only within the block."""
+        with setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            return _written(frame, self._folder.path(_fresh_name(label)))
+
+    def keep(self, frame: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, for a result that outlives the block."""
+        with setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            return materialize(frame, label)
+
+
+def _run_folder(spark: SparkSession) -> _OwnFolder:
+    parent = shared_folder(spark)
+    if parent not in _run_folders:
+        _run_folders[parent] = _OwnFolder(spark, parent)
+        atexit.register(_run_folders[parent].remove)
+    return _run_folders[parent]
+
+
+def _fresh_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return read_parquet(frame.sparkSession, frame.schema, [path])

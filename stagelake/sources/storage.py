@@ -71,9 +71,13 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Write a small new UTF-8 file. An existing file is an error."""
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        """Write a small new file. An existing file is an error."""
         stream = self._fs.create(self._resolve(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
