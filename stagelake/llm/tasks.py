@@ -5,11 +5,7 @@ The functions return their rows as a dictionary of columns, which is cast to the
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -19,32 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stagelake.sources.scratch import scratch_path
-from stagelake.sources.storage import Folder
+from stagelake.sources.shipping import ship_package
 
 Columns = dict[str, Any]
 
 SLICE_BYTES = 8 << 20
 
-_applications_with_package: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that they need no installation."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
-    # A library that runs from a zip file was shipped by whoever submitted it.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder, name = Folder(spark, scratch_path(spark, "code")), f"{package.name}-{uuid.uuid4().hex}.zip"
-        folder.write_bytes(name, content.getvalue())
-        context.addPyFile(folder.path(name))
-    _applications_with_package.add(context.applicationId)
-
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings or binaries into even runs, none longer than ``max_bytes`` plus one value."""

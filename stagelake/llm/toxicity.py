@@ -27,6 +27,7 @@ from stagelake.llm import arrays, tasks
 from stagelake.llm.documents import keyed_texts, text_or_empty, unused_name
 from stagelake.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from stagelake.sources.scratch import Workspace
+from stagelake.sources.shipping import ship_package
 
 MAX_EXAMPLES = 50_000
 MAX_FEATURES = 5_000
@@ -119,7 +120,7 @@ def score_toxicity(
     texts are scored, without a shuffle. A null text is scored as empty, repeated rows are scored each,
     an empty table gives no rows, and other columns are passed on.
     """
-    tasks.ship_package(docs.sparkSession)
+    ship_package(docs.sparkSession)
 
     def predict(texts: pa.Array) -> pa.Array:
         rows = [row for run in tasks.slices(texts) for row in chain.probabilities(texts[run])]
