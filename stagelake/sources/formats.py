@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from stagelake.functions.casts import sql_string, text_as
 from stagelake.operators.documents import parse_text
+from stagelake.sources.layout import Layout
 
 ROW, BAD, EMPTY = "row", "bad", "empty"
 ERROR_COLUMNS = ("reason", "column_name", "field_text")
@@ -36,6 +37,10 @@ class FileFormat(Protocol):
     def record_columns(self) -> list[str]:
         """The names of the columns that hold a record."""
 
+    @property
+    def layout(self) -> Layout:
+        """How files are cut into the lines that :meth:`parse` is given."""
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the record, outcome and error columns to rows that have a ``line_text``."""
 
@@ -48,13 +53,15 @@ def good_rows(lines: DataFrame, file_format: FileFormat) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """Delimited text without a header, taken by position into a declared schema.
+    """Delimited text, taken by position into a declared schema.
 
     A field that starts with the quote is quoted, and a doubled quote inside it is one quote. In
     other fields the escape character makes the next character literal. A line is ``malformed`` if a
     quote or an escape is left open or text follows a closing quote, and has an ``unfit_value`` if a
     field does not fit its column's type. Short lines are padded with nulls and extra fields are
     ignored, unless ``exact_field_count`` rejects them for their ``field_count``.
+
+    Lines end at ``record_delimiter``. The first ``skip_header`` lines of each file count as empty.
     """
 
     schema: StructType
@@ -64,11 +71,15 @@ class CsvFormat:
     null_if: tuple[str, ...] = ("",)
     trim_space: bool = False
     exact_field_count: bool = False
+    skip_header: int = 0
+    record_delimiter: str = "\n"
 
     def __post_init__(self) -> None:
         marks = (self.delimiter, self.quote, self.escape)
         if any(len(mark) != 1 or mark.isalnum() for mark in marks) or len(set(marks)) != 3:
             raise ValueError("delimiter, quote and escape must be three different symbols")
+        if self.skip_header < 0 or not self.record_delimiter:
+            raise ValueError("skip_header cannot be negative, nor record_delimiter empty")
         if taken := RESERVED_COLUMNS.intersection(self.record_columns):
             raise ValueError(f"these column names are reserved: {', '.join(sorted(taken))}")
 
@@ -77,6 +88,11 @@ class CsvFormat:
         """The declared columns."""
         return self.schema.fieldNames()
 
+    @property
+    def layout(self) -> Layout:
+        """Lines with the chosen end, after a header if there is one."""
+        return Layout(self.record_delimiter, self.skip_header)
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Split each line into fields, cast them, and name the first thing that is wrong."""
         texts = [self._text_sql(str(place)) for place in range(len(self.schema))]
@@ -171,18 +187,25 @@ class JsonFormat:
 
     Each record goes whole into ``column``: as a variant, whose paths are fast to query once stored,
     or with ``as_text`` as JSON text. With ``strip_outer_array`` a line that is an array gives one
-    record per element, and ``element_no`` keeps their order.
+    record per element, and ``element_no`` keeps their order. With ``multi_line`` a file is any
+    sequence of values with white space between them, and each value counts as one line.
     """
 
     column: str = "v"
     strip_outer_array: bool = False
     as_text: bool = False
+    multi_line: bool = False
 
     @property
     def record_columns(self) -> list[str]:
         """The one column that holds the document."""
         return [self.column]
 
+    @property
+    def layout(self) -> Layout:
+        """Lines, or whole values."""
+        return Layout(json_values=self.multi_line)
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Check each line and turn it into its records."""
         parsed, value, is_valid = parse_text(lines, "line_text")

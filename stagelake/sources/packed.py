@@ -6,61 +6,18 @@ file by file get their files back from :func:`unpack_stage`.
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stagelake.operators.execution import side_by_side
-from stagelake.sources.stage import GZIP_SUFFIX, Stage
+from stagelake.sources.named_files import write_lines
+from stagelake.sources.stage import Stage
 from stagelake.sources.storage import Folder
 
 
 def unpack_stage(packed: DataFrame, location: str) -> Stage:
     """Write the packed files to a stage, under their own names; ``.gz`` names are compressed.
 
-    Executors write the files, streaming each from a sort that can spill. They go to a hidden
-    folder first and are then renamed, so that a reader never sees half a file.
+    This is one scan and one shuffle, and tasks both write and name the files. A path that would lead
+    out of the stage is an error.
     """
-    spark = packed.sparkSession
-    folder = Folder(spark, location)
-    hidden = f"_unpacking/{uuid.uuid4().hex}"
-    keyed = packed.withColumn("file_key", F.md5("file_path"))
-    is_gzip = F.col("file_path").endswith(GZIP_SUFFIX)
-
-    files, *_ = side_by_side(
-        spark,
-        keyed.select("file_path", "file_key").distinct().collect,
-        partial(_write_files, keyed.where(is_gzip), folder.path(hidden), "gzip"),
-        partial(_write_files, keyed.where(~is_gzip), folder.path(hidden), "none"),
-    )
-    for file_path, _ in files:
-        _check_name(file_path)
-    for parent in {posixpath.dirname(file_path) for file_path, _ in files}:
-        folder.make_folder(parent)
-    for file_path, file_key in files:
-        codec = "gzip" if file_path.endswith(GZIP_SUFFIX) else "none"
-        written = f"{hidden}/{codec}/file_key={file_key}"
-        (part,) = (name for name in folder.names(written) if name.startswith("part-"))
-        folder.rename(f"{written}/{part}", file_path)
-    return Stage(spark, location)
-
-
-def _write_files(keyed: DataFrame, location: str, codec: str) -> None:
-    (
-        keyed.select("file_key", "line_no", "line_text")
-        .repartition(keyed.sparkSession.sparkContext.defaultParallelism, "file_key")
-        .sortWithinPartitions("file_key", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_key")
-        .option("maxRecordsPerFile", 0)
-        .text(f"{location}/{codec}", compression=codec, lineSep="\n")
-    )
-
-
-def _check_name(file_path: str) -> None:
-    """Refuse names that would leave the stage, or that Spark's readers would pass over."""
-    if any(not part or part[0] in "._" or ":" in part for part in file_path.split("/")):
-        raise ValueError(f"not a usable name for a staged file: {file_path!r}")
+    write_lines(packed, Folder(packed.sparkSession, location))
+    return Stage(packed.sparkSession, location)

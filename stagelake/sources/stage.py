@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from os.path import commonprefix
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake.operators.numbering import with_positions
 from stagelake.schemas import BIGINT, STRING, columns
 from stagelake.sources.formats import FileFormat, good_rows
-from stagelake.sources.journal import Releases
-from stagelake.sources.storage import Folder, empty_frame, literal_glob
-
-GZIP_SUFFIX = ".gz"
+from stagelake.sources.layout import Layout, json_values, without_headers
+from stagelake.sources.named_files import GZIP_SUFFIX, read_lines
+from stagelake.sources.storage import OWN_PREFIX, Folder, empty_frame, literal_glob
+
+# Paths that Spark's readers pass over, cannot open, or wrongly take for compressed.
+OTHER_CODECS = ("bz2", "deflate", "gzip", "lz4", "snappy", "zst", "zstd")
+UNUSUAL_PATH = rf"(?i)(^|/)[._]|:|\.({'|'.join(OTHER_CODECS)})$"
+# What writers leave beside their files, and files that are still being written.
+BOOKKEEPING = re.compile(
+    rf"(^|/)(_temporary/|_spark_metadata/|\.spark-staging-|{OWN_PREFIX}_|_SUCCESS$|\.[^/]*\.crc$)|\._COPYING_$"
+)
 # One task has to decompress a gzip file. Above this size, others help it to parse the lines.
 LARGE_GZIP_BYTES = 8 * 1024 * 1024
 LINES_PER_RUN = 16_384
@@ -34,14 +44,15 @@ class Stage:
     """The files in a folder and all its subfolders, told apart by their relative ``file_path``.
 
     A ``prefix`` is a prefix of that path: ``2019/`` is one folder, ``2019`` also covers
-    ``2019_resent/``, and a file's own path names that file. No other file is opened. As everywhere
-    in Spark, files and folders whose names start with ``_`` or ``.`` are not data. A location that
-    was filled by an export stands for the files of its latest export.
+    ``2019_resent/``, and a file's own path names that file. No other file is opened.
+
+    Every file counts, whatever its name, except ``BOOKKEEPING``; only ``.gz`` means compressed. Spark's
+    readers take the usual names, and tasks open the others themselves.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, Releases(spark, location).current() or location)
+        self._folder = Folder(spark, location)
         if not self._folder.exists():
             raise FileNotFoundError(f"no stage at {location}")
 
@@ -52,26 +63,37 @@ class Stage:
 
     def files(self, prefix: str = "") -> DataFrame:
         """List ``file_path`` and ``stored_bytes`` of the non-empty files, without opening them."""
-        paths = self._paths_under(prefix)
-        if not paths:
-            return empty_frame(self.spark, FILES)
-        listing = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-        return listing.select(self._file_path(), F.col("length").alias("stored_bytes"))
-
-    def lines(self, prefix: str = "", suffix: str = "") -> DataFrame:
+        listing = self._usual_files(prefix)
+        if unusual := self._unusual_files(prefix):
+            sizes = pa.table({"file_path": list(unusual), "stored_bytes": list(unusual.values())})
+            listing = listing.union(self.spark.createDataFrame(sizes))
+        return listing
+
+    def all_names(self) -> DataFrame:
+        """Every ``file_path``, also of empty files. Unlike :meth:`files`, this lists them one by one."""
+        names = [path for path, _ in self._folder.walk() if not BOOKKEEPING.search(path)]
+        return self.spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
+
+    def lines(self, prefix: str = "", suffix: str = "", layout: Layout = Layout()) -> DataFrame:
         """All lines of the files whose paths start and end as given.
 
         Large plain files are read in several splits; ``split_start`` is the split's byte offset,
         and ``position`` counts up within it.
         """
-        return self._read(self._paths_under(prefix), suffix)
+        unusual = [path for path in self._unusual_files(prefix) if path.endswith(suffix)]
+        return self._read(self._paths_under(prefix), unusual, layout, suffix)
 
-    def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
-        """All lines of exactly these files."""
-        return self._read([literal_glob(self._folder.path(name)) for name in file_paths])
+    def lines_of(self, paths: Sequence[str], layout: Layout = Layout()) -> DataFrame:
+        """All lines of exactly these files and folders; a folder's path ends with a slash."""
+        named, folders = set(paths), tuple(path for path in paths if path.endswith("/"))
+        unusual = [p for p in self._unusual_files(commonprefix(list(paths))) if p in named or p.startswith(folders)]
+        usual = [literal_glob(self._folder.path(path)) for path in paths if not re.search(UNUSUAL_PATH, path)]
+        return self._read(usual, unusual, layout)
 
     def stream_lines(self, suffix: str = "") -> DataFrame:
-        """The lines of files as they arrive, each file once."""
+        """The lines of files as they arrive, each file once. It will not start over files it would miss."""
+        if missed := [path for path in self._unusual_files("") if path.endswith(suffix)]:
+            raise ValueError(f"a stream cannot read {missed[0]}; rename the file or use a load")
         reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS, **_text_options(suffix))
         return self._as_lines(reader.text(literal_glob(self.location)))
 
@@ -80,18 +102,21 @@ class Stage:
 
         A batch cannot be read file by file, so it is dealt out whole if the stage has large gzip files.
         """
-        large_files = self.files().where(_is_large_gzip(F.col("file_path"), F.col("stored_bytes")))
         lines = with_positions(batch)
-        return lines if large_files.isEmpty() else lines.repartition("file_path", line_run())
+        return lines.repartition("file_path", line_run()) if self.has_large_gzip() else lines
+
+    def has_large_gzip(self) -> bool:
+        """Whether some file is too large for the task that decompresses it to parse it as well."""
+        return not self._usual_files("").where(_is_large_gzip(F.col("file_path"), F.col("stored_bytes"))).isEmpty()
 
     def scan(self, file_format: FileFormat, prefix: str = "", suffix: str = "") -> DataFrame:
         """Query files in place: ``file_path`` and the records of all good lines."""
-        return good_rows(self.lines(prefix, suffix), file_format)
+        return good_rows(self.lines(prefix, suffix, file_format.layout), file_format)
 
     def inventory(self, prefix: str = "") -> DataFrame:
         """Per file, its number of lines and its size, both uncompressed and as stored."""
-        paths = self._paths_under(prefix)
-        lines = self._as_lines(self._scan_text(paths)) if paths else empty_frame(self.spark, LINES)
+        whole, shared_out = self._scans(self._paths_under(prefix), list(self._unusual_files(prefix)), Layout())
+        lines = whole.union(shared_out)
         contents = lines.groupBy("file_path").agg(
             F.count("*").alias("num_lines"), F.sum(F.octet_length("line_text") + 1).alias("text_bytes")
         )
@@ -110,17 +135,54 @@ class Stage:
             return []
         return [f"{literal_glob(self.location)}/{pattern}"]
 
-    def _read(self, paths: list[str], suffix: str = "") -> DataFrame:
+    def _usual_files(self, prefix: str) -> DataFrame:
+        paths = self._paths_under(prefix)
         if not paths:
-            return empty_frame(self.spark, LINES)
-        scan, file = self._scan_text(paths, suffix), F.col("_metadata")
-        # Conditions on file metadata choose files before any is opened, so each is read only once.
-        is_large = _is_large_gzip(file["file_name"], file["file_size"])
-        small, large = (with_positions(self._as_lines(scan.where(test))) for test in (~is_large, is_large))
-        return small.union(large.repartition("file_path", line_run()))
-
-    def _scan_text(self, paths: list[str], suffix: str = "") -> DataFrame:
-        return self.spark.read.options(recursiveFileLookup=True, **_text_options(suffix)).text(paths)
+            return empty_frame(self.spark, FILES)
+        listing = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        return listing.where(self._is_usual()).select(self._file_path(), F.col("length").alias("stored_bytes"))
+
+    def _unusual_files(self, prefix: str) -> dict[str, int]:
+        """Their paths and sizes. They are only searched for if the usual files leave bytes unexplained."""
+        folder = prefix[: prefix.rfind("/") + 1]
+        if not self._folder.exists(folder):
+            return {}
+        if self._folder.total_bytes(folder) == (self._usual_files(folder).agg(F.sum("stored_bytes")).first()[0] or 0):
+            return {}
+        return {
+            path: size
+            for path, size in self._folder.walk(folder)
+            if size and path.startswith(prefix) and re.search(UNUSUAL_PATH, path) and not BOOKKEEPING.search(path)
+        }
+
+    def _read(self, paths: list[str], unusual: list[str], layout: Layout, suffix: str = "") -> DataFrame:
+        scans = self._scans(paths, unusual, layout, suffix)
+        whole, shared_out = (with_positions(without_headers(scan, layout.header_lines)) for scan in scans)
+        lines = whole.union(shared_out.repartition("file_path", line_run()))
+        return json_values(lines) if layout.json_values else lines
+
+    def _scans(self, paths: list[str], unusual: list[str], layout: Layout, suffix: str = "") -> list[DataFrame]:
+        """The lines that their reading task can parse, and those of files that cannot be read in splits."""
+        whole = shared_out = empty_frame(self.spark, LINES).drop("position")
+        if paths:
+            options = _text_options(suffix) | {"lineSep": layout.line_end, "recursiveFileLookup": True}
+            scan, file = self.spark.read.options(**options).text(paths).where(self._is_usual()), F.col("_metadata")
+            # Conditions on file metadata choose files before any is opened, so each is read only once.
+            is_large = _is_large_gzip(file["file_name"], file["file_size"])
+            whole, shared_out = self._as_lines(scan.where(~is_large)), self._as_lines(scan.where(is_large))
+        if unusual:
+            lines = read_lines(self.spark, self._folder, unusual, layout.line_end)
+            shared_out = shared_out.unionByName(lines.withColumn("split_start", F.lit(0).cast("bigint")))
+        return [whole, shared_out]
+
+    def _is_usual(self) -> Column:
+        """The opposite of ``UNUSUAL_PATH`` in cheap tests, because Spark repeats it for every line."""
+        uri = F.col("_metadata.file_path")
+        below = F.substr(uri, F.length(F.substring_index(uri, "/", self.location.count("/") + 1)) + 1)
+        suspect = uri.contains("/_") | uri.contains("/.") | (F.substring_index(uri, ":", 2) != uri)
+        odd_name = suspect & below.rlike("/[._]|:")
+        name = F.col("_metadata.file_name")
+        return ~(odd_name | (name.contains(".") & F.lower(F.substring_index(name, ".", -1)).isin(*OTHER_CODECS)))
 
     def _as_lines(self, scan: DataFrame) -> DataFrame:
         return scan.select(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The names of this library's own bookkeeping folders start like this.
+OWN_PREFIX = "_stagelake"
+
 
 def literal_glob(path: str) -> str:
     """Escape a path so that Spark's readers do not take parts of it for wildcards."""
@@ -57,6 +60,21 @@ class Folder:
         entries = self._fs.listStatus(self._resolve(relative))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def walk(self, relative: str = "") -> Iterator[tuple[str, int]]:
+        """The path from this folder and the size of every file below a subfolder, whatever its name."""
+        files = self._fs.listFiles(self._resolve(relative), True)
+        while files.hasNext():
+            file = files.next()
+            yield file.getPath().toString()[len(self.location) + 1 :], file.getLen()
+
+    def total_bytes(self, relative: str = "") -> int:
+        """The size of all files below a subfolder."""
+        return self._fs.getContentSummary(self._resolve(relative)).getLength()
+
+    def uri(self) -> str:
+        """Where the existing folder really is, past any mount table, for libraries other than Spark."""
+        return self._fs.resolvePath(self._resolve("")).toUri().toASCIIString()
+
     def make_folder(self, relative: str = "") -> None:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._resolve(relative))

@@ -23,7 +23,7 @@ class Validation:
 
 def validate(stage: Stage, file_format: FileFormat, prefix: str = "") -> Validation:
     """Check staged files in one pass, which keeps the bad lines and only counts the others."""
-    parsed = file_format.parse(stage.lines(prefix))
+    parsed = file_format.parse(stage.lines(prefix, layout=file_format.layout))
     line_text = F.make_valid_utf8("line_text").alias("line_text")
     reject = F.when(F.col("outcome") == BAD, F.struct("position", *ERROR_COLUMNS, line_text))
     tally = materialize(
