@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from stagelake.operators.documents import parse_text
 from stagelake.operators.execution import spread
 from stagelake.sources.formats import CsvFormat
-from stagelake.sources.journal import Releases
+from stagelake.sources.outlet import Outlet
 from stagelake.sources.stage import Stage
-from stagelake.sources.storage import Folder
+from stagelake.sources.storage import OWN_PREFIX, Folder
 
 # A gzip file cannot be read in splits, so none should be large.
 LINES_PER_FILE = 1_000_000
-SET_ASIDE_FOLDER = "_set_aside/rows"
+SET_ASIDE_FOLDER = f"{OWN_PREFIX}_set_aside/rows"
 MICROSECOND_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -23,14 +23,16 @@ MICROSECOND_TIMES = {
 
 
 def export_csv(rows: DataFrame, location: str, csv_format: CsvFormat | None = None) -> Stage:
-    """Replace a stage's files by the rows of a table, as CSV without a header."""
+    """Write a table to a stage as CSV without a header, in the place of the earlier export there."""
     lines = (csv_format or CsvFormat(rows.schema)).render(spread(rows))
-    Releases(rows.sparkSession, location).publish(lambda folder: _write_lines(lines.write, folder))
+    Outlet(rows.sparkSession, location).publish(
+        lambda folder: _write_lines(lines.write, folder), rename=lambda name: name.replace(".txt.", ".csv.")
+    )
     return Stage(rows.sparkSession, location)
 
 
 def export_json(rows: DataFrame, location: str, document_column: str) -> Stage:
-    """Replace a stage's files by one JSON object per row.
+    """Write one JSON object per row to a stage's folder ``records``, in the place of the earlier export.
 
     The JSON text in ``document_column`` is nested as a value, not wrapped in a string. Rows where
     it is invalid are not exported; :func:`set_aside_rows` lists them.
@@ -55,7 +57,7 @@ def export_json(rows: DataFrame, location: str, document_column: str) -> Stage:
         if folder.exists("valid=false"):
             folder.rename("valid=false", f"{SET_ASIDE_FOLDER}/invalid_json")
 
-    Releases(spark, location).publish(write)
+    Outlet(spark, location).publish(write, rename=lambda name: name.replace("valid=true", "records"))
     return Stage(spark, location)
 
 

@@ -64,9 +64,9 @@ def test_unpacking_restores_every_byte_in_line_order(spark, tmp_path):
     assert gzip.decompress((tmp_path / "d.gz").read_bytes()) == b'\n"x"\n\n'
 
 
-@pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", "a/_hidden.csv"])
-def test_unpacking_refuses_names_that_could_not_be_read_back(spark, tmp_path, name):
-    with pytest.raises(ValueError):
+@pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv"])
+def test_unpacking_refuses_paths_that_lead_out_of_the_stage(spark, tmp_path, name):
+    with pytest.raises(Exception, match="not a path below the stage"):
         unpack_stage(frame(spark, PACKED_STAGE, [(name, 1, "1")]), str(tmp_path / "stage"))
 
 
