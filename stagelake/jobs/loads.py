@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from stagelake.sources.storage import read_parquet
 from stagelake.sources.validation import validate
 from stagelake.tables.database import Database, Table
 from stagelake.tables.loading import Load, OnError, copy_into, loaded_files, top_folder
+from stagelake.tables.reloading import sync_into
 
 TRIP_FILES = CsvFormat(schemas.TRIPS)
 FLAT_TRIP_FILES = CsvFormat(schemas.FLAT_TRIPS)
@@ -34,10 +36,21 @@ def trip_table(database: Database) -> Table:
 
 
 def load_trips(
-    stage: Stage, database: Database, prefix: str = "", on_error: OnError = OnError.CONTINUE
+    stage: Stage,
+    database: Database,
+    prefix: str = "",
+    on_error: OnError = OnError.CONTINUE,
+    skip_header: int = 0,
+    record_delimiter: str = "\n",
 ) -> Load:
     """Load new CSV files of star-schema trips into the table ``trips``."""
-    return copy_into(trip_table(database), stage, TRIP_FILES, prefix=prefix, on_error=on_error)
+    files = replace(TRIP_FILES, skip_header=skip_header, record_delimiter=record_delimiter)
+    return copy_into(trip_table(database), stage, files, prefix=prefix, on_error=on_error)
+
+
+def sync_trips(stage: Stage, database: Database) -> Load:
+    """Load new trip files, and replace the rows and bad lines of files that came again, corrected."""
+    return sync_into(trip_table(database), stage, TRIP_FILES, on_error=OnError.CONTINUE)
 
 
 def load_flat_trips(
@@ -59,13 +72,13 @@ def load_weather(
     )
 
 
-def load_logs(stage: Stage, database: Database, prefix: str = "") -> Load:
+def load_logs(stage: Stage, database: Database, prefix: str = "", multi_line: bool = False) -> Load:
     """Load new log files into ``log_records`` with ids and a stamp; skip files with a bad line."""
     schema = StructType([*schemas.LOG_RECORDS, schemas.LINEAGE["file_path"]])
     return copy_into(
         database.table("log_records").declare(schema),
         stage,
-        LOG_FILES,
+        replace(LOG_FILES, multi_line=multi_line),
         prefix=prefix,
         on_error=OnError.SKIP_FILE,
         computed={"dts_json": utc_now()},

@@ -16,9 +16,8 @@ from stagelake.tables.loading import Load, LoadError
 def promote_weather(stage: Stage, prod: Database) -> DataFrame:
     """Clone production, load and check weather in the clone, promote it, and publish the view.
 
-    Production changes in one step, after the check. The clone lies in a subfolder of production,
-    because the promoted table goes on using the files that were loaded there. The result has the
-    row count of every object after each phase.
+    Production changes in one step, after the check, and gets its own copy of the table, so the clone's
+    folder can be cleared away afterwards. The result has the row count of every object after each phase.
     """
     dev = Database(prod.spark, prod.folder.path("dev"), "dev")
     dev.clone_from(prod)

@@ -1,9 +1,9 @@
 """Tables as lists of Parquet folders, with a log of the statements that changed them.
 
 Plain Parquet tables can be neither updated nor read as of an earlier time. Here a statement is an
-ordinary Spark job that writes new folders and then logs which folders make up each table. Folders
-are never changed or removed. So an earlier state stays readable, a job that stops changes nothing,
-and clone, swap, drop, undrop and restore cost the same at any table size.
+ordinary Spark job that writes new folders and then logs which folders the table gained and lost.
+Folders are never changed or removed, so an earlier state stays readable and a job that stops changes
+nothing. A clone is a copy, and shares no file with its source.
 """
 
 from __future__ import annotations
@@ -11,24 +11,33 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stagelake.operators.execution import side_by_side
 from stagelake.operators.joins import with_keys, without_keys
 from stagelake.schemas import STATEMENT_HISTORY
 from stagelake.sources.journal import ConcurrentWriteError, Journal
 from stagelake.sources.storage import Folder, empty_frame, literal_glob, read_parquet
+from stagelake.tables.deltas import difference, patched
 
 RowsToRows = Callable[[DataFrame], DataFrame]
 
 # A data folder's path from its random name on, which is spelled alike in paths and in URIs.
 FOLDER_ENDING = r"^.*/([0-9a-f]{32}(?:/[^/]+)*)"
+# Loads and deletes sort their rows into subfolders by these columns, which are no partition keys.
+SORTING_COLUMNS = ("outcome", "_deleted")
+# The subfolders of a load that record its files and its bad lines.
+LOAD_RECORD = ("splits", "lines/outcome=bad")
+# Progress marks that belong to the stream which feeds one very table.
+STREAM_MARKS = ("checkpoint", "batch_id")
 
 
 class UnknownTableError(LookupError):
@@ -67,7 +76,8 @@ class TableState:
         groups = defaultdict(list)
         for folder in self.folders:
             name = folder.rpartition("/")[2]
-            groups[name if "=" in name else ""].append(folder)
+            is_partition = "=" in name and name.partition("=")[0] not in SORTING_COLUMNS
+            groups[name if is_partition else ""].append(folder)
         return groups
 
     def with_folders(self, added: Sequence[str], without: Sequence[str] = ()) -> TableState:
@@ -93,6 +103,8 @@ class Database:
         self.user_name = spark.sparkContext.sparkUser()
         self.session_id = uuid.uuid4().hex
         self._journal = Journal(spark, self.folder.path("statements"))
+        self._record = cache(self._journal.record)
+        self._replayed: tuple[int, dict[str, Any]] = (0, {})
         self._views: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {}
 
     def table(self, name: str) -> Table:
@@ -127,9 +139,10 @@ class Database:
         return self.spark.read.schema(STATEMENT_HISTORY).json(literal_glob(self._journal.location))
 
     def clone_from(self, source: Database) -> str:
-        """Make this database an independent copy of all tables of another, sharing its files."""
-        gone = dict.fromkeys(self.states())
-        return self.commit(f"clone database {source.folder.location}", gone | source.states())
+        """Make this database a copy of all tables of another."""
+        originals, gone = source.states(), dict.fromkeys(self.states())
+        copies = side_by_side(self.spark, *(partial(self.table(name).copied, s) for name, s in originals.items()))
+        return self.commit(f"clone database {source.folder.location}", gone | dict(zip(originals, copies)))
 
     def drop(self) -> str:
         """Drop every table. Each can be brought back with :meth:`Table.undrop`."""
@@ -141,16 +154,23 @@ class Database:
 
     def last_known_state(self, name: str) -> TableState:
         """A table's state when it last existed."""
-        for record in self._journal.newest_first():
-            if name in record["tables"]:
-                return TableState(**record["tables"][name])
+        for number in range(len(self._journal), 0, -1):
+            delta = self._record(number)["tables"]
+            if name in delta["change"]:
+                return self._states_at(number)[name]
         raise UnknownTableError(f"there never was a table {name}")
 
+    def deletions(self, name: str, since: str) -> Iterator[dict[str, Any]]:
+        """For each delete from a table, from a statement on: the folders it ``read``, ``kept`` and ``removed``."""
+        notes = (self._record(n)["deletion"] for n in range(self._number(since), len(self._journal) + 1))
+        return (note for note in notes if note and note["table"] == name)
+
     def commit(
         self,
         text: str,
         changes: Mapping[str, TableState | None],
         based_on: Mapping[str, TableState | None] | None = None,
+        deletion: Mapping[str, Any] | None = None,
     ) -> str:
         """Log a statement that gives tables new states, or none, and return its id.
 
@@ -161,28 +181,35 @@ class Database:
         for name, expected in (based_on or {}).items():
             if states.get(name) != expected:
                 raise ConcurrentWriteError(f"table {name} changed during: {text}")
-        tables = {name: asdict(s) for name, s in {**states, **changes}.items() if s is not None}
+        old = {name: asdict(states[name]) for name in changes if name in states}
+        new = {name: asdict(state) for name, state in changes.items() if state is not None}
         record = {
             "query_id": f"{last + 1:010d}-{uuid.uuid4().hex[:12]}",
             "query_text": text,
             "start_time": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f"),
             "user_name": self.user_name,
             "session_id": self.session_id,
-            "tables": tables,
+            "tables": difference(old, new),
+            "deletion": deletion,
         }
         self._journal.append(last + 1, record)
         self._refresh_views(set(changes))
         return record["query_id"]
 
     def _states_at(self, number: int) -> dict[str, TableState]:
-        tables = self._journal.record(number)["tables"] if number else {}
+        """Apply the logged changes, going on from the last answer unless that was a later one."""
+        replayed = self._replayed
+        known, tables = replayed if replayed[0] <= number else (0, {})
+        for following in range(known + 1, number + 1):
+            tables = patched(tables, self._record(following)["tables"])
+        self._replayed = (number, tables)
         return {name: TableState(**state) for name, state in tables.items()}
 
     def _number(self, statement_id: str) -> int:
         digits = statement_id.partition("-")[0]
         number = int(digits) if digits.isdecimal() else 0
         is_logged = 0 < number <= len(self._journal)
-        if not is_logged or self._journal.record(number)["query_id"] != statement_id:
+        if not is_logged or self._record(number)["query_id"] != statement_id:
             raise UnknownStatementError(f"no statement has the id {statement_id!r}")
         return number
 
@@ -245,40 +272,33 @@ class Table:
             for name, value in assignments.items()
         }
         text = f"update {self.name} set {', '.join(assignments)}"
-        return self._rewrite(text, lambda rows: rows.where(condition), lambda rows: rows.withColumns(values))
+        old = self.state()
+        new = self.rewritten(old, lambda rows: rows.where(condition), lambda rows: rows.withColumns(values))
+        return self.commit(text, old, new)
 
     def delete(self, where: Column) -> str:
-        """Remove the rows where a condition is true; where it is null they stay."""
-        return self._rewrite(
-            f"delete from {self.name}",
-            lambda rows: rows.where(where),
-            lambda rows: rows.where(~where.eqNullSafe(True)),
-        )
+        """Remove the rows where a condition on their values is true; where it is null they stay."""
+        return self._delete(f"delete from {self.name}", lambda rows: rows.withColumn("_deleted", where))
 
     def delete_matching(self, keys: DataFrame) -> str:
         """Remove the rows whose key occurs in ``keys``. As with SQL's ``IN``, null keys stay."""
-        return self._rewrite(
-            f"delete from {self.name} by {', '.join(keys.columns)}",
-            lambda rows: rows.join(keys, keys.columns, "left_semi"),
-            lambda rows: rows.join(keys, keys.columns, "left_anti"),
-        )
+        doomed = keys.distinct().withColumn("_deleted", F.lit(True))
+        text = f"delete from {self.name} by {', '.join(keys.columns)}"
+        return self._delete(text, lambda rows: rows.join(doomed, keys.columns, "left"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> str:
         """Put rows in the place of all stored rows with the same keys, and add the others."""
-        return self._rewrite(
-            f"merge into {self.name}",
-            lambda stored: with_keys(stored, rows.select(*keys)),
-            lambda stored: without_keys(stored, rows.select(*keys)).unionByName(rows),
-        )
+        old, taken = self.state(), rows.select(*keys)
+        others = self.rewritten(old, partial(with_keys, keys=taken), partial(without_keys, keys=taken))
+        return self.commit(f"merge into {self.name}", old, others.with_folders([self.store(conform(rows, old.schema))]))
 
     def compact(self) -> str:
         """Rewrite the many small folders of frequent appends as one, or as one per partition."""
         old = new = self.state()
         for label, folders in old.folders_by_partition().items():
             if len(folders) > 1:
-                merged = f"{self.new_folder()}/{label}".rstrip("/")
-                read_parquet(self.database.spark, old.schema, folders).hint("rebalance").write.parquet(merged)
-                new = new.with_folders([merged], without=folders)
+                rows = read_parquet(self.database.spark, old.schema, folders).hint("rebalance")
+                new = new.with_folders([self.store(rows, label)], without=folders)
         return self.commit(f"compact table {self.name}", old, new)
 
     def truncate(self) -> str:
@@ -298,13 +318,10 @@ class Table:
         return self.commit(f"undrop table {self.name}", None, state)
 
     def clone_from(self, source: Table, before: str | None = None) -> str:
-        """Create or replace this table as a copy of another, now or just before a statement.
-
-        The two share their unchanging files; a statement on either leaves the other alone.
-        """
+        """Create or replace this table as a copy of another, now or just before a statement."""
         text = f"create or replace table {self.name} clone {source.name}"
         moment = "" if before is None else f" before {before}"
-        return self.database.commit(text + moment, {self.name: source.state(before)})
+        return self.database.commit(text + moment, {self.name: self.copied(source.state(before))})
 
     def swap_with(self, other_name: str) -> str:
         """Exchange two tables of the database in one step."""
@@ -315,9 +332,9 @@ class Table:
             based_on={self.name: mine, other_name: theirs},
         )
 
-    def store(self, rows: DataFrame) -> str:
+    def store(self, rows: DataFrame, partition: str = "") -> str:
         """Write rows to a new folder, which no reader sees until a state that lists it is logged."""
-        folder = self.new_folder()
+        folder = f"{self.new_folder()}/{partition}".rstrip("/")
         rows.write.parquet(folder)
         return folder
 
@@ -329,19 +346,49 @@ class Table:
         """Log a statement that takes the table from one state to the next."""
         return self.database.commit(text, {self.name: new}, based_on={self.name: old})
 
-    def _rewrite(self, text: str, affected: RowsToRows, change: RowsToRows) -> str:
-        """Log a statement that applies a change to those folders that hold affected rows."""
-        old = self.state()
-        folders = self._folders_with(old, affected)
-        rows = change(read_parquet(self.database.spark, old.schema, folders))
-        written = self.store(conform(rows, old.schema))
-        return self.commit(text, old, old.with_folders([written], without=folders))
+    def rewritten(self, state: TableState, affected: RowsToRows, change: RowsToRows) -> TableState:
+        """The state after applying a change to those folders that hold affected rows, if any do."""
+        folders = self._folders_with(state, affected)
+        if not folders:
+            return state
+        rows = change(read_parquet(self.database.spark, state.schema, folders))
+        return state.with_folders([self.store(conform(rows, state.schema))], without=folders)
+
+    def copied(self, state: TableState) -> TableState:
+        """Copy the rows and the record of loads of any table's state into this table's folder."""
+        folders = [
+            self.store(read_parquet(self.database.spark, state.schema, folders), label)
+            for label, folders in state.folders_by_partition().items()
+        ]
+        progress = {mark: value for mark, value in state.progress.items() if mark not in STREAM_MARKS}
+        return TableState(state.columns, folders, self.copy_load_record(state.loads), progress)
+
+    def copy_load_record(self, loads: Sequence[str], keep: RowsToRows = lambda rows: rows) -> list[str]:
+        """Write what loads have recorded, or the part to ``keep``, to one new folder that stands for them."""
+        spark, merged = self.database.spark, self.new_folder()
+        for part in LOAD_RECORD:
+            if found := [literal_glob(f"{load}/{part}") for load in loads if Folder(spark, load).exists(part)]:
+                keep(spark.read.parquet(*found, recursiveFileLookup=True)).write.parquet(f"{merged}/{part}")
+        return [merged] if loads else []
+
+    def _delete(self, text: str, mark: RowsToRows) -> str:
+        """Write kept and removed rows to a folder each, so that a recovery need read only the removed."""
+        spark, old = self.database.spark, self.state()
+        read = self._folders_with(old, lambda rows: mark(rows).where("_deleted"))
+        if not read:
+            return self.commit(text, old, old)
+        folder, deleted = Folder(spark, self.new_folder()), F.col("_deleted").eqNullSafe(True).alias("_deleted")
+        rows = mark(read_parquet(spark, old.schema, read)).select(*old.schema.fieldNames(), deleted)
+        rows.write.partitionBy("_deleted").parquet(folder.location)
+        kept, removed = ([folder.path(n)] if folder.exists(n) else [] for n in ("_deleted=false", "_deleted=true"))
+        note = {"table": self.name, "read": read, "kept": kept, "removed": removed}
+        return self.database.commit(text, {self.name: old.with_folders(kept, without=read)}, {self.name: old}, note)
 
     def _folders_with(self, state: TableState, affected: RowsToRows) -> list[str]:
         """Find them in a scan of only the columns that the condition needs."""
-        if len(state.folders) < 2:
-            return state.folders
         rows = read_parquet(self.database.spark, state.schema, state.folders)
+        if len(state.folders) < 2:
+            return [] if affected(rows).isEmpty() else state.folders
         ending = F.regexp_extract("_metadata.file_path", f"{FOLDER_ENDING}/[^/]+$", 1).alias("_ending")
         found = {row[0] for row in affected(rows.select("*", ending)).select("_ending").distinct().collect()}
         return [folder for folder in state.folders if re.match(FOLDER_ENDING, folder)[1] in found]

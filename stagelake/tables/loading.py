@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from stagelake.operators.numbering import with_line_numbers, with_sequence, with_storage_place
 from stagelake.schemas import BIGINT, STRING, columns
 from stagelake.sources.formats import BAD, EMPTY, ERROR_COLUMNS, ROW, FileFormat
+from stagelake.sources.layout import Layout
 from stagelake.sources.stage import Stage, line_run
 from stagelake.sources.storage import Folder, literal_glob, read_parquet
 from stagelake.tables.database import Table, TableState, conform
@@ -116,16 +117,18 @@ def prepare_load(
     on_error: OnError = OnError.ABORT,
     computed: Mapping[str, Column] | None = None,
     sequence: str | None = None,
+    onto: TableState | None = None,
 ) -> Load:
     """Write the rows of the staged files that a declared table has not taken yet.
 
     The table's columns are filled by name: from the format's record columns, from ``computed``
     expressions over those, from ``file_path`` and ``load_no``, and, for the column named by
-    ``sequence``, with ids that continue from its greatest value in order of file and line.
+    ``sequence``, with ids that continue from its greatest value in order of file and line. The load
+    builds ``onto`` the given state of the table, or else on its current one.
     """
-    before = table.state()
+    before = onto or table.state()
     text = f"copy into {table.name} from {stage.location}/{prefix}"
-    lines = _new_lines(stage, prefix, before)
+    lines = _new_lines(stage, prefix, before, file_format.layout)
     if lines is None:
         return Load(table, text, before, before.with_progress({"load_no": _next_load_no(before)}))
     landing = land(table, before, lines, file_format, on_error, computed)
@@ -190,14 +193,27 @@ def top_folder(file_path: Column) -> Column:
     return F.when(file_path.contains("/"), F.substring_index(file_path, "/", 1)).otherwise("")
 
 
-def _new_lines(stage: Stage, prefix: str, state: TableState) -> DataFrame | None:
-    """The lines of files that are not on record. Only names are collected, as a scan lists them."""
-    listed = stage.files(prefix).select("file_path")
+def new_paths(listed: DataFrame, taken: DataFrame, prefix: str = "") -> list[str]:
+    """The fewest paths within a prefix that cover the listed files which are not taken.
+
+    A folder with no taken file below it stands for all its files, so single files are only named, and
+    collected, where they have arrived among older ones.
+    """
+    parts = F.split("file_path", "(?<=/)")
+    above = F.explode(F.transform(parts, lambda _, n: F.array_join(F.slice(parts, 1, n + 1), ""))).alias("path")
+    within = listed.select("file_path", above).where(F.col("path").startswith(prefix))
+    untouched = within.join(taken.select(above).distinct(), "path", "left_anti")
+    topmost = untouched.groupBy("file_path").agg(F.min("path").alias("path")).select("path").distinct()
+    return sorted(path for (path,) in topmost.collect())
+
+
+def _new_lines(stage: Stage, prefix: str, state: TableState, layout: Layout) -> DataFrame | None:
+    """The lines of the files that are not on record."""
     if not state.loads:
-        return None if listed.isEmpty() else stage.lines(prefix)
+        return stage.lines(prefix, layout=layout)
     taken = _splits(stage.spark, state.loads).where(F.col("status") != "failed")
-    names = [file_path for (file_path,) in listed.join(taken, "file_path", "left_anti").collect()]
-    return stage.lines_of(names) if names else None
+    paths = new_paths(stage.files(prefix), taken, prefix)
+    return stage.lines_of(paths, layout) if paths else None
 
 
 def _next_load_no(state: TableState) -> int:

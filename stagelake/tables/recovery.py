@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stagelake.operators.differences import change_feed, missing_rows
 from stagelake.operators.history import find_statements
+from stagelake.sources.storage import read_parquet
 from stagelake.tables.database import Database, Table, UnknownStatementError
 
 
@@ -39,7 +40,7 @@ def changes_since(table: Table, before: str) -> DataFrame:
 
 def restore(table: Table, before: str) -> str:
     """Make the state just before a statement the newest one. Later changes are undone with it."""
-    return table.clone_from(table, before)
+    return table.database.commit(f"restore table {table.name} before {before}", {table.name: table.state(before)})
 
 
 def restore_by_swap(table: Table, before: str) -> Table:
@@ -60,7 +61,25 @@ def recover_rows(table: Table, before: str, keep_copies: bool = False) -> str:
     Rows inserted since then stay. Identical lost rows come back once, unless ``keep_copies`` is
     set. An update counts as the loss of the old row, which then stands beside the new one.
     """
-    return table.insert(missing_rows(table.read(before), table.read(), keep_copies))
+    return table.insert(missing_rows(*differing_parts(table, before), keep_copies))
+
+
+def differing_parts(table: Table, before: str) -> tuple[DataFrame, DataFrame]:
+    """Enough of an earlier state and of the current one to tell which rows were lost.
+
+    A delete takes all copies of a row or none. So after deletes and appends, these are just the removed
+    rows and the appended ones, however large the table. After other statements they are both states.
+    """
+    then, now = table.state(before), table.state()
+    surviving, removed = set(then.folders), []
+    for deletion in table.database.deletions(table.name, since=before):
+        if surviving.issuperset(deletion["read"]):
+            surviving = surviving.difference(deletion["read"]).union(deletion["kept"])
+            removed += deletion["removed"]
+    if not surviving.issubset(now.folders):
+        return table.read(before), table.read()
+    spark, added = table.database.spark, [folder for folder in now.folders if folder not in surviving]
+    return read_parquet(spark, then.schema, removed), read_parquet(spark, now.schema, added)
 
 
 def _find(

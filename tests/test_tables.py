@@ -192,3 +192,39 @@ def test_a_summary_merges_appends_and_is_rebuilt_after_a_delete(spark, table):
     summary.refresh(table, target)
     assert bag(target.read(), "k", "n", "last") == bag([(None, 1, "c"), (3, 1, None)])
     assert summarized == [5, 2, 2]
+
+
+def test_a_clone_reads_only_files_of_its_own(spark, table, tmp_path):
+    other = Database(spark, str(tmp_path / "other"))
+    other.clone_from(table.database)
+    other.table("copy").clone_from(table)
+    for name in ("t", "copy"):
+        files = other.read(name).inputFiles()
+        assert files and all(f"/other/data/{name}/" in file for file in files)
+
+
+def test_the_log_grows_in_proportion_to_the_appends(spark, table, tmp_path):
+    for _ in range(60):
+        table.commit("insert", table.state(), table.state().with_folders([table.new_folder()]))
+    sizes = [file.stat().st_size for file in sorted((tmp_path / "data base/statements").glob("*.json"))]
+    assert sizes[-1] == sizes[1]
+    assert Database(spark, table.database.folder.location).states() == table.database.states()
+
+
+def test_a_statement_that_matches_nothing_rewrites_nothing(table):
+    state = table.state()
+    table.delete(F.col("k") == 99)
+    table.update({"k": F.lit(0)}, where=F.col("k") == 99)
+    assert table.state() == state
+
+
+def test_recovery_after_deletes_and_inserts_reads_only_their_rows(spark, table):
+    first = table.delete(F.col("k") == 1)
+    table.delete(F.col("k") == 3)
+    table.insert(frame(spark, SCHEMA, [(1, "a")]))
+    lost, added = recovery.differing_parts(table, first)
+    assert (bag(lost), bag(added)) == (bag([(1, "a"), (1, "a"), (3, None)]), bag([(1, "a")]))
+
+    table.update({"text": F.lit("changed")}, where=F.col("k") == 2)
+    recovery.recover_rows(table, first, keep_copies=True)
+    assert bag(table.read()) == bag([*ROWS, (2, "changed")])
