@@ -65,6 +65,15 @@ class Json:
                  THEN TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '1' SECOND * bigint({seconds})
             END""")
 
+    def kind_sql(self, path: str = "") -> str:
+        """SQL for 'object', 'array', 'string', 'number', 'boolean' or 'null'; null if the path is missing."""
+        scalars = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
+        value = self._get(path, "variant")
+        return f"""CASE WHEN {self._get(path, "struct<>")} IS NOT NULL THEN 'object'
+                        WHEN {self._get(path, "array<struct<>>")} IS NOT NULL THEN 'array'
+                        WHEN {value} IS NOT NULL
+                        THEN coalesce(try_element_at({scalars}, schema_of_variant({value})), 'number') END"""
+
     def elements(self, path: str = "", element_type: str = "variant") -> Column:
         """The elements of a real array, each cast to ``element_type``; null for other values."""
         return self.cast(path, f"array<{element_type}>")

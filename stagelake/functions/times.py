@@ -40,14 +40,13 @@ def utc_to_local(utc: Column, zone: str = US_EASTERN) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    """Cut a time to its hour; null stays null.
+    """Cut a time of the years 1 to 9999 to its hour; null stays null.
 
-    A time window is plain integer arithmetic and much cheaper than calendar functions. Spark allows
-    only one in a projection, so cut a second column in a step of its own.
+    This is an ordinary scalar expression, fit for join conditions, filters and several columns at once.
+    Casting an interval cuts toward zero, so it is measured from a time before all others.
     """
-    # A window drops the rows whose time is null, so it is never shown a null.
-    window = F.window(F.coalesce(ts, wall_clock(EPOCH)), "1 hour")
-    return F.when(F.isnotnull(ts), window["start"])
+    origin = wall_clock(datetime.min)
+    return origin + (ts - origin).cast("interval hour")
 
 
 def month_start(ts: Column) -> Column:
@@ -82,13 +81,14 @@ def time_slot(ts: Column, width: timedelta) -> Column:
 
 def in_year(ts: Column, year: int) -> Column:
     """Whether a time lies in a year. Unlike ``year(ts) = y``, the range reaches a Parquet scan."""
-    return _in_range(ts, datetime(year, 1, 1), datetime(year + 1, 1, 1))
+    return in_range(ts, datetime(year, 1, 1), datetime(year + 1, 1, 1))
 
 
 def in_month(ts: Column, year: int, month: int) -> Column:
     """Whether a time lies in a calendar month."""
-    return _in_range(ts, datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1))
+    return in_range(ts, datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1))
 
 
-def _in_range(ts: Column, start: datetime, end: datetime) -> Column:
+def in_range(ts: Column, start: datetime, end: datetime) -> Column:
+    """Whether a time lies at or after ``start`` and before ``end``."""
     return (ts >= wall_clock(start)) & (ts < wall_clock(end))

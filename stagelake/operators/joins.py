@@ -76,7 +76,9 @@ def as_of_join(
     answers = _latest_readings(instants, distinct_readings, tolerance, slot).where(
         F.col("_instant") <= F.col("_reading")[reading_time] + F.lit(tolerance)
     )
-    joined = events.join(answers, F.col(event_time) == F.col("_instant"), "left")
+    # Events without a time go around the join, where they would all meet in one task.
+    timed = events.where(F.isnotnull(event_time)).join(answers, F.col(event_time) == F.col("_instant"), "left")
+    joined = timed.unionByName(events.where(F.isnull(event_time)), allowMissingColumns=True)
     return joined.select(*events.columns, "_reading.*")
 
 

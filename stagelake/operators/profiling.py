@@ -2,66 +2,44 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagelake.functions.json_values import Json
 from stagelake.operators.documents import holds_variants, open_documents
-
-PROFILE_SCHEMA = "json_path string, value_kind string, num_values bigint, num_records bigint"
-
-VALUE_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+from stagelake.operators.execution import compute_once
+
+_KIND = f"coalesce({Json('node.value').kind_sql()}, 'null')"
+_CHILDREN = """coalesce(
+    transform(map_entries(try_variant_get(node.value, '$', 'map<string, variant>')),
+              member -> struct(concat(node.path, '.', member.key) AS path, member.value AS value)),
+    transform(try_variant_get(node.value, '$', 'array<variant>'),
+              item -> struct(concat(node.path, '[]') AS path, item AS value)),
+    array())"""
+# One step lists a level's values as "<kind> <path>" and goes on to their children.
+_WALK = f"""aggregate(
+    sequence(0, brackets),
+    struct(CAST(array() AS array<string>) AS found, array(struct('$' AS path, root AS value)) AS level),
+    (walk, step) -> if(size(walk.level) = 0, walk, struct(
+        concat(walk.found, transform(walk.level, node -> concat({_KIND}, ' ', node.path))) AS found,
+        flatten(transform(walk.level, node -> {_CHILDREN})) AS level)),
+    walk -> walk.found)"""
 
 
 def profile_paths(frame: DataFrame, column: str) -> DataFrame:
     """Count the values, and the documents that hold one, per JSON path and kind of value.
 
-    The document is ``$``, a member adds ``.key`` and an element ``[]``. No built-in expression
-    walks a document of unknown depth, so tasks do that in Python and hand on only their counts.
+    The document is ``$``, a member adds ``.key`` and an element ``[]``. Each document is walked level by
+    level in one expression, to any depth: it cannot have more levels than opening brackets.
     """
-
-    # Defined here so that it is shipped by value and executors need not import this package.
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=float).decode
-        for batch in batches:
-            values, records = Counter(), Counter()
-            for text in batch.column(0).to_pylist():
-                found, pending = [], [("$", decode(text))]
-                while pending:
-                    path, value = pending.pop()
-                    kind = VALUE_KINDS[type(value)]
-                    found.append((path, kind))
-                    if kind == "object":
-                        pending += [(f"{path}.{key}", member) for key, member in value.items()]
-                    elif kind == "array":
-                        pending += [(path + "[]", element) for element in value]
-                values.update(found)
-                records.update(set(found))
-            if values:
-                yield pa.record_batch(
-                    {
-                        "json_path": [path.encode(errors="replace").decode() for path, _ in values],
-                        "value_kind": [kind for _, kind in values],
-                        "num_values": list(values.values()),
-                        "num_records": [records[key] for key in values],
-                    }
-                )
-
-    documents, _ = open_documents(frame, column)
-    return (
-        documents.select(F.to_json(column) if holds_variants(frame, column) else column)
-        .mapInArrow(count_paths, PROFILE_SCHEMA)
-        .groupBy("json_path", "value_kind")
-        .agg(F.sum("num_values").alias("num_values"), F.sum("num_records").alias("num_records"))
+    documents, document = open_documents(frame, column)
+    text = F.to_json(column) if holds_variants(frame, column) else F.col(column)
+    roots = documents.select(document.variant().alias("root"), F.regexp_count(text, F.lit(r"[\[{]")).alias("brackets"))
+    lists = compute_once(roots, found=F.expr(_WALK)).select(F.posexplode(F.array("found", F.array_distinct("found"))))
+    counts = (
+        lists.select((F.col("pos") == 1).alias("once"), F.explode("col").alias("seen"))
+        .groupBy("seen")
+        .agg(F.count_if(~F.col("once")).alias("num_values"), F.count_if("once").alias("num_records"))
     )
+    parts = F.split("seen", " ", 2)
+    return counts.select(parts[1].alias("json_path"), parts[0].alias("value_kind"), "num_values", "num_records")
