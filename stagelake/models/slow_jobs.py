@@ -3,6 +3,9 @@
 A regression over all jobs learns how cache hits and misses drive the logarithm of the time. What it
 leaves unexplained is then summed up per dashboard by quartiles: the median gives the dashboard's
 own pace and the spread its usual noise. Quartiles are hardly moved by the very outliers sought.
+
+One estimator serves dashboards of every size: each keeps its own pace, and its spread is blended with
+the spread that dashboards usually have, which weighs less the more jobs it has.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ FEATURES = Features(
 
 # The log's resolution; adding it keeps the logarithm of an instant job finite.
 CLOCK_TICK_SECONDS = 0.001
-# A dashboard with fewer jobs than this is judged by the quartiles of all jobs.
-MIN_DASHBOARD_JOBS = 20
+# The usual spread counts for as much as this many of a dashboard's own jobs.
+PRIOR_JOBS = 10
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 MIN_SPREAD = 0.05
@@ -43,26 +46,25 @@ def score_jobs(jobs: DataFrame, database: Database) -> DataFrame:
     """Add each job's ``expected_seconds`` and its ``score``: how many spreads it lies above that.
 
     The regression is stored as a model, and the dashboards' paces as the table ``dashboard_pace``.
+    Jobs without a dashboard count as one dashboard.
     """
     residuals = _with_residual(jobs, database)
     pace = database.table("dashboard_pace")
-    quartiles = F.percentile_approx("residual", [0.25, 0.5, 0.75]).alias("quartiles")
+    quartiles = F.percentile_approx("residual", [0.25, 0.5, 0.75])
     pace.replace(
-        residuals.rollup("dashboard").agg(
-            (F.grouping("dashboard") == 1).alias("is_overall"), F.count("*").alias("jobs"), quartiles
+        residuals.groupBy(F.col("dashboard").alias("paced")).agg(
+            F.count("*").alias("jobs"),
+            quartiles[1].alias("pace"),
+            ((quartiles[2] - quartiles[0]) / NORMAL_IQR).alias("spread"),
         )
     )
-    overall = pace.read().where("is_overall").select("quartiles").scalar()
-    known = pace.read().where(f"NOT is_overall AND jobs >= {MIN_DASHBOARD_JOBS}")
-    spread = f"greatest((quartiles[2] - quartiles[0]) / {NORMAL_IQR}D, {MIN_SPREAD}D)"
-    return (
-        residuals.join(known, "dashboard", "left")
-        .withColumn("quartiles", F.coalesce("quartiles", overall))
-        .selectExpr(
-            *jobs.columns,
-            "exp(prediction + quartiles[1]) AS expected_seconds",
-            f"(residual - quartiles[1]) / {spread} AS score",
-        )
+    paces, evidence = pace.read(), F.col("jobs") - 1
+    usual = paces.agg(F.try_divide(F.sum(evidence * F.col("spread")), F.sum(evidence))).first()[0] or 0.0
+    spread = F.greatest((evidence * F.col("spread") + PRIOR_JOBS * usual) / (evidence + PRIOR_JOBS), F.lit(MIN_SPREAD))
+    return residuals.join(paces, F.col("dashboard").eqNullSafe(F.col("paced"))).select(
+        *jobs.columns,
+        F.exp(F.col("prediction") + F.col("pace")).alias("expected_seconds"),
+        ((F.col("residual") - F.col("pace")) / spread).alias("score"),
     )
 
 

@@ -139,3 +139,14 @@ def test_slow_jobs_are_slow_for_their_own_dashboard_and_cache_use(spark, databas
         rows.append((n, record(0, jobs), at("2019-09-01")))
     slow = find_slow_jobs(frame(spark, schemas.LOG_RECORDS, rows), database)
     assert {row.id for row in slow.collect()} == planted
+
+
+def test_steady_dashboards_of_any_size_or_without_a_name_are_not_flagged(spark, database):
+    paces = [("light", 1)] * 400 + [("three", 30)] * 3 + [("19", 30)] * 19 + [("20", 30)] * 20 + [(None, 30)] * 50
+    planted = [("few", 300), (None, 300)]
+    rows = [
+        (n, record(0, [job(1, "hit", elapsed=seconds, **{"owner-dashboard": dashboard})]), at("2019-09-01"))
+        for n, (dashboard, seconds) in enumerate([*planted, *paces, *[("few", 30)] * 6])
+    ]
+    slow = find_slow_jobs(frame(spark, schemas.LOG_RECORDS, rows), database)
+    assert {row.id for row in slow.collect()} == {0, 1}
