@@ -1,4 +1,8 @@
-"""Hourly tables that follow streams. Their state has one row per hour, however many trips come."""
+"""Hourly tables that follow streams. Their state has one row per hour, however many trips come.
+
+A stream keeps the shuffle width that it first started with. That is the session's unless
+``partitions`` gives another; it holds for the joins and the parsing as well as for the state.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stagelake.functions.times import hour_start
 from stagelake.functions.units import kelvin_to_celsius
-from stagelake.operators.execution import cached, setting
+from stagelake.operators.execution import cached, setting, shuffle_partitions
 from stagelake.plans.trips import hourly_stats, with_stations
 from stagelake.plans.weather import local_readings
 from stagelake.schemas import TRIPS
@@ -17,21 +21,17 @@ from stagelake.streaming.runner import stream_folder, stream_into
 from stagelake.tables.database import Table, TableState
 from stagelake.tables.partitions import Partitions
 
-# A stream keeps the shuffle width that it first started with, and saves a state file per partition
-# and batch. A few thousand hours need nothing like the width that a cluster uses for trips.
-STATE_PARTITIONS = 4
-
 
 def stream_hourly_stats(
-    trips_folder: str, stations: DataFrame, table: Table, interval: str | None = None
+    trips_folder: str, stations: DataFrame, table: Table, interval: str | None = None, partitions: int = 0
 ) -> StreamingQuery:
     """Keep rides, mean minutes and mean distance per start hour current as trips arrive."""
     trips = stream_folder(table.database.spark, trips_folder, TRIPS).where(F.isnotnull("starttime"))
-    return _upsert_hours(hourly_stats(with_stations(trips, stations)), table, interval, F.lit(True))
+    return _upsert_hours(hourly_stats(with_stations(trips, stations)), table, interval, partitions, F.lit(True))
 
 
 def stream_demand_and_weather(
-    trips_folder: str, weather_stage: Stage, table: Table, interval: str | None = None
+    trips_folder: str, weather_stage: Stage, table: Table, interval: str | None = None, partitions: int = 0
 ) -> StreamingQuery:
     """Keep a table of each hour's rides beside its weather, whichever of the two arrives first.
 
@@ -39,7 +39,9 @@ def stream_demand_and_weather(
     observations cannot multiply trips. An hour enters the table with its first trip.
     """
     trips = stream_folder(table.database.spark, trips_folder, TRIPS)
-    readings = local_readings(weather_stage.stream_lines().select(F.col("line_text").alias("v")))
+    # One task has to decompress a gzip file; the lines that may concern the city are dealt out for parsing.
+    documents = weather_stage.stream_lines().select(F.col("line_text").alias("v"))
+    readings = local_readings(documents.repartition(partitions or shuffle_partitions(weather_stage.spark)))
     events = trips.selectExpr("starttime AS t", "true AS is_trip").unionByName(
         readings.selectExpr("t", "false AS is_trip", "temp", "wind_speed"), allowMissingColumns=True
     )
@@ -53,11 +55,11 @@ def stream_demand_and_weather(
             F.avg("wind_speed").alias("wind_speed"),
         )
     )
-    return _upsert_hours(hours, table, interval, F.col("num_trips") > 0)
+    return _upsert_hours(hours, table, interval, partitions, F.col("num_trips") > 0)
 
 
 def _upsert_hours(
-    hours: DataFrame, table: Table, interval: str | None, is_shown: Column
+    hours: DataFrame, table: Table, interval: str | None, partitions: int, is_shown: Column
 ) -> StreamingQuery:
     years = Partitions(table, "year", F.year("start_hour"))
 
@@ -65,5 +67,6 @@ def _upsert_hours(
         with cached(changed):
             return years.upsert(state, changed.where(is_shown), ["start_hour"])
 
-    with setting(table.database.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+    spark = table.database.spark
+    with setting(spark, "spark.sql.shuffle.partitions", str(partitions or shuffle_partitions(spark))):
         return stream_into(table.declare(hours.schema), hours, upsert, interval, output_mode="update")
