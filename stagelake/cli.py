@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stagelake.jobs import exports, loads, log_tables, promotion, reporting, sharing, upkeep, views
+from stagelake.jobs import exports, loads, log_tables, migration, promotion, reporting, sharing, upkeep, views
 from stagelake.models import demand, duration, rider_type, slow_jobs, station_usage
 from stagelake.models.backtests import Backtest
 from stagelake.queries.catalog import UnknownQueryError, describe_queries, run_query
@@ -35,6 +35,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "validate-logs": loads.validate_log_files,
     "load-trips": loads.load_trips,
     "load-trips-by-folder": loads.load_trips_by_folder,
+    "sync-trips": loads.sync_trips,
     "load-flat-trips": loads.load_flat_trips,
     "load-weather": loads.load_weather,
     "load-logs": loads.load_logs,
@@ -44,8 +45,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "report-conditions": reporting.report_conditions,
     "summarize-logs": log_tables.summarize_staged_logs,
     "merge-log-loads": log_tables.merge_new_log_loads,
+    "parse-logs": log_tables.store_parsed_records,
+    "move-flat-trips": migration.move_flat_trips,
+    "refresh-hourly-weather": views.refresh_hourly_weather,
     "promote-weather": promotion.promote_weather,
     "publish-extracts": sharing.publish_extracts,
+    "share-in-full": sharing.share_in_full,
+    "share-contents": sharing.share_contents,
+    "share-lifecycle": sharing.run_share_lifecycle,
     "export-flat-trips": exports.export_flat_trips,
     "export-logs": exports.export_log_records,
     "delete-unnamed-trips": upkeep.delete_unnamed_trips,
@@ -79,6 +86,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 
 EXPECTED_ERRORS = (
     ConcurrentWriteError,
+    FileExistsError,
     FileNotFoundError,
     loading.LoadError,
     UnknownQueryError,
@@ -176,5 +184,7 @@ def _deliver(result: Any, options: argparse.Namespace) -> None:
             result.write.parquet(options.output)
         case DataFrame():
             result.show(options.show, truncate=60)
+        case None:
+            pass
         case _:
             print(result)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.jobs.loads import load_logs
-from stagelake.operators.numbering import with_sequence, with_storage_place
+from stagelake.operators.documents import parse_text
 from stagelake.plans import logs
 from stagelake.plans.log_reports import SESSION_KEY, busiest_sessions, session_totals, with_duration
+from stagelake.sources.formats import BAD, ROW
 from stagelake.sources.scratch import materialize
 from stagelake.sources.stage import Stage
+from stagelake.sources.storage import Folder
 from stagelake.tables.database import Database, Table, TableState
 from stagelake.tables.derived import Summary, backlog
 
@@ -20,10 +22,8 @@ SESSIONS = Summary(
 
 
 def numbered_facts(records: DataFrame, first_uid: int = 1) -> DataFrame:
-    """The 25 fact columns, ``query_uid`` counting up without gaps."""
-    stored = materialize(logs.query_facts(records), "facts")
-    numbered = with_sequence(with_storage_place(stored), "query_uid", first_uid)
-    return logs.with_query_subids(numbered).select(*logs.FACT_COLUMNS)
+    """The 25 fact columns, ``query_uid`` counting up without gaps. Only the jobs' sizes are stored first."""
+    return logs.numbered_facts(records, materialize(logs.job_sizes(records), "job-sizes"), first_uid)
 
 
 def rebuild_query_facts(records: DataFrame, facts: Table) -> DataFrame:
@@ -55,19 +55,53 @@ def summarize_staged_logs(stage: Stage, database: Database) -> DataFrame:
 
 
 def merge_new_log_loads(records: DataFrame, sessions: Table) -> DataFrame:
-    """Merge into a stored session summary the loads that are newer than the last one it took.
+    """Merge into a stored session summary the loads that it has not taken, in whatever order they come.
 
-    Loads are told apart by their stamp, ``dts_json``. That filter reaches the scan, so earlier
-    records are not parsed again, and offering a load twice changes nothing.
+    Loads are told apart by their stamp, ``dts_json``. Those taken are listed in the table
+    ``<name>_loads``, which changes in the same statement. Only records of new loads are parsed, and
+    offering a load twice changes nothing.
     """
-    old = sessions.state() if sessions.exists() else None
-    merged_until = old.progress.get("merged_until") if old else None
-    if merged_until:
-        records = records.where(F.col("dts_json") > F.lit(merged_until).cast("timestamp_ntz"))
-    newest = records.agg(F.max("dts_json").cast("string")).first()[0]
-    if newest or not old:
-        merged = SESSIONS.merge(sessions.read() if merged_until else None, logs.query_counts(records))
-        state = TableState.empty(merged.schema).with_progress({"merged_until": newest})
-        new = state.with_folders([sessions.store(merged)])
-        sessions.commit(f"merge into {sessions.name}", old, new)
+    database = sessions.database
+    record = database.table(f"{sessions.name}_loads")
+    old = {table.name: database.states().get(table.name) for table in (sessions, record)}
+    has_merged = old[sessions.name] is not None and "merged" in old[sessions.name].progress
+    offered = records.select("dts_json").distinct()
+    taken = record.read() if has_merged else offered.limit(0)
+    new = materialize(offered.subtract(taken), "loads")
+    earliest = new.agg(F.min("dts_json").cast("string")).first()[0]
+    if earliest or not has_merged:
+        # Unlike the join, the bound reaches the scan.
+        recent = records.where(F.col("dts_json") >= F.lit(earliest).cast("timestamp_ntz"))
+        counts = logs.query_counts(recent.join(new, "dts_json", "left_semi"))
+        written = {sessions: SESSIONS.merge(sessions.read() if has_merged else None, counts), record: taken.union(new)}
+        states = {
+            table.name: TableState.empty(rows.schema).with_folders([table.store(rows)]).with_progress({"merged": True})
+            for table, rows in written.items()
+        }
+        database.commit(f"merge into {sessions.name}", states, based_on=old)
     return with_duration(sessions.read())
+
+
+def store_parsed_records(records: DataFrame, parsed: Table) -> DataFrame:
+    """Store a text staging table with ``log_json`` as parsed values, so that no report parses it again.
+
+    Rows with invalid JSON go unchanged to the table ``<name>_invalid``. Both come from one pass.
+    """
+    database = parsed.database
+    checked, value, is_valid = parse_text(records, "log_json")
+    others, folder = records.drop("log_json").columns, Folder(database.spark, parsed.new_folder())
+    rows = checked.select(
+        *others,
+        F.when(is_valid, value.variant()).alias("log_json"),
+        F.when(~is_valid, F.col("log_json")).alias("log_text"),
+        F.when(is_valid, ROW).otherwise(BAD).alias("outcome"),
+    )
+    rows.write.partitionBy("outcome").parquet(folder.location)
+
+    def state(outcome: str, column: str) -> TableState:
+        found = [folder.path(name) for name in folder.names() if name == f"outcome={outcome}"]
+        return TableState.empty(rows.select(*others, column).schema).with_folders(found)
+
+    states = {parsed.name: state(ROW, "log_json"), f"{parsed.name}_invalid": state(BAD, "log_text")}
+    database.commit(f"create or replace table {parsed.name}", states)
+    return parsed.read()

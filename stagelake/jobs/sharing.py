@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagelake.jobs.upkeep import delete_unnamed_trips
+from stagelake.operators.stacking import labelled, stacked
 from stagelake.plans import sharing
 from stagelake.plans.trip_weather import trips_weather
 from stagelake.plans.trips import enriched
+from stagelake.plans.weather import hourly
 from stagelake.schemas import DOUBLE, STRING, WALL_CLOCK, columns
-from stagelake.sources.journal import Releases
-from stagelake.sources.storage import Folder, read_parquet
+from stagelake.sources.outlet import Outlet
+from stagelake.sources.scratch import materialize
+from stagelake.sources.storage import Folder, literal_glob, read_parquet
 from stagelake.tables.database import Table
 
 FEED_ROWS = columns(
@@ -53,11 +56,73 @@ class AccountFolders:
 
 
 def current_extracts(spark: SparkSession, share: str) -> AccountFolders:
-    """The extracts that were last published at a share location."""
-    release = Releases(spark, share).current()
-    if release is None:
+    """The extracts at a share location. Each account finds its own at ``<share>/account=<id>``."""
+    if not Folder(spark, share).exists():
         raise FileNotFoundError(f"nothing has been published at {share}")
-    return AccountFolders(spark, release, EXTRACT_ROWS)
+    return AccountFolders(spark, share, EXTRACT_ROWS)
+
+
+def share_in_full(rows: DataFrame, consumers: DataFrame, share: str) -> None:
+    """Give each ``account`` of ``consumers`` all rows, unfiltered and unmasked, in its fixed folder.
+
+    Like every release, this replaces all earlier extracts; accounts that are left out have none.
+    """
+    accounts = consumers.agg(F.collect_set("account")).first()[0]
+    copies = rows.withColumn("account", F.explode(F.lit(accounts).cast("array<string>")))
+    Outlet(rows.sparkSession, share).publish(copies.write.partitionBy("account").parquet)
+
+
+def share_restricted(trips_with_weather: DataFrame, granted: DataFrame, share: str) -> None:
+    """Give each granted account its filtered, masked extract in its fixed folder, and all others none."""
+    spark = granted.sparkSession
+    rows = sharing.restrict(trips_with_weather, granted, sharing.SHARED_WEATHER_COLUMNS)
+    Outlet(spark, share).publish(lambda release: AccountFolders(spark, release, EXTRACT_ROWS).write(rows))
+
+
+def share_contents(spark: SparkSession, share: str) -> DataFrame:
+    """What a plain reader finds in each account's folder now, summed up per program."""
+    schema = columns(program_name=STRING, start_station_name=STRING, temp_avg_c=DOUBLE, account=STRING)
+    found = spark.read.schema(schema).parquet(literal_glob(share))
+    return found.groupBy(F.coalesce("account", F.lit("")).alias("acct"), "program_name").agg(
+        F.count("*").alias("num_trips"),
+        F.count("temp_avg_c").alias("trips_with_temp"),
+        F.min("start_station_name").alias("first_station"),
+    )
+
+
+def run_share_lifecycle(
+    trips: Table,
+    stations: DataFrame,
+    programs: DataFrame,
+    weather: DataFrame,
+    entitlements: DataFrame,
+    consumers: DataFrame,
+    revoked: DataFrame,
+    share: str,
+) -> DataFrame:
+    """Open a share, clean its trips, restrict it, and revoke it for some; report each phase as found.
+
+    ``consumers`` and ``revoked`` list accounts in a column ``account``.
+    """
+    hours, phases = materialize(hourly(weather), "hourly-weather"), []
+
+    def view() -> DataFrame:
+        return trips_weather(enriched(trips.read(), stations, programs), hours)
+
+    def report(phase: str) -> None:
+        phases.append(materialize(labelled(share_contents(hours.sparkSession, share), phase=phase), phase))
+
+    share_in_full(view(), consumers, share)
+    report("open")
+    delete_unnamed_trips(trips, programs)
+    share_in_full(view(), consumers, share)
+    report("cleaned")
+    granted = sharing.grants(programs, entitlements).join(consumers, F.expr("acct = account"), "left_semi")
+    share_restricted(view(), granted, share)
+    report("restricted")
+    share_restricted(view(), granted.join(revoked, F.expr("acct = account"), "left_anti"), share)
+    report("revoked")
+    return stacked(phases)
 
 
 def publish_extracts(
@@ -75,14 +140,9 @@ def publish_extracts(
     """
     spark = trips.database.spark
     delete_unnamed_trips(trips, programs)
-    shared = sharing.restrict(
-        trips_weather(enriched(trips.read(), stations, programs), weather),
-        sharing.grants(programs, entitlements),
-        sharing.SHARED_WEATHER_COLUMNS,
-    )
-    Releases(spark, share).publish(
-        lambda release: AccountFolders(spark, release, EXTRACT_ROWS).write(shared)
-    )
+    hours = materialize(hourly(weather), "hourly-weather")
+    view = trips_weather(enriched(trips.read(), stations, programs), hours)
+    share_restricted(view, sharing.grants(programs, entitlements), share)
     written = current_extracts(spark, share).read()
     report = trips.database.table("share_report")
     report.replace(written.groupBy("program_name", "acct").agg(F.count("*").alias("num_trips")))

@@ -10,6 +10,7 @@ from stagelake.functions.sql import register_sql_functions
 from stagelake.plans import logs, sharing, trip_weather, trips, weather
 from stagelake.sources.stage import Stage
 from stagelake.tables.database import Database
+from stagelake.tables.derived import backlog
 
 # The table over the log stage covers only uncompressed files with this ending.
 LOG_TABLE_SUFFIX = ".json"
@@ -32,10 +33,27 @@ def publish_observations(database: Database) -> DataFrame:
 
 
 def publish_trips_weather(database: Database) -> DataFrame:
-    """The view ``trips_weather`` over the view ``trips_enriched`` and the table ``weather``."""
+    """The view ``trips_weather`` over the view ``trips_enriched`` and the table ``weather``.
+
+    Defining it computes nothing. It reads the table ``hourly_weather`` while that is up to date, and
+    otherwise aggregates the documents when it is queried.
+    """
     publish_enriched_trips(database)
-    inputs = ("trips_enriched", "weather")
-    return database.create_view("trips_weather", trip_weather.trips_weather, *inputs)
+
+    def build(enriched_trips: DataFrame, documents: DataFrame) -> DataFrame:
+        stored = database.table("hourly_weather")
+        is_current = backlog(database.table("weather"), stored) is None
+        return trip_weather.trips_weather(enriched_trips, stored.read() if is_current else weather.hourly(documents))
+
+    return database.create_view("trips_weather", build, "trips_enriched", "weather")
+
+
+def refresh_hourly_weather(database: Database) -> DataFrame:
+    """Store the table ``hourly_weather`` anew if, and only if, the table ``weather`` has changed."""
+    stored = database.table("hourly_weather")
+    if todo := backlog(database.table("weather"), stored):
+        todo.finish(weather.hourly(database.read("weather")), keep_absorbed=False)
+    return stored.read()
 
 
 def publish_secure_trips_weather(database: Database, account: str) -> DataFrame:

@@ -21,6 +21,7 @@ from stagelake.operators.documents import (
     strip_outer_arrays,
 )
 from stagelake.operators.execution import compute_once
+from stagelake.operators.skew import with_sum_before
 
 BATCH_KIND = "qp-batch-summary"
 # The server logs this in place of a user or a session that it does not know.
@@ -38,6 +39,9 @@ JOB_TYPE = """struct<
     `owner-dashboard`: string, `owner-worksheet`: string, `owner-component`: string,
     queries: array<struct<`cache-hit`: string, `protocol-id`: variant, `query-compiled`: string>>>"""
 
+# Queries are counted up within blocks of 2 ** ID_BLOCK_BITS record ids, and then over the blocks.
+ID_BLOCK_BITS = 20
+
 HEADER_COLUMNS = ("ts", "log_date", "log_time", "pid", *RECORD_TEXTS)
 FACT_COLUMNS = (
     "id",
@@ -129,10 +133,8 @@ def jobs(records: DataFrame) -> DataFrame:
         }
     )
     query_id = Json("job.`query-id`")
-    distinct_ids = F.array_distinct(F.expr(f"transform(_jobs, job -> {query_id.integer_sql()})"))
-    checked = described.withColumn("repeats_query_id", F.array_size(distinct_ids) < F.array_size("_jobs"))
     return (
-        flatten(checked, F.col("_jobs"), "job")
+        flatten(described, F.col("_jobs"), "job")
         .withColumns(
             {
                 "query_id": query_id.integer(),
@@ -156,30 +158,34 @@ def query_facts(records: DataFrame) -> DataFrame:
 
     A job's time stands on its last query and 0 on the others, so that sums count it once.
     """
-    is_last = F.col("query_no") == F.col("num_queries") - 1
-    facts = flatten(jobs(records), F.col("queries"), "query").withColumns(
-        {
-            "id": F.col("id_json"),
-            "elapsed_query": F.when(is_last, F.col("job_elapsed")).otherwise(0.0),
-            "cache_hit": F.col("query.`cache-hit`"),
-            "protocol_id": Json("query.`protocol-id`").integer(),
-            "query_text": F.col("query.`query-compiled`"),
-        }
-    )
     unnumbered = [name for name in FACT_COLUMNS if name not in ("query_subid", "query_uid")]
-    return facts.select(*unnumbered, "job_no", "query_no", "repeats_query_id")
+    return _queries_of(jobs(records)).select(*unnumbered, "job_no", "query_no")
 
 
-def with_query_subids(stored_facts: DataFrame) -> DataFrame:
-    """Add ``query_subid``, which numbers from 1 the queries of a record that share a ``query_id``.
+def job_sizes(records: DataFrame) -> DataFrame:
+    """Four numbers per job, from which :func:`numbered_facts` can number all queries."""
+    return jobs(records).select("id_json", "job_no", "query_id", "num_queries")
 
-    As a rule that is a query's place in its job. Only the facts of the few records that repeat an id
-    are shuffled to a window, at the price of scanning the facts twice.
+
+def numbered_facts(records: DataFrame, sizes: DataFrame, first_uid: int = 1) -> DataFrame:
+    """The fact columns of a staging table with distinct ids, given its stored :func:`job_sizes`.
+
+    ``query_uid`` counts all queries without gaps, in the order of record, job and query. ``query_subid``
+    counts from 1 those of a record that share a ``query_id``. Only the sizes pass through windows.
     """
-    same_id = Window.partitionBy("id", "query_id").orderBy("job_no", "query_no")
-    usual = stored_facts.where("NOT repeats_query_id").withColumn("query_subid", F.col("query_no") + 1)
-    rare = stored_facts.where("repeats_query_id").withColumn("query_subid", F.row_number().over(same_id))
-    return usual.union(rare)
+    placed = sizes.withColumns(
+        {"block": F.shiftright("id_json", ID_BLOCK_BITS), "place": F.struct("id_json", "job_no")}
+    )
+    offsets = with_sum_before(placed, "before", "num_queries", [], ["block", "place"])
+    same_id = Window.partitionBy("block", "id_json", "query_id").orderBy("job_no")
+    offsets = offsets.select(
+        "id_json", "job_no", "before", (F.sum("num_queries").over(same_id) - F.col("num_queries")).alias("alike")
+    )
+    numbers = {
+        "query_uid": F.col("before") + F.col("query_no") + first_uid,
+        "query_subid": F.col("alike") + F.col("query_no") + 1,
+    }
+    return _queries_of(jobs(records).join(offsets, ["id_json", "job_no"])).withColumns(numbers).select(*FACT_COLUMNS)
 
 
 def miscounted_jobs(records: DataFrame) -> DataFrame:
@@ -219,3 +225,16 @@ def activity(records: DataFrame) -> DataFrame:
 def _query_count(record: Json) -> Column:
     job_list = record.elements("v.jobs", "struct<queries: array<struct<>>>")
     return F.array_size(F.flatten(F.array_compact(job_list["queries"]))).cast("bigint")
+
+
+def _queries_of(job_rows: DataFrame) -> DataFrame:
+    is_last = F.col("query_no") == F.col("num_queries") - 1
+    return flatten(job_rows, F.col("queries"), "query").withColumns(
+        {
+            "id": F.col("id_json"),
+            "elapsed_query": F.when(is_last, F.col("job_elapsed")).otherwise(0.0),
+            "cache_hit": F.col("query.`cache-hit`"),
+            "protocol_id": Json("query.`protocol-id`").integer(),
+            "query_text": F.col("query.`query-compiled`"),
+        }
+    )

@@ -90,12 +90,17 @@ def overlapping_rides(trips: DataFrame) -> DataFrame:
 
 
 def fleet_peaks(trips: DataFrame) -> DataFrame:
-    """Per month, the most of its rides that were under way at once: the bikes that it needed."""
-    spans = (
-        _bike_rides(trips)
-        .where(F.col("starttime") <= F.col("stoptime"))
-        .withColumn("start_month", month_start(F.col("starttime")))
-        .withColumnsRenamed({"starttime": "start_time", "stoptime": "end_time"})
+    """Per month, the most rides that were under way at once: the bikes that it needed.
+
+    A ride counts in every month that it touches, also without a bike id; its copies count once.
+    """
+    rides = trips.where("starttime <= stoptime").select("bikeid", *RIDE_ORDER).distinct()
+    months = F.sequence(month_start(F.col("starttime")), month_start(F.col("stoptime")), F.expr("INTERVAL 1 MONTH"))
+    # No ride of a month starts after it, so a stop beyond its end cannot raise its peak.
+    spans = rides.withColumn("start_month", F.explode(months)).select(
+        "start_month",
+        F.greatest("starttime", F.col("start_month").cast("timestamp_ntz")).alias("start_time"),
+        F.col("stoptime").alias("end_time"),
     )
     return peak_overlap(spans, ["start_month"]).toDF("start_month", "num_rides", "peak_rides", "peak_time")
 

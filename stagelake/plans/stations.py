@@ -2,41 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagelake.functions.times import month_start
 from stagelake.operators.ranking import top_per_group
+from stagelake.operators.timelines import with_previous
 from stagelake.schemas import STATIONS
+from stagelake.sources.scratch import materialize
 
 DETAILS = STATIONS.fieldNames()
+RIDE_ENDS = {"start": "starttime", "end": "stoptime"}
 
 
 def station_versions(flat_trips: DataFrame) -> DataFrame:
-    """Every name and place under which a ride saw a station, how often, and from when until when.
+    """One row per period in which rides saw a station under one name and place.
 
-    A ride sees its start station when it starts and its end station when it stops. Sightings with a
-    null or with a coordinate of 0 do not count.
+    A period lasts from ``valid_from``, its first sighting, to before ``valid_to``, where the next one
+    begins; the latest has no end. So a station's periods never overlap, and a name that returns gets a
+    new one. Of sightings at the same time, the least name, latitude and longitude hold.
     """
-    start, end = (", ".join(f"{role}_{name}" for name in DETAILS) for role in ("start", "end"))
-    sightings = flat_trips.selectExpr(
-        f"stack(2, {start}, starttime, {end}, stoptime) AS ({', '.join(DETAILS)}, seen)"
-    )
-    return (
-        sightings.dropna(subset=["station_id", "station_name", "seen"])
-        .where("station_latitude != 0 AND station_longitude != 0")
-        .groupBy(*DETAILS)
-        .agg(
-            F.count("*").alias("sightings"),
-            F.min("seen").alias("first_seen"),
-            F.max("seen").alias("last_seen"),
+    looks = F.min(F.struct(*DETAILS[1:])).alias("looks")
+    instants = _sightings(flat_trips).groupBy("station_id", "seen").agg(looks)
+    changes = with_previous(instants, ["station_id"], ["seen"], "looks", "before").where("NOT looks <=> before")
+    following = F.lead("seen").over(Window.partitionBy("station_id").orderBy("seen"))
+    return changes.select("station_id", "looks.*", F.col("seen").alias("valid_from"), following.alias("valid_to"))
+
+
+def with_stations_as_of(trips: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give every trip the names and places that its stations had when it started and when it stopped.
+
+    A time before a station's first version takes that one. Versions are first listed under the months in
+    which trips need them, so a trip meets only those of its station and month, and a busy station is split.
+    """
+    is_first = F.col("valid_from") == F.min("valid_from").over(Window.partitionBy("station_id"))
+    periods = versions.withColumn("valid_from", F.when(~is_first, F.col("valid_from")))
+    asked = trips.selectExpr("stack(2, start_station_id, starttime, end_station_id, stoptime) AS (station_id, time)")
+    months = asked.dropna().select("station_id", month_start(F.col("time")).alias("month")).distinct()
+    first, last = (F.coalesce(month_start(F.col(bound)), "month") for bound in ("valid_from", "valid_to"))
+    listed = materialize(months.join(periods, "station_id").where(F.col("month").between(first, last)), "versions")
+
+    for role, time in RIDE_ENDS.items():
+        applies = (
+            (F.col(f"{role}_station_id") == F.col("station_id"))
+            & (month_start(F.col(time)) == F.col("month"))
+            & F.expr(f"({time} < valid_from) IS NOT TRUE AND ({time} >= valid_to) IS NOT TRUE")
         )
-    )
+        details = (F.col(name).alias(f"{role}_{name}") for name in DETAILS[1:])
+        trips = trips.join(listed, applies, "left").select(*trips.columns, *details)
+    return trips
 
 
 def latest_sightings(flat_trips: DataFrame) -> DataFrame:
     """Each station as it was last seen; ties go to the least name, latitude and longitude."""
-    latest_first = [F.desc("last_seen"), *map(F.asc, DETAILS)]
-    return top_per_group(station_versions(flat_trips), ["station_id"], latest_first, 1).select(*DETAILS)
+    last_seen = _sightings(flat_trips).groupBy(*DETAILS).agg(F.max("seen").alias("seen"))
+    return top_per_group(last_seen, ["station_id"], [F.desc("seen"), *map(F.asc, DETAILS)], 1).select(*DETAILS)
 
 
 def merge_sightings(stations: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -45,3 +65,12 @@ def merge_sightings(stations: DataFrame, sightings: DataFrame) -> DataFrame:
     sighted = sightings.join(listed, "station_id", "left").fillna("inserted", ["merge_action"])
     kept = stations.select(*DETAILS).join(sightings, "station_id", "left_anti")
     return kept.withColumn("merge_action", F.lit("kept")).unionByName(sighted)
+
+
+def _sightings(flat_trips: DataFrame) -> DataFrame:
+    """A ride sees its stations when it starts and stops. A null or a coordinate of 0 spoils a sighting."""
+    ends = ", ".join(f"{', '.join(f'{role}_{name}' for name in DETAILS)}, {time}" for role, time in RIDE_ENDS.items())
+    sightings = flat_trips.selectExpr(f"stack(2, {ends}) AS ({', '.join(DETAILS)}, seen)")
+    return sightings.dropna(subset=["station_id", "station_name", "seen"]).where(
+        "station_latitude != 0 AND station_longitude != 0"
+    )

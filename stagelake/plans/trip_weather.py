@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagelake.functions.times import hour_start
+from stagelake.functions.times import hour_start, in_range
 from stagelake.functions.units import kelvin_to_celsius
 from stagelake.operators.joins import as_of_join
 from stagelake.plans import weather
@@ -15,18 +15,37 @@ from stagelake.plans.trips import ENRICHED_COLUMNS, hourly_counts
 from stagelake.sources.scratch import materialize
 
 
-def trips_weather(enriched_trips: DataFrame, documents: DataFrame) -> DataFrame:
-    """Every enriched trip, its times cut to the hour, with the weather of its start hour.
+def trips_weather(
+    enriched_trips: DataFrame, hourly_weather: DataFrame, between: tuple[datetime, datetime] | None = None
+) -> DataFrame:
+    """Enriched trips, their times cut to the hour, with the weather of their start hour. Nothing runs yet.
+
+    ``between`` keeps the trips that start from its first time to before its second. It is applied before
+    the cut, so it reaches the scan. If the hourly weather is a stored table, Spark sees how small it is
+    and broadcasts it without shuffling the trips.
+    """
+    if between:
+        enriched_trips = enriched_trips.where(in_range(F.col("starttime"), *between))
+    times = {name: hour_start(F.col(name)).alias(name) for name in ("starttime", "stoptime")}
+    trips = enriched_trips.select(*times.values(), *(name for name in ENRICHED_COLUMNS if name not in times))
+    return trips.join(hourly_weather, F.col("starttime") == F.col("observation_time"), "left")
 
-    The hourly weather is stored first. Spark then sees how small it is and broadcasts it; judged by
-    the size of the documents, the join would shuffle all trips.
+
+def weather_changes(trips: DataFrame, documents: DataFrame) -> DataFrame:
+    """Rides by the condition of their start hour and of their stop hour, and how many cross an hour.
+
+    An hour's condition is the first condition that most of its documents have, the least on ties.
     """
-    hours = materialize(weather.hourly(documents), "hourly-weather")
-    times = ("starttime", "stoptime")
-    trips = enriched_trips.select(*times, *(name for name in ENRICHED_COLUMNS if name not in times))
-    for name in times:
-        trips = trips.withColumn(name, hour_start(F.col(name)))
-    return trips.join(hours, F.col("starttime") == F.col("observation_time"), "left")
+    seen = weather.local_readings(documents).dropna(subset=["t", "conditions"])
+    votes = seen.groupBy(hour_start(F.col("t")).alias("hour"), "conditions").count()
+    winner = F.min(F.struct(-F.col("count"), "conditions")).conditions.alias("conditions")
+    hours = materialize(votes.groupBy("hour").agg(winner), "conditions")
+    rides = trips.groupBy(*(hour_start(F.col(f"{end}time")).alias(f"{end}_hour") for end in ("start", "stop"))).count()
+    for end in ("start", "stop"):
+        rides = rides.join(hours.toDF(f"{end}_hour", f"{end}_conditions"), f"{end}_hour", "left")
+    return rides.groupBy("start_conditions", "stop_conditions").agg(
+        F.sum("count").alias("num_trips"), F.expr("sum(if(start_hour != stop_hour, count, 0)) AS crossing_trips")
+    )
 
 
 def hours_in_common(trips: DataFrame, observations: DataFrame) -> DataFrame:

@@ -152,12 +152,14 @@ def coverage_gaps(documents: DataFrame) -> DataFrame:
 def repeated_reports(documents: DataFrame) -> DataFrame:
     """Per city, the instants that the feed reported more than once: resent alike, or corrected.
 
-    A correction changes the temperature, the wind speed or the first condition. Both kinds count
-    again in the hourly means, so this shows how much weight they carry there.
+    A correction changes any measurement: a temperature, the wind, the clouds or the conditions. Both
+    kinds count again in the hourly means, so this shows how much weight they carry there.
     """
     opened, document = open_documents(documents, "v")
     stamped = compute_once(opened, city_id=document.integer("city.id"), time=document.time("time"))
-    measured = document.number("main.temp"), document.number("wind.speed"), document.text("weather[0].main")
+    numbers = ("main.temp", "main.temp_min", "main.temp_max", "wind.deg", "wind.speed", "clouds.all")
+    conditions = document.elements("weather", "struct<main: string, description: string, icon: string>")
+    measured = *map(document.number, numbers), conditions
     instants = (
         stamped.dropna(subset=["city_id", "time"])
         .select("city_id", "time", F.struct(*measured).alias("version"))

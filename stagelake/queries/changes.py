@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType
 from stagelake.functions.json_values import Json
 from stagelake.jobs import upkeep
 from stagelake.jobs.loads import WEATHER_FILES
+from stagelake.jobs.migration import move_flat_trips
 from stagelake.jobs.views import publish_enriched_trips
 from stagelake.operators.execution import spread
 from stagelake.operators.stacking import labelled, stacked
@@ -117,6 +118,13 @@ def program_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.refresh_program_summary(trips, summary)
 
 
+def flat_trips_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table after the flat trips were moved into the star schema."""
+    database = working_copy(spark, data_dir, *STAR_TABLES, name="migrated")
+    move_flat_trips(read_table(spark, data_dir, "trips_flat"), database)
+    return database.read("trips").fillna(False, ["from_flat"])
+
+
 def stations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station lookup after merging in the latest sightings from the flat trips."""
     stations = working_copy(spark, data_dir, "stations").table("stations")

@@ -82,3 +82,16 @@ SELECT unnest(['stored', 'undropped']) AS phase, table_name, true AS readable,
        row_count, first_time, last_time
 FROM stored
 UNION ALL SELECT 'dropped', table_name, false, NULL, NULL, NULL FROM stored"""
+
+FLAT_TRIPS_TO_STAR = f"""
+WITH listed AS (
+    SELECT program_name, min(program_id) AS program_id FROM programs WHERE program_id IS NOT NULL GROUP BY 1),
+added AS (
+    SELECT membership_type AS program_name,
+           (SELECT coalesce(max(program_id), 0) FROM programs) + row_number() OVER (ORDER BY membership_type)
+    FROM (SELECT DISTINCT membership_type FROM trips_flat WHERE membership_type IS NOT NULL)
+    ANTI JOIN listed ON listed.program_name = membership_type)
+SELECT *, false AS from_flat FROM trips
+UNION ALL
+SELECT {TRIP_COLUMNS}, true
+FROM trips_flat LEFT JOIN (FROM listed UNION ALL FROM added) ON program_name = membership_type"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagelake.functions.json_values import Json
 from stagelake.jobs import log_tables
 from stagelake.operators.documents import open_documents
 from stagelake.operators.profiling import profile_paths
@@ -50,6 +51,22 @@ def session_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_tables.merge_new_log_loads(records, sessions)
 
 
+def log_staging_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log records parsed, and read some paths and their kinds from the stored table."""
+    table, record = scratch_database(spark).table("log_records"), Json("log_json")
+    stored = log_tables.store_parsed_records(read_log_records(spark, data_dir), table)
+    kinds = {"pid_kind": "pid", "user_kind": "user", "jobs_kind": "v.jobs"}
+    return logs.with_header(stored, record).select(
+        "id_json",
+        "dts_json",
+        F.to_json("log_json").alias("log_json"),
+        "ts",
+        "pid",
+        "record_kind",
+        *(F.expr(record.kind_sql(path)).alias(name) for name, path in kinds.items()),
+    )
+
+
 def log_job_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs whose queries would be miscounted by counting separators in their JSON text."""
     return logs.miscounted_jobs(read_log_records(spark, data_dir))

@@ -101,3 +101,11 @@ REPEATED_QUERIES = f"""
 SELECT id, job_no, query_no,
        row_number() OVER (PARTITION BY id, query_text ORDER BY job_no, query_no) AS run_no
 FROM {_FACTS}"""
+
+_KINDS = ", ".join(
+    f"""CASE WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE replace(lower(json_type(doc, '$.{path}')), 'varchar', 'string') END AS {name}"""
+    for name, path in {"pid_kind": "pid", "user_kind": "user", "jobs_kind": "v.jobs"}.items()
+)
+
+LOG_STAGING_PARSED = f"SELECT id_json, dts_json, log_json, ts, pid, record_kind, {_KINDS} FROM {_HEADERS}"

@@ -57,3 +57,9 @@ def fleet_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and places that each station has had, and when each was in use."""
     return stations.station_versions(read_table(spark, data_dir, "trips_flat"))
+
+
+def trips_stations_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride with its stations' names and places as they were at the time."""
+    rides = read_table(spark, data_dir, "trips").select(*network.RIDE_ORDER, "bikeid")
+    return stations.with_stations_as_of(rides, station_versions(spark, data_dir))

@@ -65,11 +65,14 @@ QUALIFY starttime < previous_stop"""
 FLEET_PEAKS = """
 WITH rides AS (
     SELECT DISTINCT bikeid, starttime, stoptime, start_station_id, end_station_id
-    FROM trips WHERE bikeid IS NOT NULL AND starttime <= stoptime),
-steps AS (
-    SELECT date_trunc('month', starttime)::DATE AS start_month,
-           unnest([starttime, stoptime]) AS instant, unnest([1, -1]) AS step
+    FROM trips WHERE starttime <= stoptime),
+touched AS (
+    SELECT *, unnest(generate_series(date_trunc('month', starttime), stoptime, INTERVAL 1 MONTH)) AS first_day
     FROM rides),
+steps AS (
+    SELECT first_day::DATE AS start_month, unnest([1, -1]) AS step,
+           unnest([greatest(starttime, first_day), least(stoptime, first_day + INTERVAL 1 MONTH)]) AS instant
+    FROM touched),
 levels AS (
     SELECT *, sum(step) OVER (PARTITION BY start_month ORDER BY instant, step DESC) AS level FROM steps)
 SELECT start_month, count(*) // 2 AS num_rides, max(level)::BIGINT AS peak_rides,
@@ -79,7 +82,25 @@ FROM levels GROUP BY start_month"""
 STATION_VERSIONS = """
 WITH sightings (station_id, station_name, station_latitude, station_longitude, seen) AS (
     SELECT COLUMNS('^start_station'), starttime FROM trips_flat
-    UNION ALL SELECT COLUMNS('^end_station'), stoptime FROM trips_flat)
-SELECT * EXCLUDE (seen), count(*) AS sightings, min(seen) AS first_seen, max(seen) AS last_seen
-FROM sightings WHERE COLUMNS(*) IS NOT NULL AND station_latitude != 0 AND station_longitude != 0
-GROUP BY ALL"""
+    UNION ALL SELECT COLUMNS('^end_station'), stoptime FROM trips_flat),
+instants AS (
+    SELECT *, (station_name, station_latitude, station_longitude) AS looks
+    FROM sightings WHERE COLUMNS(*) IS NOT NULL AND station_latitude != 0 AND station_longitude != 0
+    QUALIFY row_number() OVER (PARTITION BY station_id, seen ORDER BY looks) = 1),
+changes AS (
+    SELECT * FROM instants QUALIFY looks IS DISTINCT FROM lag(looks) OVER (PARTITION BY station_id ORDER BY seen))
+SELECT * EXCLUDE (seen, looks), seen AS valid_from,
+       lead(seen) OVER (PARTITION BY station_id ORDER BY seen) AS valid_to
+FROM changes"""
+
+TRIPS_STATIONS_AS_OF = f"""
+WITH versions AS (
+    SELECT *, if(valid_from = min(valid_from) OVER (PARTITION BY station_id), TIMESTAMP '0001-01-01', valid_from)
+              AS since
+    FROM ({STATION_VERSIONS}))
+SELECT starttime, stoptime, start_station_id, end_station_id, bikeid,
+       a.station_name AS start_station_name, a.station_latitude AS start_station_latitude,
+       a.station_longitude AS start_station_longitude, b.station_name AS end_station_name,
+       b.station_latitude AS end_station_latitude, b.station_longitude AS end_station_longitude
+FROM trips ASOF LEFT JOIN versions AS a ON a.station_id = start_station_id AND starttime >= a.since
+ASOF LEFT JOIN versions AS b ON b.station_id = end_station_id AND stoptime >= b.since"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelake.jobs.sharing import current_extracts, publish_extracts
+from stagelake.jobs.sharing import current_extracts, publish_extracts, run_share_lifecycle
 from stagelake.jobs.views import publish
 from stagelake.operators.joins import pattern_join
 from stagelake.plans import sharing
@@ -16,6 +16,8 @@ from stagelake.sources.datasets import read_tables, read_weather
 from stagelake.sources.scratch import scratch_path
 
 DEFAULT_ACCOUNT = "ACC1042"
+# The organizations that a share is opened to, and the one that it is taken from again.
+CONSUMERS, REVOKED = ("Harbor Housing", "Ridge Housing"), "Harbor Housing"
 
 
 def secure_trips_weather(
@@ -74,6 +76,14 @@ def share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, scratch_path(spark, "share"))
 
 
+def share_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What consumers find in their folders when a share is opened, cleaned, restricted and revoked."""
+    trips, weather = working_copy(spark, data_dir, "trips").table("trips"), read_weather(spark, data_dir)
+    stations, programs, rules = read_tables(spark, data_dir, "stations", "programs", "entitlements")
+    accounts = (rules.where(F.col("account_name").isin(*names)).select("account") for names in (CONSUMERS, [REVOKED]))
+    return run_share_lifecycle(trips, stations, programs, weather, rules, *accounts, scratch_path(spark, "share"))
+
+
 def _grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharing.grants(*read_tables(spark, data_dir, "programs", "entitlements"))
 

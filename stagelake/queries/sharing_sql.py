@@ -46,3 +46,17 @@ GROUP BY r.account, r.program_filter, copies"""
 SHARE_PUBLISH = restricted(f"({with_weather(enriched(CLEANED_TRIPS))})", _WEATHER)
 
 SHARE_REPORT = f"SELECT program_name, acct, count(*) AS num_trips FROM ({SHARE_PUBLISH}) GROUP BY ALL"
+
+SHARE_LIFECYCLE = f"""
+WITH consumers AS (
+    SELECT account AS acct, bool_or(account_name = 'Harbor Housing') AS is_revoked FROM entitlements
+    WHERE account_name IN ('Harbor Housing', 'Ridge Housing') AND account IS NOT NULL GROUP BY account),
+extracts AS (SELECT * FROM ({SHARE_PUBLISH}) JOIN consumers USING (acct)),
+found AS (
+    SELECT 'open' AS phase, * FROM ({TRIPS_WEATHER}), consumers
+    UNION ALL BY NAME SELECT 'cleaned' AS phase, * FROM ({with_weather(enriched(CLEANED_TRIPS))}), consumers
+    UNION ALL BY NAME SELECT 'restricted' AS phase, * FROM extracts
+    UNION ALL BY NAME SELECT 'revoked' AS phase, * FROM extracts WHERE NOT is_revoked)
+SELECT phase, acct, program_name, count(*) AS num_trips, count(temp_avg_c) AS trips_with_temp,
+       min(start_station_name) AS first_station
+FROM found GROUP BY ALL"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from stagelake.jobs.views import publish
 from stagelake.plans import trip_weather, weather
 from stagelake.queries.trips import trips_enriched
 from stagelake.sources.datasets import read_table, read_weather
+from stagelake.sources.scratch import materialize
 
 
 def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +57,15 @@ def weather_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.repeated_reports(read_weather(spark, data_dir))
 
 
-def trips_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the view of every enriched trip with the weather of its start hour."""
-    rows = trip_weather.trips_weather(trips_enriched(spark, data_dir), read_weather(spark, data_dir))
+def ride_weather_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the weather turned during a ride: rides by the conditions at their start and stop."""
+    return trip_weather.weather_changes(read_table(spark, data_dir, "trips"), read_weather(spark, data_dir))
+
+
+def trips_weather(spark: SparkSession, data_dir: str, between: tuple[datetime, datetime] | None = None) -> DataFrame:
+    """Store the hourly weather, and publish over it the view of trips with their start hour's weather."""
+    hours = materialize(weather.hourly(read_weather(spark, data_dir)), "hourly-weather")
+    rows = trip_weather.trips_weather(trips_enriched(spark, data_dir), hours, between)
     return publish(rows, "trips_weather")
 
 

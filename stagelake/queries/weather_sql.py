@@ -76,7 +76,10 @@ FROM gaps GROUP BY city_id"""
 
 WEATHER_CORRECTIONS = f"""
 WITH versions AS (
-    SELECT city_id, time, kelvin, wind_speed, conditions, count(*) AS copies
+    SELECT city_id, time, kelvin, kelvin_min, kelvin_max, wind_dir, wind_speed, {number("doc", "clouds.all")},
+           list_transform({elements("doc", "weather")},
+                          lambda c: [{text("c", "main")}, {text("c", "description")}, {text("c", "icon")}]),
+           count(*) AS copies
     FROM {READINGS} WHERE city_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL),
 compared AS (SELECT *, count(*) OVER (PARTITION BY city_id, time) AS rivals FROM versions)
 SELECT city_id, count(DISTINCT time) AS num_instants,
@@ -128,3 +131,15 @@ nearest AS (
 SELECT starttime, start_station_id, bikeid, if(is_fresh, t, NULL) AS observation_time,
        if(is_fresh, conditions, NULL) AS conditions, if(is_fresh, kelvin - 273.15, NULL) AS temp_c
 FROM nearest"""
+
+RIDE_WEATHER_CHANGES = f"""
+WITH hours AS (
+    SELECT observed, first(conditions ORDER BY votes DESC, conditions) AS conditions
+    FROM (SELECT date_trunc('hour', t) AS observed, conditions, count(*) AS votes
+          FROM {CITY_READINGS} WHERE conditions IS NOT NULL GROUP BY ALL)
+    GROUP BY observed)
+SELECT a.conditions AS start_conditions, b.conditions AS stop_conditions, count(*) AS num_trips,
+       count(*) FILTER (date_trunc('hour', starttime) != date_trunc('hour', stoptime)) AS crossing_trips
+FROM trips LEFT JOIN hours AS a ON a.observed = date_trunc('hour', starttime)
+LEFT JOIN hours AS b ON b.observed = date_trunc('hour', stoptime)
+GROUP BY ALL"""

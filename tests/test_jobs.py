@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stagelake import schemas
 from stagelake.functions.json_values import Json
 from stagelake.jobs import loads, log_tables, reporting, upkeep, views
+from stagelake.jobs.migration import move_flat_trips
 from stagelake.jobs.promotion import promote_weather
 from stagelake.jobs.sharing import current_extracts, publish_extracts
 from stagelake.operators.documents import open_documents
@@ -98,6 +99,8 @@ def test_promotion_adds_only_new_weather_and_leaves_production_complete(spark, t
         promote_weather(write_stage(spark, tmp_path / "stage", {name: lines}), star)
     assert star.read("weather").count() == quarantine(star.table("weather")).count() == 2
     assert Database(spark, star.folder.path("dev")).tables() == []
+    promoted = star.table("weather").state()
+    assert all(path.startswith(star.folder.path("data/weather/")) for path in promoted.folders + promoted.loads)
 
     answer = views.run_sql(star, "SELECT round(temp_avg_f), count(*) FROM trips_weather GROUP BY 1")
     assert bag(answer) == {(59.0, 4): 1}
@@ -173,12 +176,60 @@ def test_each_extract_holds_only_what_its_account_may_see(spark, tmp_path, star)
     assert bag(report) == bag(
         [("Annual", "PUB", 2), ("Day", "PUB", 1), ("Annual", "A1", 2), ("Day", "B1", 1)]
     )
-    release = Path(current_extracts(spark, share).location.removeprefix("file:"))
     for account in ("PUB", "A1", "B1"):
-        rows = ds.dataset(release / f"account={account}").to_table().to_pylist()
+        rows = ds.dataset(Path(share) / f"account={account}").to_table().to_pylist()
         assert {row["acct"] for row in rows} == {account}
         assert ("Pier" in str(rows)) == ("Park" in str(rows)) == (account == "PUB")
 
     publish(ENTITLEMENTS[:2])
     assert current_extracts(spark, share).names() == ["account=A1", "account=PUB"]
     assert current_extracts(spark, share).read().count() == 5
+    assert {file.parent.name for file in Path(share).rglob("*.parquet")} == {"account=A1", "account=PUB"}
+    assert ds.dataset([str(file) for file in Path(share).rglob("*.parquet")]).count_rows() == 5
+
+
+def test_a_log_load_that_comes_out_of_order_is_merged_once(spark, database):
+    rows = [(n, record(n, [job(1, "hit")]), at(f"2019-09-0{n}")) for n in (3, 2)]
+    for offered in (rows[:1], rows, rows):
+        merged = log_tables.merge_new_log_loads(frame(spark, schemas.LOG_RECORDS, offered), database.table("s"))
+    assert bag(merged, "duration", "queries") == {(1, 2): 1}
+
+
+def test_parsed_records_feed_the_fact_build_and_invalid_ones_are_set_aside(spark, database):
+    rows = [(1, record(0, [job(1, "hit", "miss")]), NOON), (2, '{"k":', NOON), (3, "null", NOON)]
+    stored = log_tables.store_parsed_records(frame(spark, schemas.LOG_RECORDS, rows), database.table("parsed"))
+    assert bag(stored, "id_json") == bag([(1,), (3,)]) and dict(stored.dtypes)["log_json"] == "variant"
+    assert bag(database.read("parsed_invalid"), "id_json", "log_text") == {(2, '{"k":'): 1}
+    facts = log_tables.rebuild_query_facts(stored, database.table("facts"))
+    assert bag(facts, "query_uid", "cache_hit") == bag([(1, "hit"), (2, "miss")])
+
+
+def test_the_weather_view_runs_nothing_until_it_is_queried(spark, tmp_path, star):
+    def load(name, kelvin):
+        lines = [observation("2019-06-01 16:30:00", temp=kelvin)]
+        loads.load_weather(write_stage(spark, tmp_path / "stage", {name: lines}), star)
+
+    load("a.json", 283.15)
+    context, trips = spark.sparkContext, star.table("trips")
+    context.setJobGroup("lazy view", "")
+    views.publish_trips_weather(star)
+    trips.commit("insert into trips", trips.state(), trips.state())
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("lazy view") == []
+
+    stored = views.refresh_hourly_weather(star).inputFiles()
+    assert views.refresh_hourly_weather(star).inputFiles() == stored
+    assert set(stored) <= set(star.read("trips_weather").inputFiles())
+    load("b.json", 293.15)
+    assert bag(spark.sql("SELECT round(temp_avg_c) FROM trips_weather")) == {(15.0,): 4}
+
+
+def test_flat_trips_move_into_the_star_schema_once(spark, star):
+    seen = {"start_station_name": "Quay", "start_station_latitude": 40.5, "start_station_longitude": -74.5}
+    rides = [{**RIDE, **seen, "start_station_id": 9, "membership_type": name} for name in ("Day", "day", "", None)]
+    for _ in range(2):
+        report = move_flat_trips(frame(spark, schemas.FLAT_TRIPS, rides), star)
+    assert bag(report) == {(4, 0, 0, 1): 1}
+    assert bag(star.read("programs")) == bag([(1, "Annual"), (2, "Day"), (3, None), (4, ""), (5, "day")])
+    assert bag(star.read("trips").where("from_flat"), "program_id") == bag([(2,), (5,), (4,), (None,)])
+    assert bag(star.read("trips_enriched"), "start_station_name") == {("Pier",): 4, ("Quay",): 3}

@@ -12,7 +12,7 @@ from stagelake.operators.execution import setting
 from stagelake.plans import logs as log_plans
 from stagelake.queries import history, logs, network, rides, sharing, trips, weather
 from stagelake.sources.datasets import read_table
-from tests.helpers import assert_same_rows, data_dir
+from tests.helpers import assert_same_rows, at, data_dir
 
 
 def plan_of(result) -> str:
@@ -39,6 +39,11 @@ def test_a_year_filter_reaches_the_scan_through_the_view(spark, folder):
     assert "GreaterThanOrEqual(starttime,2019" in plan_of(trips.trips_year_preview(spark, folder))
 
 
+def test_a_time_range_reaches_the_scan_through_the_weather_view(spark, folder):
+    year = weather.trips_weather(spark, folder, between=(at("2019-01-01"), at("2020-01-01")))
+    assert "GreaterThanOrEqual(starttime,2019" in plan_of(year)
+
+
 def test_the_secure_view_never_shuffles_trips(spark, folder):
     plan = plan_of(sharing.secure_trips_weather(spark, folder))
     assert "Exchange hashpartitioning" not in plan and "NestedLoop" not in plan
@@ -76,6 +81,7 @@ def test_numbering_sends_only_counts_through_a_shuffle(spark, folder):
         weather.weather_coverage_gaps,
         weather.trip_latest_weather,
         logs.session_summary,
+        logs.json_path_profile,
         logs.most_missed_query_texts,
         logs.peak_concurrent_sessions,
         network.bike_relocations,
