@@ -14,10 +14,12 @@ from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
+from weakref import WeakKeyDictionary, WeakMethod
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -177,10 +179,14 @@ class BytePairCodec:
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
 
-@lru_cache(maxsize=1)
-def _codec(content: str) -> BytePairCodec:
-    """One codec per worker, so that its caches serve all of the worker's tasks."""
-    return BytePairCodec(content)
+_codecs: WeakKeyDictionary[Broadcast, BytePairCodec] = WeakKeyDictionary()
+
+
+def _codec(content: Broadcast) -> BytePairCodec:
+    """A worker's codec, whose caches serve all its tasks of this job and go when it turns to another."""
+    if content not in _codecs:
+        _codecs[content] = BytePairCodec(content.value)
+    return _codecs[content]
 
 
 def _replace_column(
@@ -192,7 +198,7 @@ def _replace_column(
 ) -> DataFrame:
     content = Path(tokenizer_file).read_text(encoding="utf-8")
     # Refuse an unsupported file now and not in a task.
-    _codec(content)
+    BytePairCodec(content)
     shared = rows.sparkSession.sparkContext.broadcast(content)
     new_fields = StructType.fromDDL(added)
     # Under neutral names, the other columns pass through Python whatever they are called.
@@ -201,15 +207,17 @@ def _replace_column(
     rows = rows.toDF(*(name if name == column else f"_{place}" for place, name in enumerate(rows.columns)))
 
     def run(batch: pa.RecordBatch) -> tasks.Columns:
-        return {name: batch[name] for name in others} | convert(_codec(shared.value), batch[column])
+        return {name: batch[name] for name in others} | convert(_codec(shared), batch[column])
 
     schema = StructType([*rows.drop(column).schema, *new_fields])
     return tasks.map_slices(rows, run, schema, column, SLICE_BYTES).toDF(*others.values(), *new_fields.names)
 
 
-def _cached(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    remembered = lru_cache(CACHED_STRINGS)(encode)
-    return lambda text: remembered(text) if len(text) <= LONGEST_CACHED else encode(text)
+def _cached(method: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """Remember a codec method's answers for short texts, without keeping the codec alive."""
+    encode = WeakMethod(method)
+    remembered = lru_cache(CACHED_STRINGS)(lambda text: encode()(text))
+    return lambda text: remembered(text) if len(text) <= LONGEST_CACHED else encode()(text)
 
 
 def _join(parts: pa.Array, lengths: np.ndarray, separator: bytes) -> pa.Array:
