@@ -2,7 +2,8 @@
 
 The merging and the decoding are done here. The ``tokenizers`` package only normalises and splits the
 text as the file prescribes, because its Unicode tables define what the vocabulary was trained on.
-Nothing is shuffled, and each distinct word of a batch is encoded once.
+Plain Latin words need no such tables, and are split a batch at a time. Nothing is shuffled, and each
+distinct word of a batch is encoded once.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 import json
 import re
 import struct
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
-from weakref import WeakKeyDictionary, WeakMethod
+from typing import AnyStr
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,15 @@ from tokenizers import Tokenizer
 from stagelake.llm import arrays, tasks
 from stagelake.llm.documents import text_or_empty
 
-CACHED_STRINGS = 1 << 18
+CACHED_PIECES = 480_000
+CACHED_TEXTS = 40_000
 LONGEST_CACHED = 48
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 2 << 20
+# A plain word consists of Latin-1 letters, and may end in punctuation.
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+PLAIN_MARKS = ".,;:!?"
+PLAIN_WORD = f"^(?P<letters>{PLAIN_LETTER}+)(?P<marks>[{PLAIN_MARKS}]*)$"
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -68,6 +75,83 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
+class MergeTable:
+    """A vocabulary and its ranked merges."""
+
+    def __init__(self, ids: dict[str, int], merges: list[str | list[str]], word_end: str) -> None:
+        self._ids, self._word_end = ids, word_end
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+        self._merged = [ids[left + right] for left, right in pairs]
+        # By left symbol, the rank of each right symbol. The extra entry serves symbol -1, "none".
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(pairs):
+            self._ranks[ids[left]][ids[right]] = rank
+
+    def encode(self, piece: str) -> bytes:
+        """Merge neighbouring symbols, lowest rank first and then leftmost, in O(n log n).
+
+        The symbols form a doubly linked list that ends in -1, which also marks a symbol that was merged
+        away. A queue entry holds a rank and, in its low bits, a place. It is stale, and skipped, if the
+        pair at that place no longer has that rank.
+        """
+        ids, ranks, merged = self._ids, self._ranks, self._merged
+        symbols = [*map(ids.get, piece[:-1]), ids.get(piece[-1:] + self._word_end), -1]
+        if None in symbols:
+            symbols = [symbol for symbol in symbols if symbol is not None]
+        size = len(symbols)
+        bits = size.bit_length()
+        place_mask = (1 << bits) - 1
+        before, after = [*range(-1, size - 1)], [*range(1, size + 1)]
+        current = [*map(dict.get, map(ranks.__getitem__, symbols), symbols[1:]), None]
+        queue = [rank << bits | place for place, rank in enumerate(current) if rank is not None]
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            rank, place = entry >> bits, entry & place_mask
+            if current[place] != rank:
+                continue
+            previous, partner = before[place], after[place]
+            symbol = symbols[place] = merged[rank]
+            symbols[partner], current[partner] = -1, None
+            following = after[place] = after[partner]
+            before[following] = place
+            rank = current[place] = ranks[symbol].get(symbols[following])
+            if rank is not None:
+                heappush(queue, rank << bits | place)
+            rank = current[previous] = ranks[symbols[previous]].get(symbol)
+            if rank is not None:
+                heappush(queue, rank << bits | previous)
+        tokens = [symbol for symbol in symbols if symbol >= 0]
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
+
+class Splitter:
+    """Cuts text into special tokens and into the normalised pieces that no merge reaches across."""
+
+    def __init__(self, description: dict) -> None:
+        self.special_ids = {token["content"]: token["id"] for token in description["added_tokens"]}
+        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        self.at_special_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        bare_model = description["model"] | {"vocab": {}, "merges": []}
+        steps = Tokenizer.from_str(json.dumps(description | {"model": bare_model}))
+        self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
+        self._split = steps.pre_tokenizer.pre_tokenize_str if steps.pre_tokenizer else lambda text: [(text, None)]
+
+    def pieces(self, text: str) -> list[str]:
+        """The pieces of a text without special tokens."""
+        return [piece for piece, _ in self._split(self._normalise(text))]
+
+    def ignores_space(self) -> bool:
+        """Whether a text's pieces are those of its words."""
+        return self.pieces(" a\tb\n") == self.pieces("a") + self.pieces("b")
+
+    def keeps_letters_together(self) -> bool:
+        """Whether the letters of a plain word become one piece, in lower case and spelled as bytes."""
+        letters = "".join(re.findall(PLAIN_LETTER, bytes(range(256)).decode("latin-1")))
+        expected = _spell_bytes(pa.array([letters.lower()]))
+        return all(self.pieces(letters + end) == expected + self.pieces(end) for end in (*PLAIN_MARKS, PLAIN_MARKS))
+
+
 class BytePairCodec:
     """The encoder and decoder that the content of a ``tokenizer.json`` file describes."""
 
@@ -83,33 +167,20 @@ class BytePairCodec:
         ):
             raise ValueError("only plain BPE models with a byte-level decoder or none are supported")
 
-        self._ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
-        self._special_ids = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._spellings = self._spell({number: text for text, number in (self._ids | self._special_ids).items()})
-
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._merged = [self._ids[left + right] for left, right in pairs]
-        # By left symbol, the rank of each right symbol. The extra entry serves symbol -1, "none".
-        self._ranks: list[dict[int, int]] = [{} for _ in range(len(self._spellings))]
-        for rank, (left, right) in enumerate(pairs):
-            self._ranks[self._ids[left]][self._ids[right]] = rank
-
-        steps = Tokenizer.from_str(json.dumps(description | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str if steps.pre_tokenizer else lambda text: [(text, None)]
-        self._encode_piece = _cached(self._merge)
-        self._encode_text = _cached(self._encode_pieces)
-        self._ignores_space = self._encode_pieces(" a\tb\n") == self._encode_pieces("a") + self._encode_pieces("b")
+        splitter = Splitter(description)
+        merges = MergeTable(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
+        self._spellings = self._spell({n: text for text, n in (model["vocab"] | splitter.special_ids).items()})
+        self._encode_pieces = _cached(merges.encode, CACHED_PIECES)
+        self._encode_texts = _cached(partial(_encode_text, splitter, self._encode_pieces), CACHED_TEXTS)
+        self._ignores_space, self._knows_plain_words = splitter.ignores_space(), splitter.keeps_letters_together()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each non-null text."""
         if not self._ignores_space:
             return self._encode_all(texts)
         words = arrays.split_words(texts)
-        return _join(self._encode_all(words.vocabulary).take(words.ids), words.lengths, b"")
+        encode_words = self._encode_words if self._knows_plain_words else self._encode_all
+        return _join(encode_words(words.vocabulary).take(words.ids), words.lengths, b"")
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each non-null value of packed ids."""
@@ -133,50 +204,15 @@ class BytePairCodec:
         return pa.array(spellings, pa.binary())
 
     def _encode_all(self, texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.binary()).to_pylist()
-        return pa.array([self._encode_text(text.decode(errors="replace")) for text in raw], pa.binary())
-
-    def _encode_pieces(self, text: str) -> bytes:
-        encoded = []
-        for part in self._split_special(text):
-            if part in self._special_ids:
-                encoded.append(struct.pack("<I", self._special_ids[part]))
-            elif part:
-                encoded += [self._encode_piece(piece) for piece, _ in self._split(self._normalise(part))]
-        return b"".join(encoded)
-
-    def _merge(self, piece: str) -> bytes:
-        """Merge neighbouring symbols, lowest rank first and then leftmost, in O(n log n).
+        raw = texts.cast(pa.binary()).dictionary_encode()
+        return pa.array(self._encode_texts(raw.dictionary.to_pylist()), pa.binary()).take(raw.indices)
 
-        The symbols form a doubly linked list that ends in -1, which also marks a symbol that was merged
-        away. A queue entry is stale, and skipped, if the pair at its place no longer has its rank.
-        """
-        ids, ranks = self._ids, self._ranks
-        symbols = [ids[each] for each in (*piece[:-1], piece[-1:] + self._word_end) if each in ids]
-        end = len(symbols)
-        symbols.append(-1)
-        before, after = list(range(-1, end)), list(range(1, end + 2))
-        queue = [
-            (rank, place)
-            for place in range(end - 1)
-            if (rank := ranks[symbols[place]].get(symbols[place + 1])) is not None
-        ]
-        heapify(queue)
-        while queue:
-            rank, place = heappop(queue)
-            partner = after[place]
-            if ranks[symbols[place]].get(symbols[partner]) != rank:
-                continue
-            symbol = symbols[place] = self._merged[rank]
-            symbols[partner] = -1
-            following = after[place] = after[partner]
-            before[following] = place
-            if (rank := ranks[symbol].get(symbols[following])) is not None:
-                heappush(queue, (rank, place))
-            if (rank := ranks[symbols[before[place]]].get(symbol)) is not None:
-                heappush(queue, (rank, before[place]))
-        tokens = [symbol for symbol in symbols if symbol >= 0]
-        return struct.pack(f"<{len(tokens)}I", *tokens)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Like :meth:`_encode_all`, but the letters of plain words go straight to the merges."""
+        letters, marks = pc.extract_regex(words, PLAIN_WORD).flatten()
+        lowered = pc.utf8_lower(letters).dictionary_encode()
+        heads = pa.array(self._encode_pieces(_spell_bytes(lowered.dictionary)), pa.binary()).take(lowered.indices)
+        return pc.binary_join_element_wise(heads.fill_null(b""), self._encode_all(pc.coalesce(marks, words)), b"")
 
 
 _codecs: WeakKeyDictionary[Broadcast, BytePairCodec] = WeakKeyDictionary()
@@ -213,11 +249,29 @@ def _replace_column(
     return tasks.map_slices(rows, run, schema, column, SLICE_BYTES).toDF(*others.values(), *new_fields.names)
 
 
-def _cached(method: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """Remember a codec method's answers for short texts, without keeping the codec alive."""
-    encode = WeakMethod(method)
-    remembered = lru_cache(CACHED_STRINGS)(lambda text: encode()(text))
-    return lambda text: remembered(text) if len(text) <= LONGEST_CACHED else encode()(text)
+def _encode_text(splitter: Splitter, encode_pieces: Callable[[Iterable[str]], list[bytes]], text: bytes) -> bytes:
+    encoded = []
+    for part in splitter.at_special_tokens(text.decode(errors="replace")):
+        if part in splitter.special_ids:
+            encoded.append(struct.pack("<I", splitter.special_ids[part]))
+        elif part:
+            encoded += encode_pieces(splitter.pieces(part))
+    return b"".join(encoded)
+
+
+def _cached(encode: Callable[[AnyStr], bytes], size: int) -> Callable[[Iterable[AnyStr]], list[bytes]]:
+    """Encode many strings at a time, remembering the answers for the last ``size`` short ones."""
+    remembered = lru_cache(size)(encode)
+    return lambda strings: [remembered(each) if len(each) <= LONGEST_CACHED else encode(each) for each in strings]
+
+
+def _spell_bytes(words: pa.Array) -> list[str]:
+    """Spell words, which have no blanks, in the byte alphabet."""
+    byte_of = _byte_alphabet()
+    characters = sorted(byte_of, key=byte_of.get)
+    joined = _join(words.cast(pa.binary()), np.array([len(words)]), b" ")[0].as_py()
+    spelled = np.array(characters, "<U1")[np.frombuffer(joined, np.uint8)].tobytes().decode("utf-32-le")
+    return spelled.split(characters[ord(" ")]) if len(words) else []
 
 
 def _join(parts: pa.Array, lengths: np.ndarray, separator: bytes) -> pa.Array:

@@ -38,6 +38,21 @@ def test_any_text_is_encoded_and_decoded_as_the_tokenizers_package_does(name, te
     assert codec.decode(packed).to_pylist() == [tokenizer.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
+def test_every_latin_character_is_encoded_alike_inside_and_outside_plain_words():
+    codec, tokenizer = both(WORD_LEVEL)
+    shapes = ("{}", "Ab{}", "{}c?!", "a{}'s", "a.{}", "{}\u0301.")
+    texts = [shape.format(chr(code)) for code in range(0x180) for shape in shapes]
+    encoded = [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(pa.array(texts)).to_pylist()]
+    assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_tokenizer_that_keeps_case_is_followed():
+    content = json.dumps(json.loads(Path(path(WORD_LEVEL)).read_text(encoding="utf-8")) | {"normalizer": None})
+    text = "Plain Words, in MIXED case."
+    ids = BytePairCodec(content).encode(pa.array([text]))[0].as_py()
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(content).encode(text, add_special_tokens=False).ids
+
+
 def test_documents_are_encoded_whole(spark):
     rng = random.Random(9)
     rows = numbered([prose(rng, 400_000), "".join(rng.choices("abcde", k=50_000))]) + ODD_ROWS
