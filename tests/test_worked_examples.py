@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.times import hour_start
 from stagelake.plans import network, sharing, stations, trip_weather, trips, weather
-from stagelake.queries import logs
-from stagelake.schemas import FLAT_TRIPS, TRIPS
+from stagelake.queries import loads, logs
+from stagelake.schemas import FLAT_TRIPS, PACKED_STAGE, TRIPS
 from tests.helpers import at, bag, frame
 from tests.odd_data import observation
 
@@ -89,6 +89,20 @@ def test_a_ride_is_resent_if_an_earlier_file_has_it(spark):
     assert bag(trips.resent_files(files)) == bag([("a", 2, 0), ("b", 3, 2)])
 
 
+def test_the_quarantine_has_each_bad_line_with_its_place_and_reason(spark, tmp_path):
+    # The broken lines are made up for this test.
+    files = {"2019/a.csv": ["60", "", '"open', "soon"], "2019/b.csv.gz": ["60,never", "61"]}
+    packed = [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)]
+    frame(spark, PACKED_STAGE, packed).write.parquet(str(tmp_path / "stage_trips.parquet"))
+    assert bag(loads.trip_load_quarantine(spark, str(tmp_path))) == bag(
+        [
+            ("2019/a.csv", 3, "malformed", None, None, '"open'),
+            ("2019/a.csv", 4, "unfit_value", "tripduration", "soon", "soon"),
+            ("2019/b.csv.gz", 1, "unfit_value", "starttime", "never", "60,never"),
+        ]
+    )
+
+
 def test_a_shared_row_is_exposed_if_few_others_look_like_it(spark):
     schema = "acct string, program_name string, starttime_hr int, start_station_name string, end_station_name string"
     rows = [("A", "Day", hour, "x", "y") for hour in (1, 2, 2, 3, 3, 3, 3, 3)]
