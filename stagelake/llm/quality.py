@@ -26,15 +26,15 @@ class QualityRules:
 
     A text fails on its own with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. A line is boilerplate if more than
-    ``max_line_documents`` documents of one host have it, and these are more than ``max_line_share`` of
-    the host's documents. A document is depleted if less than ``min_remaining_share`` of its characters
-    are left without its boilerplate.
+    ``max_line_documents`` documents of one host have it, however large the host is. Only if a
+    ``max_line_share`` is given must these also be more than that share of the host's documents. A document
+    is depleted if less than ``min_remaining_share`` of its characters are left without its boilerplate.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 3
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_remaining_share: float = 0.5
 
 
@@ -122,16 +122,17 @@ def _boilerplate(docs: DataFrame, host: Column, rules: QualityRules) -> DataFram
     with Workspace(docs.sparkSession) as work:
         hashed = work.store(_hashed_lines(docs, host), "lines")
         # A document lists a line once, so counting rows counts distinct documents.
-        common = (
+        frequent = (
             hashed.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
             .groupBy("host", "line")
             .agg(F.count("*").alias("documents"))
             .where(F.col("documents") > rules.max_line_documents)
         )
-        hosts = work.store(hashed.groupBy("host").agg(F.count("*").alias("host_documents")), "hosts")
-        frequent = join_groups(common, hosts, ["host"], "host_documents", ["line"]).where(
-            F.col("documents") / F.col("host_documents") > rules.max_line_share
-        )
+        if rules.max_line_share:
+            hosts = work.store(hashed.groupBy("host").agg(F.count("*").alias("host_documents")), "hosts")
+            frequent = join_groups(frequent, hosts, ["host"], "host_documents", ["line"]).where(
+                F.col("documents") / F.col("host_documents") > rules.max_line_share
+            )
         all_chars = F.aggregate("lines", F.lit(0), lambda total, line: total + line.chars)
         lines = compute_once(hashed, all_chars=all_chars).select("doc", "host", "all_chars", F.inline("lines"))
         removed = join_groups(lines, work.store(frequent, "frequent"), ["host", "line"], "documents", ["doc"])

@@ -52,6 +52,18 @@ def test_frequent_lines_go_per_host_and_depleted_documents_are_rejected(spark):
     assert_extras_passed_on(collected)
 
 
+def test_the_same_line_goes_in_a_small_and_in_a_hot_host(spark):
+    rng = random.Random(9)
+    notice, rows, expected = own_words(rng, 20), [], {}
+    for host, size in (("small", 10), ("hot", 1000)):
+        for n in range(size):
+            body = ("in three documents only\n" if 4 <= n < 7 else "") + own_words(rng, 30 if n else 3)
+            expected[len(rows)] = (body, int(n < 4), n == 0, n > 0)
+            rows.append((len(rows), f"{notice}\n{body}" if n < 4 else body, host))
+    result = apply_quality_rules(frame(spark, rows), F.col("source")).collect()
+    assert {row.doc_id: (row.text, row.n_removed_lines, row.depleted, row.kept) for row in result} == expected
+
+
 def test_a_line_must_also_be_a_share_of_its_host(spark):
     rng = random.Random(8)
     texts = [("common\n" if n < 6 else "scarce\n" if n < 11 else "") + own_words(rng, 12) for n in range(20)]
