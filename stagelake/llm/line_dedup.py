@@ -17,17 +17,17 @@ from stagelake.llm.suffix_array import suffix_array
 from stagelake.operators.skew import join_groups, with_sum_before
 from stagelake.sources.scratch import Workspace
 
-MIN_LINES = 2
+MIN_LINES = 1
 LONG_LINE = 40
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
     """Every row, its ``text`` without the runs of lines seen before, and ``n_removed_lines``.
 
-    A run is ``min_lines`` or more consecutive lines, or a single one of at least ``long_line``
-    characters, so that a lone "Yes." or closing brace stays. It was seen before if it also starts in an
+    A run is one or more consecutive lines, however short. It was seen before if it also starts in an
     earlier document or earlier in its own, judged on the input. Lines are compared without the white
     space around them, by a 128-bit digest. Blank lines are skipped, and go only from inside a run.
+    Raising ``min_lines`` spares runs of fewer lines, except their lines of at least ``long_line`` characters.
 
     A text that loses nothing is unchanged, also a null one; one that loses all its lines has no word
     left. The rows of a repeated document get the same result, an empty table gives no rows, and other
@@ -68,10 +68,10 @@ def _later_copies(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
 
         repeats = work.store(_intervals(work, entries, sorted({1, min_lines}), block), "repeats")
         starts = join_groups(ranks.drop("size"), repeats, ["rank"], "size", ["doc", "pos"])
-        starts = starts.join(symbols.select("doc", "pos", "long"), ["doc", "pos"])
-        copies = starts.select("doc", "pos", "long", F.inline("repeats")).where(
-            (F.struct("doc", "pos") != F.col("earliest")) & (F.col("long") | (F.col("shared") >= min_lines))
-        )
+        copies = starts.select("doc", "pos", F.inline("repeats")).where(F.struct("doc", "pos") != F.col("earliest"))
+        if min_lines > 1:
+            copies = copies.join(symbols.select("doc", "pos", "long"), ["doc", "pos"])
+            copies = copies.where(F.col("long") | (F.col("shared") >= min_lines))
         return work.keep(copies.selectExpr("doc", "pos AS start", "pos + shared AS stop"), "line-copies")
 
 

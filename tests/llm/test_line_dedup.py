@@ -51,7 +51,7 @@ def test_suffix_array_and_common_prefixes_equal_sorting(spark):
     }
 
 
-@pytest.mark.parametrize("min_lines", [2, 3])
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_texts_equal_brute_force(spark, min_lines):
     rng = random.Random(min_lines)
     pool = ["a", "b", " c\r", "c", "d", "e", "", "  ", "a long line of boilerplate", "another long line"]
@@ -72,7 +72,14 @@ def test_texts_equal_brute_force(spark, min_lines):
 def test_maximal_runs_by_hand(spark):
     texts = ["a\nb\nc", "x\na\n\nb\nc\ny\nb", "z\nz\nz"]
     runs = repeated_line_runs(frame(spark, numbered(texts))).collect()
-    assert sorted(map(tuple, runs)) == [(1, 1, 4), (2, 1, 3)]
+    assert sorted(map(tuple, runs)) == [(1, 1, 4), (1, 5, 6), (2, 1, 3)]
+
+
+def test_a_short_line_between_unique_ones_stays_only_where_it_came_first(spark):
+    texts = [f"head {n}\nAll rights reserved.\ntail {n}" for n in range(5)] + ["Yes.\nown\nYes."]
+    result = remove_repeated_lines(frame(spark, numbered(texts))).collect()
+    expected = [(texts[0], 0), *((f"head {n}\ntail {n}", 1) for n in range(1, 5)), ("Yes.\nown", 1)]
+    assert {row.doc_id: (row.text, row.n_removed_lines) for row in result} == dict(enumerate(expected))
 
 
 def test_an_empty_table_gives_no_rows(spark):
