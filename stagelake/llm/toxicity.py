@@ -8,6 +8,9 @@ trusts them no more than it can on new text.
 A feature is the beginning of a word or of a run of symbols, in lower case, so that the inflected forms
 of an insult count together. Spark counts all features of the examples to find the telling ones; no
 word list is built in.
+
+Counts are damped by the length of the text, which would hide a toxic passage in a long one. So a long
+text is also scored in overlapping windows, and gets the highest probability of the whole and of them.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ MIN_ODDS_RATIO = 4.0
 MIN_EVIDENCE = 7.0
 # Counts are damped in texts that are much longer than this many words.
 USUAL_WORDS = 200
+# Windows have the usual length and overlap by half, so any passage of this many words lies within one.
+WINDOW_STEP = USUAL_WORDS // 2
 PENALTY = 0.3
 
 
@@ -52,11 +57,16 @@ class ClassifierChain:
     weights: list[list[float]]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """A row per non-null text, with the probability of each category."""
-        matrix, known = _feature_matrix(texts, self.features), np.ones((len(texts), 1))
+        """A row per non-null text, with each category's highest probability in the whole text or a window."""
+        places, columns, n_words = _find_features(texts, self.features)
+        owners, starts, lengths = _passages(n_words)
+        matrix = _feature_matrix(places, columns, starts, lengths, len(self.features))
+        known = np.ones((len(owners), 1))
         for weights in self.weights:
             known = np.column_stack([known, sigmoid(matrix.beside(known).times(np.array(weights)))])
-        return known[:, 1:]
+        highest = np.zeros((len(texts), len(self.weights)))
+        np.maximum.at(highest, owners, known[:, 1:])
+        return highest
 
     def to_json(self) -> str:
         """The model as text, to be stored."""
@@ -154,13 +164,13 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms, each ending in a blank; each occurrence's term and text; each text's words."""
+    """The distinct terms, each ending in a blank; each occurrence's term and word; each text's words."""
     words = arrays.split_words(texts)
     terms = arrays.split_words(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), SYMBOL_RUN, r" \0 "))
     per_word = terms.lengths[words.ids]
     occurrences = terms.ids[arrays.ranges(arrays.starts_of(terms.lengths)[words.ids], per_word)]
     ended = pc.binary_join_element_wise(terms.vocabulary.cast(pa.string()), "", " ")
-    return ended, occurrences, np.repeat(arrays.owners_of(words.lengths), per_word), words.lengths
+    return ended, occurrences, arrays.owners_of(per_word), words.lengths
 
 
 def _prefixes(terms: pa.Array) -> Iterator[pa.Array]:
@@ -170,21 +180,46 @@ def _prefixes(terms: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater(lengths, shorter), pc.utf8_slice_codeunits(terms, 0, length), None)
 
 
-def _feature_matrix(texts: pa.Array, features: list[str]) -> SparseMatrix:
-    terms, occurrences, owners, n_words = _terms(texts)
+def _find_features(texts: pa.Array, features: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each occurrence's place among the words of all texts, ascending, and its feature; each text's words."""
+    terms, occurrences, places, n_words = _terms(texts)
     wanted, width, cells = pa.array(features, pa.string()), max(len(features), 1), []
     for prefixes in _prefixes(terms):
         columns = pc.index_in(prefixes, wanted).fill_null(-1).to_numpy()[occurrences]
         found = np.flatnonzero(columns >= 0)
-        cells.append(owners[found] * width + columns[found])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        cells.append(places[found] * width + columns[found])
+    return *np.divmod(np.sort(np.concatenate(cells)), width), n_words
+
+
+def _passages(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and length of each whole text, and then of the windows that cover the long ones."""
+    firsts = arrays.starts_of(n_words)
+    n_windows = np.where(n_words > USUAL_WORDS, (n_words - USUAL_WORDS - 1) // WINDOW_STEP + 2, 0)
+    owners, numbers = arrays.owners_of(n_windows), arrays.ranges(np.zeros_like(n_windows), n_windows)
+    starts = firsts[owners] + np.minimum(numbers * WINDOW_STEP, n_words[owners] - USUAL_WORDS)
+    return (
+        np.append(np.arange(len(n_words)), owners),
+        np.append(firsts, starts),
+        np.append(n_words, np.full(len(owners), USUAL_WORDS)),
+    )
+
+
+def _feature_matrix(
+    places: np.ndarray, columns: np.ndarray, starts: np.ndarray, lengths: np.ndarray, n_features: int
+) -> SparseMatrix:
+    """A row of damped counts for each passage of ``lengths`` words from ``starts``."""
+    firsts, width = np.searchsorted(places, starts), max(n_features, 1)
+    n_found = np.searchsorted(places, starts + lengths) - firsts
+    cells = arrays.owners_of(n_found) * width + columns[arrays.ranges(firsts, n_found)]
+    cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, width)
-    values = np.log2(1 + counts) / np.sqrt(1 + n_words[rows] / USUAL_WORDS)
-    return SparseMatrix(rows, columns, values, (len(texts), len(features)))
+    values = np.log2(1 + counts) / np.sqrt(1 + lengths[rows] / USUAL_WORDS)
+    return SparseMatrix(rows, columns, values, (len(starts), n_features))
 
 
 def _describe(examples: pa.RecordBatch, features: list[str]) -> tasks.Columns:
-    matrix = _feature_matrix(examples["text"], features)
+    places, columns, n_words = _find_features(examples["text"], features)
+    matrix = _feature_matrix(places, columns, arrays.starts_of(n_words), n_words, len(features))
     offsets = np.searchsorted(matrix.rows, np.arange(len(examples) + 1)).astype(np.int32)
     return {name: examples[name] for name in ("tag", "fold", "labels")} | {
         "columns": pa.ListArray.from_arrays(offsets, matrix.columns),
@@ -200,7 +235,8 @@ def _tally_names(n_categories: int) -> dict[tuple[int, int, int], str]:
 def _tally(batches: Iterator[pa.RecordBatch], n_categories: int) -> Iterator[tasks.Columns]:
     """Count the examples that have each feature."""
     for examples in (batch[run] for batch in batches for run in tasks.slices(batch["text"])):
-        terms, occurrences, owners, _ = _terms(examples["text"])
+        terms, occurrences, places, n_words = _terms(examples["text"])
+        owners = arrays.owners_of(n_words)[places]
         labels, folds = examples["labels"].flatten().to_numpy().reshape(-1, n_categories), examples["fold"].to_numpy()
         for prefixes in _prefixes(terms):
             encoded = prefixes.dictionary_encode()

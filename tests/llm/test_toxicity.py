@@ -67,11 +67,19 @@ def test_odd_rows_are_scored_and_long_texts_are_read_to_their_end(spark, chain):
     rows = [(1, long, "web"), (2, long + " grobs zerks" * 2000, "web"), *ODD_ROWS]
     scored = score_toxicity(frame(spark, rows), chain, reject=["toxic"]).collect()
     by_id = {row.doc_id: row for row in scored}
-    assert len(scored) == len(rows) and all(row.kept for row in scored if row.doc_id != 2)
+    assert len(scored) == len(rows) and all(row.kept == (row.doc_id != 2) for row in scored)
     assert by_id[2].p_toxic > 5 * by_id[1].p_toxic
     assert_extras_passed_on(scored)
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(spark, chain):
+    # The abuse is made up for the test.
+    clean, abuse = prose(random.Random(14), 20_037).split(), ["grobs", "zerks"] * 3
+    texts = [" ".join(clean[:at] + abuse + clean[at:]) for at in (0, 197, 9_998, len(clean))]
+    scored = score_toxicity(frame(spark, numbered([*texts, " ".join(clean)]), 1), chain, reject=["toxic"]).collect()
+    assert [row.doc_id for row in scored if row.kept] == [len(texts)]
+
+
 def test_without_examples_nothing_is_rejected(spark):
     blank = train_chain(frame(spark, []), spark.createDataFrame([], LABELS), CATEGORIES)
     assert blank.probabilities(pa.array(["any text"])).tolist() == [[0.5, 0.5, 0.5]]
