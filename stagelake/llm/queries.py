@@ -127,11 +127,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     location = scratch_path(spark, "archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), location)
-    captures = warc.assemble_captures(warc.read_records(spark, location, with_payloads=False))
+    captures = warc.assemble_captures(warc.read_records(spark, location))
+    payload = F.coalesce("original.response.payload", "response.payload")
     return captures.select(
         page_id("metadata").alias("page_id"),
-        F.coalesce("original.response.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
-        "response.payload_digest",
+        F.length(payload).cast("bigint").alias("payload_bytes"),
+        warc.payload_digest(payload).alias("payload_digest"),
         "response.record_type",
         page_id("original.metadata").alias("refers_to"),
         F.get("requests", 0).url.alias("requested_url"),

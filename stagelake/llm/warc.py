@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake.llm import tasks
+from stagelake.llm.documents import let
 from stagelake.llm.warc_format import BLANK_LINE, Record, format_record, parse_fields, parse_records, sha1_base32
 from stagelake.operators.skew import join_groups
 from stagelake.sources.scratch import Workspace
@@ -137,6 +138,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         return _with_originals(work, work.keep(captures, "captures"))
 
 
+def payload_digest(payload: Column) -> Column:
+    """The SHA-1 of a payload in base 32, as archives state it."""
+
+    def in_base32(hexadecimal: Column) -> Column:
+        # Ten hexadecimal digits are eight in base 32, which conv() spells with another alphabet.
+        groups = (F.lpad(F.conv(F.substring(hexadecimal, at, 10), 16, 32), 8, "0") for at in range(1, 41, 10))
+        return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    return let(F.sha1(payload), in_base32)
+
+
 def _capture_rows(work: Workspace, records: DataFrame, is_response: Column) -> DataFrame:
     """The ``capture_id`` of each companion's ``record_id``, and the ``row`` of the capture that lists it."""
     companions = records.where(~is_response).select("record_id")

@@ -1,5 +1,7 @@
 """The ready-made corpus queries and the pipeline."""
 
+import base64
+import hashlib
 import random
 from collections import Counter
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stagelake.llm import queries, queries_sql
+from stagelake.llm import queries, queries_sql, warc
 from tests.helpers import bag, data_dir
 from tests.llm.corpora import ODD_ROWS, assert_extras_passed_on, frame, numbered, prose
 
@@ -29,6 +31,27 @@ def test_query_matches_its_sql(spark, query, sql):
         assert (result.columns, bag(result)) == (expected.columns, bag(expected.fetchall()))
 
 
+def test_archived_pages_are_assembled_with_their_payloads(spark, tmp_path, monkeypatch):
+    # The pages are made up for the test.
+    htmls = ["<p>é</p>", "<p>é</p>", None, *(f"<p>{n}</p>" for n in range(40))]
+    pages = [(n, f"https://example.org/{n}", html) for n, html in enumerate(htmls)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assemble, assembled = warc.assemble_captures, []
+
+    def watched(records):
+        assembled.append(assemble(records))
+        return assembled[-1]
+
+    monkeypatch.setattr(warc, "assemble_captures", watched)
+    result = queries.archived_pages(spark, str(tmp_path)).collect()
+    payloads = [(html or "").encode() for html in htmls]
+    assert Counter((row.original or row).response.payload for row in assembled[0].collect()) == Counter(payloads)
+    assert sorted((row.page_id, row.payload_bytes, row.payload_digest, row.refers_to) for row in result) == [
+        (n, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), 0 if n == 1 else None)
+        for n, payload in enumerate(payloads)
+    ]
+
+
 def write_folder(spark, folder, rows, toxic_ids):
     docs = frame(spark, rows).withColumns({"n_chars": F.length("text").cast("bigint"), "kept": F.lit("theirs")})
     docs.write.parquet(f"{folder}/documents.parquet")
