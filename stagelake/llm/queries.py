@@ -25,7 +25,7 @@ from stagelake.llm import (
     warc,
 )
 from stagelake.llm.documents import single_spaced, text_or_empty, word_count
-from stagelake.sources.scratch import scratch_path
+from stagelake.sources.scratch import Workspace
 from stagelake.sources.storage import literal_glob
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -125,9 +125,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     def page_id(metadata: str) -> Column:
         return F.get(metadata, 0).headers["page-id"].cast("bigint")
 
-    location = scratch_path(spark, "archives")
-    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), location)
-    captures = warc.assemble_captures(warc.read_records(spark, location))
+    with Workspace(spark) as work:
+        location = work.path("archives")
+        warc.write_archives(read_corpus_table(spark, data_dir, "pages"), location)
+        captures = warc.assemble_captures(warc.read_records(spark, location))
     payload = F.coalesce("original.response.payload", "response.payload")
     return captures.select(
         page_id("metadata").alias("page_id"),

@@ -16,14 +16,15 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake.llm import tasks
 from stagelake.llm.documents import let
 from stagelake.llm.warc_format import BLANK_LINE, Record, format_record, parse_fields, parse_records, sha1_base32
-from stagelake.operators.skew import join_groups
-from stagelake.sources.scratch import Workspace
+from stagelake.operators.execution import setting, spread
+from stagelake.operators.skew import HOT_KEYS, join_groups
+from stagelake.sources.scratch import SHUFFLE_CLEANUP_SETTING, Workspace
 from stagelake.sources.storage import Folder, literal_glob
 
 RESPONSE_TYPES = ("response", "revisit", "resource")
@@ -66,15 +67,13 @@ def write_archives(
     pages = pages.select(page.alias("page"), payload.alias("payload"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with Workspace(spark) as work:
-        large = pages.where(F.length("payload") >= min_revisit_bytes)
-        digests = work.store(large.select("page", F.sha2("payload", 256).alias("digest")).distinct(), "digests")
-        originals = digests.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("pages"))
-        originals = work.store(originals.where("pages > 1"), "originals")
-        revisits = join_groups(digests, originals, ["digest"], "pages", ["page"]).where("page != original")
-        captures = pages.dropDuplicates(["page"]).join(revisits.select("page", "original"), "page", "left")
+        copies = _copies(work, pages, min_revisit_bytes)
+        pages = spread(pages) if copies.where("rows > 1").isEmpty() else pages.dropDuplicates(["page"])
+        captures = pages.join(copies.drop("rows"), "page", "left")
         members = tasks.map_stream(captures, partial(_format_archive, date=date, crawl=uuid.uuid4()), "value binary")
-        # The text writer passes bytes on unchanged, and its separator supplies each value's last byte.
-        members.select(F.col("value").cast("string")).write.text(location, compression="none", lineSep="\0")
+        with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            # The text writer passes bytes on unchanged, and its separator supplies each value's last byte.
+            members.select(F.col("value").cast("string")).write.text(location, compression="none", lineSep="\0")
 
     folder = Folder(spark, location)
     parts = [name for name in folder.names() if name.endswith(".txt")]
@@ -114,28 +113,35 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Records with the same id count once, and other types of record are left out. Should a capture have
     more than ``COMPANIONS_PER_ROW`` requests and metadata records, they are dealt over several rows of it.
+
+    The records are read once, during this call. The responses' payloads are stored once, and shuffled
+    once when the result is read; the ties are followed without them.
     """
-    with Workspace(records.sparkSession) as work:
-        records = records.where(F.col("record_type").isin(*RESPONSE_TYPES, *COMPANION_TYPES))
-        records = work.store(records.select(*RECORD_COLUMNS), "records")
-        is_response = F.col("record_type").isin(*RESPONSE_TYPES)
-        nested = records.select("record_id", "record_type", F.struct("*").alias("record"))
+    spark = records.sparkSession
+    with Workspace(spark) as work, setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        is_response, record = F.col("record_type").isin(*RESPONSE_TYPES), F.struct(*RECORD_COLUMNS)
+        # A response that refers to no other is bulky. It gets a column of its own, which only the last join reads.
+        is_bulky = is_response & F.isnull("refers_to")
+        records = records.where(F.col("record_type").isin(*RESPONSE_TYPES, *COMPANION_TYPES)).select(
+            "record_id",
+            "record_type",
+            "concurrent_to",
+            F.when(~is_bulky, record).alias("record"),
+            F.when(is_bulky, record).alias("bulky"),
+            F.when(is_bulky, F.monotonically_increasing_id()).alias("bulky_no"),
+        )
+        records = work.keep(records, "records")
 
         def listed(record_type: str) -> Column:
-            return F.collect_list(F.when(F.col("record_type") == record_type, F.col("record")))
-
-        companions = (
-            nested.where(~is_response)
-            .join(_capture_rows(work, records, is_response), "record_id")
-            .dropDuplicates(["record_id"])
-            .groupBy("capture_id", "row")
-            .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
-        )
-        responses = nested.where(is_response).selectExpr("record_id AS capture_id", "record AS response")
-        captures = responses.dropDuplicates(["capture_id"]).join(companions, "capture_id", "full").select(
-            "capture_id", "response", *(F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata"))
+            return F.collect_list(F.when(F.col("record.record_type") == record_type, F.col("record")))
+
+        companions = _capture_rows(work, records, is_response).agg(
+            listed("request").alias("requests"), listed("metadata").alias("metadata")
         )
-        return _with_originals(work, work.keep(captures, "captures"))
+        responses = records.where(is_response).selectExpr("record_id AS capture_id", "record AS response", "bulky_no")
+        outlines = responses.dropDuplicates(["capture_id"]).join(companions, "capture_id", "full").drop("row")
+        outlines = outlines.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+        return _filled_in(work, work.keep(outlines, "outlines"), records)
 
 
 def payload_digest(payload: Column) -> Column:
@@ -149,36 +155,72 @@ def payload_digest(payload: Column) -> Column:
     return let(F.sha1(payload), in_base32)
 
 
-def _capture_rows(work: Workspace, records: DataFrame, is_response: Column) -> DataFrame:
-    """The ``capture_id`` of each companion's ``record_id``, and the ``row`` of the capture that lists it."""
-    companions = records.where(~is_response).select("record_id")
+def _copies(work: Workspace, pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each ``page`` that has several ``rows``, or an ``original`` that it revisits."""
+    is_large = (F.length("payload") >= min_revisit_bytes).alias("is_large")
+    digests = work.store(pages.select("page", F.sha2("payload", 256).alias("digest"), is_large), "digests")
+    originals = digests.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("pages"))
+    originals = work.store(originals.where("pages > 1"), "originals")
+    copies = (
+        join_groups(digests, originals, ["digest"], "pages", ["page"])
+        .selectExpr("page", "if(is_large AND page != original, original, NULL) AS original")
+        .groupBy("page", "original")
+        .agg(F.count("*").alias("rows"))
+    )
+    return work.store(copies.where("rows > 1 OR original IS NOT NULL"), "copies")
+
+
+def _capture_rows(work: Workspace, records: DataFrame, is_response: Column) -> GroupedData:
+    """Each companion's ``record``, grouped by ``capture_id`` and, if any capture is crowded, by its ``row``."""
     stated = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = stated.union(stated.select("other", "record_id"))
 
     def tied_to(known: DataFrame, loose: DataFrame) -> DataFrame:
-        reached = links.join(loose, "record_id", "semi").join(known.toDF("other", "capture_id"), "other")
-        return work.store(reached.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")), "ties")
+        reached = links.join(known.toDF("other", "capture_id"), "other").drop("other")
+        both = loose.select("record_id", "record").unionByName(reached, allowMissingColumns=True)
+        ties = both.groupBy("record_id").agg(
+            F.first("record", ignorenulls=True).alias("record"), F.min("capture_id").alias("capture_id")
+        )
+        return work.store(ties.dropna(subset=["record_id", "record"]), "ties")
 
-    ties = tied_to(records.where(is_response).select("record_id", "record_id"), companions)
-    loose = work.store(companions.join(ties, "record_id", "anti"), "loose")
+    ties = tied_to(records.where(is_response).select("record_id", "record_id"), records.where(~is_response))
+    direct, loose = ties.where(F.isnotnull("capture_id")), ties.where(F.isnull("capture_id"))
     if not loose.isEmpty():
-        indirect = loose.distinct().join(tied_to(ties, loose), "record_id", "left")
-        ties = ties.union(indirect.select("record_id", F.coalesce("capture_id", "record_id")))
-    sizes = work.store(ties.groupBy("capture_id").agg(F.count("*").alias("companions")), "sizes")
+        indirect = tied_to(direct.select("record_id", "capture_id"), loose)
+        ties = direct.union(indirect.withColumn("capture_id", F.coalesce("capture_id", "record_id")))
+    sizes = ties.groupBy("capture_id").agg(F.count("*").alias("companions"))
+    if sizes.where(F.col("companions") > COMPANIONS_PER_ROW).isEmpty():
+        return ties.groupBy("capture_id")
     row = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("companions") / COMPANIONS_PER_ROW))
-    return join_groups(ties, sizes, ["capture_id"], "companions", ["record_id"]).select(
-        "record_id", "capture_id", row.alias("row")
-    )
+    sized = join_groups(ties, work.store(sizes, "sizes"), ["capture_id"], "companions", ["record_id"])
+    return sized.groupBy("capture_id", row.alias("row"))
 
 
-def _with_originals(work: Workspace, captures: DataFrame) -> DataFrame:
-    refers = F.col("response.refers_to").isNotNull()
-    revisits = captures.where(refers).withColumn("target", F.col("response.refers_to"))
-    offered = captures.select(F.col("capture_id").alias("target"), F.struct("response", "metadata").alias("original"))
+def _filled_in(work: Workspace, outlines: DataFrame, records: DataFrame) -> DataFrame:
+    """Whole captures. Each lacks at most one bulky response, its own or its original's, so one join brings all."""
+    refers, bulky_no = F.isnotnull("response.refers_to"), F.col("bulky_no")
+    revisits = outlines.where(refers).withColumn("target", F.col("response.refers_to")).drop("bulky_no")
+    offered = outlines.selectExpr("capture_id AS target", "struct(response, metadata) AS original", "bulky_no")
     targets = revisits.groupBy("target").agg(F.count("*").alias("revisits"))
     originals = work.keep(targets.join(offered, "target", "left").dropDuplicates(["target"]), "originals")
     resolved = join_groups(revisits, originals, ["target"], "revisits", ["capture_id"]).drop("target", "revisits")
-    return captures.where(~refers).unionByName(resolved, allowMissingColumns=True)
+    outlines = outlines.where(~refers).unionByName(resolved, allowMissingColumns=True)
+
+    most_revisited = originals.select("bulky_no", "revisits").orderBy(F.desc("revisits"), bulky_no).limit(HOT_KEYS)
+    bulky = (
+        records.where(bulky_no.isNotNull())
+        .join(F.broadcast(most_revisited), "bulky_no", "left")
+        .selectExpr("bulky_no", "bulky", "coalesce(revisits, 0) + 1 AS captures")
+    )
+    filled = join_groups(outlines.where(bulky_no.isNotNull()), bulky, ["bulky_no"], "captures", ["capture_id"])
+    original = F.col("original").withField("response", F.coalesce("original.response", "bulky"))
+    return filled.unionByName(outlines.where(bulky_no.isNull()), allowMissingColumns=True).select(
+        "capture_id",
+        F.coalesce("response", "bulky").alias("response"),
+        "requests",
+        "metadata",
+        original.alias("original"),
+    )
 
 
 def _format_archive(batches: Iterator[pa.RecordBatch], date: str, crawl: uuid.UUID) -> Iterator[tasks.Columns]:
@@ -187,7 +229,9 @@ def _format_archive(batches: Iterator[pa.RecordBatch], date: str, crawl: uuid.UU
     pending = [format_record(info | {"Content-Type": "application/warc-fields"}, b"software: stagelake\r\n")]
     for batch in batches:
         for run in tasks.slices(batch["payload"]):
-            pending += [_format_capture(**row, date=date, crawl=crawl) for row in batch[run].to_pylist()]
+            part = batch[run]
+            rows = zip(part["page"].to_pylist(), _values(part["payload"]), part["original"].to_pylist())
+            pending += [_format_capture(*row, date, crawl) for row in rows]
             yield {"value": [value[:-1] for value in pending]}
             pending = []
 
@@ -226,7 +270,7 @@ def _format_capture(page: dict, payload: bytes, original: dict | None, date: str
 
 def _parse_archives(batches: Iterator[pa.RecordBatch], with_payloads: bool) -> Iterator[tasks.Columns]:
     """A scan gives the pieces of each file one after another and in order."""
-    pieces = (row for batch in batches for row in zip(batch["archive"].to_pylist(), batch["piece"].to_pylist()))
+    pieces = (row for batch in batches for row in zip(_values(batch["archive"]), _values(batch["piece"])))
     rows, held = [], 0
     for archive, own in groupby(pieces, key=lambda row: row[0]):
         for number, record in enumerate(parse_records(piece for _, piece in own)):
@@ -239,6 +283,11 @@ def _parse_archives(batches: Iterator[pa.RecordBatch], with_payloads: bool) -> I
         yield dict(zip(RECORD_COLUMNS, zip(*rows)))
 
 
+def _values(texts: pa.Array) -> list:
+    """Strings or binaries as Python values, without the Arrow scalar that ``to_pylist`` makes for each."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _describe(record: Record, place: str, with_payloads: bool) -> tuple[Any, ...]:
     """A record's values of ``RECORD_COLUMNS``. One without an id is named after its place."""
     fields, payload, start_line, headers = record.fields, record.block, None, b""

@@ -76,6 +76,10 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
+    def path(self, label: str) -> str:
+        """Like :func:`scratch_path`, for files that are needed only within the block."""
+        return self._folder.path(_fresh_name(label))
+
     def store(self, frame: DataFrame, label: str) -> DataFrame:
         """Like :func:`materialize`, for a table that is needed only within the block."""
         with setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):

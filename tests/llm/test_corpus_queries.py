@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stagelake.llm import queries, queries_sql, warc
+from stagelake.sources import scratch
 from tests.helpers import bag, data_dir
 from tests.llm.corpora import ODD_ROWS, assert_extras_passed_on, frame, numbered, prose
 
@@ -52,6 +53,27 @@ def test_archived_pages_are_assembled_with_their_payloads(spark, tmp_path, monke
     ]
 
 
+def test_archived_pages_store_each_payload_once_beside_the_archives(spark, tmp_path, monkeypatch):
+    # The pages are made up for the test: random bytes, so that no copy of them can be compressed away.
+    rng, n_pages, n_bytes = random.Random(3), 40, 100_000
+    pages = [(n, "https://example.org/", base64.b64encode(rng.randbytes(n_bytes)).decode()) for n in range(n_pages)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    shared, close, held = tmp_path / "shared", scratch.Workspace.__exit__, []
+
+    def copies():
+        return sum(file.stat().st_size for file in shared.rglob("part-*")) / (n_pages * n_bytes)
+
+    def watched(work, *error):
+        held.append(copies())
+        close(work, *error)
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(shared))
+    monkeypatch.setattr(scratch.Workspace, "__exit__", watched)
+    result = queries.archived_pages(spark, str(tmp_path))
+    assert bag(result, "page_id", "payload_bytes") == bag([(n, len(html)) for n, _, html in pages])
+    assert max(held) < 2.5 and copies() < 1.5
+
+
 def write_folder(spark, folder, rows, toxic_ids):
     docs = frame(spark, rows).withColumns({"n_chars": F.length("text").cast("bigint"), "kept": F.lit("theirs")})
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -112,6 +112,26 @@ def test_foreign_transactions_are_joined_across_files(spark, tmp_path, monkeypat
     assert all(row.original is None for row in crowded)
 
 
+def test_repeated_rows_are_one_page_also_below_the_revisit_size(spark, tmp_path):
+    table = spark.createDataFrame([(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")] * 2, PAGES)
+    write_archives(table, str(tmp_path / "crawl"), min_revisit_bytes=4)
+    kinds = [row.record_type for row in read_records(spark, str(tmp_path / "crawl")).collect()]
+    assert [kinds.count(kind) for kind in ("response", "revisit", "request")] == [3, 1, 4]
+
+
+def test_a_revisit_keeps_its_own_payload_beside_its_originals(spark, tmp_path):
+    content = record("response", "a", block=b"body") + record("revisit", "b", "WARC-Refers-To: <a>", block=b"own")
+    content += record("revisit", "c", "WARC-Refers-To: <b>") + record("revisit", "d", "WARC-Refers-To: <gone>")
+    (tmp_path / "one.warc").write_bytes(content * 2)
+    captures = assemble_captures(read_records(spark, str(tmp_path))).collect()
+    assert sorted((c.capture_id, c.response.payload, c.original and c.original.response.payload) for c in captures) == [
+        ("<a>", b"body", None),
+        ("<b>", b"own", b"body"),
+        ("<c>", b"", b"own"),
+        ("<d>", b"", None),
+    ]
+
+
 @given(st.lists(st.binary(max_size=40) | st.just(IMPOSTOR.encode()), max_size=5), st.integers(1, 60))
 def test_parsing_does_not_depend_on_where_the_pieces_end(blocks, step):
     content = gzip.decompress(b"".join(warc_format.format_record({"WARC-Type": "resource"}, b) for b in blocks))
