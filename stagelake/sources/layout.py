@@ -63,8 +63,8 @@ def json_values(lines: DataFrame) -> DataFrame:
         F.when(is_sound, F.col("col")).otherwise(F.concat("col", F.lit("\0"))).alias("piece"),
         (F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))).alias("opened"),
     )
-    nested = with_sum_before(materialize(pieces, "pieces"), "depth", "opened", ["file_path"], order)
-    nested = materialize(nested.withColumn("starts", (F.col("depth") <= 0).cast("int")), "pieces")
+    nested = with_sum_before(_stored_pieces(pieces), "depth", "opened", ["file_path"], order)
+    nested = _stored_pieces(nested.withColumn("starts", (F.col("depth") <= 0).cast("int")))
     value_no = F.col("earlier") + F.col("starts")
     return with_positions(
         with_sum_before(nested, "earlier", "starts", ["file_path"], order)
@@ -78,6 +78,15 @@ def json_values(lines: DataFrame) -> DataFrame:
     )
 
 
+def _stored_pieces(pieces: DataFrame) -> DataFrame:
+    """Store pieces for a running sum, whose join must not broadcast them.
+
+    They compress so well that Spark would take them for a small table. The sum's window has already
+    shuffled and sorted them as a merge join needs.
+    """
+    return materialize(pieces, "pieces").hint("merge")
+
+
 def _empty_headers(batches: Iterator[pa.RecordBatch], header_lines: int) -> Iterator[pa.RecordBatch]:
     file, left = None, 0
     for batch in batches:

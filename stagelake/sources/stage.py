@@ -182,7 +182,9 @@ class Stage:
         suspect = uri.contains("/_") | uri.contains("/.") | (F.substring_index(uri, ":", 2) != uri)
         odd_name = suspect & below.rlike("/[._]|:")
         name = F.col("_metadata.file_name")
-        return ~(odd_name | (name.contains(".") & F.lower(F.substring_index(name, ".", -1)).isin(*OTHER_CODECS)))
+        # The first use of lower() builds Unicode case tables, which swells the heap of the JVM that lists the files.
+        names_codec = F.substring_index(name, ".", -1).rlike(rf"(?i)\A({'|'.join(OTHER_CODECS)})\z")
+        return ~(odd_name | (name.contains(".") & names_codec))
 
     def _as_lines(self, scan: DataFrame) -> DataFrame:
         return scan.select(

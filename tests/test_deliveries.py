@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 
 import pytest
 
 from stagelake.jobs import exports, loads
 from stagelake.operators.execution import setting
 from stagelake.schemas import FLAT_TRIPS, PACKED_STAGE
+from stagelake.sources.layout import Layout
 from stagelake.sources.outlet import Outlet
 from stagelake.sources.packed import unpack_stage
 from stagelake.sources.stage import Stage
@@ -69,6 +71,26 @@ def test_json_values_may_span_and_share_lines(spark, tmp_path, database):
     assert bag(loaded_files(table), "status") == {("loaded",): 2, ("skipped",): 5}
 
 
+def test_putting_json_values_together_broadcasts_nothing(spark, tmp_path, capsys):
+    files = dict.fromkeys(["a.json", "b.json.gz"], [line for n in range(300) for line in ('{"k":', f"{n}}}")])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        values = write_stage(spark, tmp_path / "stage", files).lines(layout=Layout(json_values=True))
+    found = [(row.file_path, row.line_text) for row in values.collect()]
+    assert bag(found) == bag([(name, f'{{"k": {n}}}') for name in files for n in range(300)])
+    values.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan
+    assert "Broadcast" not in plan
+
+
+def test_choosing_files_by_extension_needs_no_unicode_case_tables(spark, tmp_path, capsys):
+    names = ["a.json", "b.BZ2", "c.Zstd", "d.bz2x", "e.xlz4", "snappy"]
+    lines = write_stage(spark, tmp_path / "stage", dict.fromkeys(names, ["1"])).lines()
+    assert bag(lines, "file_path", "line_text") == bag([(name, "1") for name in names])
+    lines.explain("formatted")
+    assert not re.search(r"\b(lower|upper)\(", capsys.readouterr().out)
+
+
 def test_corrected_files_replace_their_rows_and_bad_lines(spark, tmp_path, database):
     first = {"same.csv": ["1", "x"], "fixed.csv": ["2", "y"], "emptied.csv": ["3"], "swapped.csv": ["4", "5"]}
     loads.sync_trips(write_stage(spark, tmp_path / "monday", first | {"purged.csv": ["6"]}), database)
